@@ -1,0 +1,119 @@
+"""Versioned table writes: every run writes a new folder, and a commit log names the
+latest complete one.
+
+A job stopped part way leaves a run folder that no commit names, so readers never see
+partial output, and a rerun simply commits a fresh, complete run: no duplicates, no gaps
+and nothing deleted. Spark's file committer keeps uncommitted task output in hidden
+``_temporary`` folders, so a run folder only holds files once its job has committed.
+
+Layout under a table folder: ``run=<id>/`` data folders and ``_commits/`` (one row per
+committed run). Locations default to a folder under the session's ``spark.checkpoint.dir``,
+the shared storage a cluster names for lineage cuts and job state.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMITS = "_commits"
+
+
+def work_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir (shared storage) or pass an explicit output location")
+    return root.rstrip("/")
+
+
+def default_location(spark: SparkSession, name: str) -> str:
+    return f"{work_root(spark)}/rankstats/{name}"
+
+
+def new_run_id() -> str:
+    """Sortable, unique run id: UTC time then random hex."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+
+
+def publish(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new run of the table and commit it; returns the written rows."""
+    spark = df.sparkSession
+    run = new_run_id()
+    path = f"{table_dir.rstrip('/')}/run={run}"
+    writer = df.write.mode("errorifexists").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    record = spark.createDataFrame([(run, path)], "run string, path string")
+    record.coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/{COMMITS}")
+    return spark.read.parquet(path)
+
+
+def latest_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the latest committed run, or None when nothing was committed."""
+    try:
+        commits = spark.read.parquet(f"{table_dir.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+    row = commits.agg(F.max_by("path", "run").alias("path")).collect()[0]
+    return row["path"]
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest committed run of a table, or None."""
+    path = latest_path(spark, table_dir)
+    return spark.read.parquet(path) if path else None
+
+
+class EpochSink:
+    """``foreachBatch`` target that writes each micro-batch once, even across restarts.
+
+    A batch replayed after a restart has the same epoch id; if that epoch was already
+    committed the replay writes nothing, otherwise it writes a fresh run folder and then
+    records ``(epoch, path)`` in the commit log. ``read_all`` returns every committed
+    epoch's rows with an ``epoch`` column.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/{COMMITS}"
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.commits_path)
+        except AnalysisException:
+            return None
+
+    def committed(self, spark: SparkSession, epoch: int) -> bool:
+        commits = self._commits(spark)
+        return commits is not None and commits.filter(F.col("epoch") == epoch).limit(1).count() > 0
+
+    def write(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if self.committed(spark, epoch):
+            return
+        path = f"{self.root}/epoch={epoch}/run={new_run_id()}"
+        batch.write.mode("errorifexists").parquet(path)
+        record = spark.createDataFrame([(int(epoch), path)], "epoch long, path string")
+        record.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def read_all(self, spark: SparkSession, schema) -> DataFrame:
+        commits = self._commits(spark)
+        if commits is None:
+            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
+        latest = commits.groupBy("epoch").agg(F.max("path").alias("path")).collect()
+        paths = [r["path"] for r in latest]
+        out = spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        # Partition discovery is off for an explicit schema; recover the epoch from the path.
+        return out.withColumn("epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("long"))

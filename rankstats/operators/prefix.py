@@ -51,16 +51,19 @@ def bucket_of(cuts: Column, value: Column, depth: int, inclusive: bool = False)
     """Number of elements of the ascending array ``cuts`` below ``value`` (or at or below
     it when ``inclusive``).
 
-    A search with power-of-two steps: ``depth`` comparisons for arrays of up to
-    2**depth - 1 elements. ``F.get`` returns NULL past the end, which never advances.
+    A search with power-of-two steps, folded over the levels so the expression stays
+    linear in ``depth``: ``depth`` comparisons for arrays of up to 2**depth - 1 elements.
+    ``F.get`` returns NULL past the end, which never advances.
     """
-    pos = F.lit(0)
-    for level in reversed(range(depth)):
-        step = 1 << level
-        probe = F.get(cuts, pos + F.lit(step - 1))
+    levels = F.sequence(F.lit(depth - 1), F.lit(0), F.lit(-1))
+
+    def step(pos: Column, level: Column) -> Column:
+        width = F.pow(F.lit(2), level).cast("int")
+        probe = F.get(cuts, pos + width - F.lit(1))
         below = probe <= value if inclusive else probe < value
-        pos = F.when(F.coalesce(below, F.lit(False)), pos + F.lit(step)).otherwise(pos)
-    return pos
+        return F.when(F.coalesce(below, F.lit(False)), pos + width).otherwise(pos)
+
+    return F.aggregate(levels, F.lit(0), step)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

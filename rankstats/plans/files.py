@@ -222,3 +222,11 @@ def _pair_file_sql():
 
 
 PAIR_FILE_SPEARMAN_SQL, PAIR_FILE_KENDALL_SQL = _pair_file_sql()
+
+PAIR_FILE_VALIDATION_COUNTS_SQL = f"""
+WITH {PAIR_LINES_SQL}
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason = 'shape') AS shape_dropped,
+       count(*) FILTER (WHERE reason = 'number') AS bad_number
+FROM cp GROUP BY file_name
+"""

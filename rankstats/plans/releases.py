@@ -127,3 +127,35 @@ def median_results_upsert(
     second = readings.filter(F.col("loaded_at") >= utc_instant(cutoff))
     store.load(first, "first", [])
     return store.load(second, "second", ["first"])
+
+
+# Reference SQL (DuckDB dialect) stating what the written tables hold; tests compare with it.
+READINGS_DEDUPLICATED_SQL = """
+SELECT reading_id, study_id, subject_id, metric, value, taken_at, loaded_at, device
+FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+"""
+
+PAIRED_OBS_DEDUPLICATED_SQL = """
+SELECT obs_id, study_id, subject_id, x, y, observed_at
+FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id) = 1
+"""
+
+
+def _release_sql():
+    from rankstats.plans.noise import noisy_sql
+
+    readings = f"""
+SELECT reading_id, study_id, subject_id, lower(trim(metric)) AS metric,
+       {noisy_sql('value', 'reading_id')} AS value, taken_at
+FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+"""
+    pairs = f"""
+SELECT obs_id, study_id, subject_id,
+       {noisy_sql('x', "CAST(obs_id AS VARCHAR) || ':x'")} AS x,
+       {noisy_sql('y', "CAST(obs_id AS VARCHAR) || ':y'")} AS y, observed_at
+FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id) = 1
+"""
+    return readings, pairs
+
+
+NOISY_READINGS_RELEASE_SQL, NOISY_PAIRS_RELEASE_SQL = _release_sql()

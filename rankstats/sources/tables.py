@@ -82,9 +82,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table location as a glob matching exactly ``<name>.parquet``.
+
+    A file stream source takes a folder or a glob; the glob form accepts both a table
+    stored as one file and a folder of files that keeps growing.
+    """
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a streaming source: new files are picked up as they land."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(stream_path(data_dir, name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rankstats.functions.values import is_usable, normalize_zero
 from rankstats.operators.correlation import pair_counts_from_cells, tau_columns
-from rankstats.operators.prefix import bucket_of, join_on
+from rankstats.operators.prefix import bucket_of, join_on, plan_split
 
 DEFAULT_ACCURACY = 10_000
 
@@ -107,7 +107,8 @@ def approx_rank_correlation(
         _bin_of(F.col("_rc_y"), F.col("_cy"), depth).alias("by_"),
     )
     cells = binned.groupBy(*by, "bx", "by_").agg(F.count(F.lit(1)).alias("w"))
-    counts = pair_counts_from_cells(cells, "bx", "by_", by)
+    # At most bins x bins cells per group; size groups from the input rows, which bound them.
+    counts = pair_counts_from_cells(cells, "bx", "by_", by, split=plan_split(df, by))
     _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
     rho = binned.groupBy(*by).agg(
         F.try_divide(

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.prefix import join_on, running_totals
+from rankstats.operators.prefix import Split, join_on, plan_split, running_totals
 from rankstats.operators.ranking import value_ranks
 
 PAIR_COUNTS = ["concordant", "discordant", "tied_x", "tied_y", "tied_xy"]
@@ -56,11 +56,15 @@ def _pairs(c: Column) -> Column:
     return F.shiftright(c.cast("long") * (c.cast("long") - F.lit(1)), 1)
 
 
-def rank_sums_from_cells(cells: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+def rank_sums_from_cells(
+    cells: DataFrame, x: str, y: str, by: Sequence[str], split: Split | None = None
+) -> DataFrame:
     """``by..., n, sum_d2, sx, sy`` from weighted cells (see the module docstring)."""
     by = list(by)
-    rx = value_ranks(cells, x, by, weight="w")
-    ry = value_ranks(cells, y, by, weight="w")
+    if split is None:
+        split = plan_split(cells, by)
+    rx = value_ranks(cells, x, by, weight="w", split=split)
+    ry = value_ranks(cells, y, by, weight="w", split=split)
     joined = join_on(
         join_on(cells, rx.select(*by, x, F.col("rank").alias("_rx")), by + [x]),
         ry.select(*by, y, F.col("rank").alias("_ry")),
@@ -97,23 +101,39 @@ def spearman_columns(n: Column, sum_d2: Column, sx: Column, sy: Column):
     return rho, corrected
 
 
-def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """``by..., n, rho, rho_tie_corrected`` per group (every group present gets a row)."""
+def spearman(
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+    split: Split | None = None,
+) -> DataFrame:
+    """``by..., n, rho, rho_tie_corrected`` per group (every group present gets a row).
+
+    ``sizes`` (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
+    """
     by = list(by)
     cells = complete_cells(df, x, y, by)
-    sums = rank_sums_from_cells(cells, x, y, by)
+    if split is None:
+        split = plan_split(df if sizes is None else sizes, by)
+    sums = rank_sums_from_cells(cells, x, y, by, split=split)
     groups = _group_list(df, x, y, by)
     out = join_on(groups, sums.drop("n"), by, "left")
     rho, corrected = spearman_columns(F.col("n"), F.col("sum_d2"), F.col("sx"), F.col("sy"))
     return out.select(*by, "n", rho.alias("rho"), corrected.alias("rho_tie_corrected"))
 
 
-def pair_counts_from_cells(cells: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+def pair_counts_from_cells(
+    cells: DataFrame, x: str, y: str, by: Sequence[str], split: Split | None = None
+) -> DataFrame:
     """``by..., n, concordant, discordant, tied_x, tied_y, tied_xy`` from weighted cells."""
     by = list(by)
+    if split is None:
+        split = plan_split(cells, by)
     # Dense 0-based index of each distinct x within its group.
     xs = cells.groupBy(*by, x).agg(F.sum("w").alias("_tx")).withColumn("_one", F.lit(1))
-    xs = running_totals(xs, by, x, ["_one"]).select(
+    xs = running_totals(xs, by, x, ["_one"], split=split).select(
         *by, x, "_tx", F.col("_one_before").alias("_ix"), F.col("_one_total").alias("_k")
     )
     indexed = join_on(cells, xs.select(*by, x, "_ix", "_k"), by + [x])
@@ -132,7 +152,7 @@ def pair_counts_from_cells(cells: DataFrame, x: str, y: str, by: Sequence[str])
             F.sum(F.when(F.col("_side") == 1, F.col("w")).otherwise(F.lit(0))).alias("_right"),
         )
     )
-    ran = running_totals(per_node, by + ["_lvl", "_node"], y, ["_left", "_right"])
+    ran = running_totals(per_node, by + ["_lvl", "_node"], y, ["_left", "_right"], split=split)
     cd = ran.groupBy(*by).agg(
         F.sum(F.col("_right") * F.col("_left_before")).alias("concordant"),
         F.sum(F.col("_left") * F.col("_right_before")).alias("discordant"),
@@ -154,11 +174,23 @@ def pair_counts_from_cells(cells: DataFrame, x: str, y: str, by: Sequence[str])
     )
 
 
-def concordance_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Pair counts per group over complete rows; every group present gets a row."""
+def concordance_counts(
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+    split: Split | None = None,
+) -> DataFrame:
+    """Pair counts per group over complete rows; every group present gets a row.
+
+    ``sizes`` (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
+    """
     by = list(by)
     cells = complete_cells(df, x, y, by)
-    counts = pair_counts_from_cells(cells, x, y, by)
+    if split is None:
+        split = plan_split(df if sizes is None else sizes, by)
+    counts = pair_counts_from_cells(cells, x, y, by, split=split)
     groups = _group_list(df, x, y, by)
     out = join_on(groups, counts.drop("n"), by, "left")
     return out.select(*by, "n", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in PAIR_COUNTS])
@@ -180,9 +212,11 @@ def tau_columns(n: Column, c: Column, d: Column, tx: Column, ty: Column):
     return tau_a, tau_b, ordered
 
 
-def kendall(df: DataFrame, x: str, y: str, by: Sequence[str] = (), variant: str = "a") -> DataFrame:
+def kendall(
+    df: DataFrame, x: str, y: str, by: Sequence[str] = (), variant: str = "a", sizes: DataFrame | None = None
+) -> DataFrame:
     """``by..., n, tau`` with variant 'a', 'b' or 'ordered_pairs'."""
-    counts = concordance_counts(df, x, y, by)
+    counts = concordance_counts(df, x, y, by, sizes=sizes)
     tau_a, tau_b, ordered = tau_columns(
         F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y")
     )

@@ -82,8 +82,34 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     return out.drop(*[f"_js_k{i}" for i in range(len(on))])
 
 
-def _split_plan(df: DataFrame, keys: Sequence[str], bucket_rows: int, max_groups: int):
-    """Eager sizing job: the biggest groups above ``bucket_rows`` rows, biggest first."""
+class Split:
+    """The groups of one grouping that are big enough to be cut into value ranges.
+
+    ``rows`` holds the key values and row counts of those groups (at most
+    ``rankstats.maxSplitGroups``, biggest first). An empty split means every group fits
+    in one task, which also holds for any finer grouping of the same rows.
+    """
+
+    def __init__(self, keys: Sequence[str], rows: list, schema: T.StructType | None):
+        self.keys = list(keys)
+        self.rows = rows
+        self.schema = schema
+
+    def __bool__(self) -> bool:
+        return bool(self.rows)
+
+
+def plan_split(df: DataFrame, keys: Sequence[str], bucket_rows: int | None = None) -> Split:
+    """Eager sizing job: count rows per group of ``df`` and keep the groups above the limit.
+
+    Only the key columns are read, so the scan is pruned to them. Any DataFrame whose
+    group counts bound those of the data to rank (such as the rows before aggregation or
+    deduplication) gives a valid split.
+    """
+    keys = list(keys)
+    if bucket_rows is None:
+        bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
+    max_groups = _conf_int(df, CONF_MAX_SPLIT_GROUPS, DEFAULT_MAX_SPLIT_GROUPS)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
     big = (
         sizes.filter(F.col(_ROWS) > F.lit(bucket_rows))
@@ -91,7 +117,20 @@ def _split_plan(df: DataFrame, keys: Sequence[str], bucket_rows: int, max_groups
         .limit(max_groups)
         .collect()
     )
-    return big, T.StructType([sizes.schema[k] for k in keys] + [sizes.schema[_ROWS]])
+    schema = T.StructType([sizes.schema[k] for k in keys] + [sizes.schema[_ROWS]])
+    return Split(keys, big, schema)
+
+
+def refine(split: Split, df: DataFrame, keys: Sequence[str]) -> Split:
+    """The split for a finer grouping (``keys`` extends ``split.keys``) of the same rows.
+
+    When no coarse group is big no finer group can be, and no job runs.
+    """
+    if list(keys) == split.keys:
+        return split
+    if not split:
+        return Split(keys, [], None)
+    return plan_split(df, keys)
 
 
 def running_totals(
@@ -100,25 +139,25 @@ def running_totals(
     order: str,
     weights: Sequence[str],
     *,
-    bucket_rows: int | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """Add ``<w>_before`` and ``<w>_total`` for every weight column ``w``.
 
     ``df`` must hold at most one row per (keys, order) and no NULL in ``order``.
     ``<w>_before`` is the sum of ``w`` over rows of the same group with a smaller
     ``order``; ``<w>_total`` is the group's sum. ``order`` may be numeric, date or
-    timestamp. Group keys may be NULL (a NULL key is a group of its own).
+    timestamp. Group keys may be NULL (a NULL key is a group of its own). ``split`` says
+    which groups to cut into value ranges; by default a sizing job over ``df`` decides,
+    and a split for coarser keys is refined (for free when it is empty).
     """
     keys = list(keys)
     weights = list(weights)
-    if bucket_rows is None:
-        bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
-    max_buckets = _conf_int(df, CONF_MAX_BUCKETS, DEFAULT_MAX_BUCKETS)
-    max_groups = _conf_int(df, CONF_MAX_SPLIT_GROUPS, DEFAULT_MAX_SPLIT_GROUPS)
+    if split is None:
+        split = plan_split(df, keys)
+    elif split.keys != keys:
+        split = refine(split, df, keys)
 
-    big, big_schema = _split_plan(df, keys, bucket_rows, max_groups)
-
-    if not big:
+    if not split:
         win = Window.partitionBy(*keys).orderBy(order)
         before = win.rowsBetween(Window.unboundedPreceding, -1)
         whole = Window.partitionBy(*keys)
@@ -128,6 +167,9 @@ def running_totals(
             cols.append(F.sum(w).over(whole).alias(f"{w}_total"))
         return df.select("*", *cols)
 
+    bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
+    max_buckets = _conf_int(df, CONF_MAX_BUCKETS, DEFAULT_MAX_BUCKETS)
+    big, big_schema = split.rows, split.schema
     spark = df.sparkSession
     largest = max(r[_ROWS] for r in big)
     want = min(max_buckets, max(2, math.ceil(largest / bucket_rows)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.prefix import join_on, running_totals
+from rankstats.operators.prefix import Split, join_on, plan_split, running_totals
 
 CONF_POSITION_BLOCK = "rankstats.positionBlock"
 DEFAULT_POSITION_BLOCK = 1 << 16
@@ -46,13 +46,16 @@ def quantile_table(
     quantiles: Mapping[str, float | Fraction] | None = None,
     medians: Sequence[str] = (),
     weight: str | None = None,
+    sizes: DataFrame | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """One row per group: ``by..., n`` plus one column per requested statistic.
 
     ``quantiles`` maps an output name to q in [0, 1]; the q-quantile is v(h) when
     h = q (n - 1) is whole, else v(floor h) + (h - floor h)(v(ceil h) - v(floor h)).
     ``medians`` names columns holding the median as the mean of the values at positions
-    floor((n-1)/2) and floor(n/2). Every statistic is NULL when n = 0.
+    floor((n-1)/2) and floor(n/2). Every statistic is NULL when n = 0. ``sizes``
+    (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
     """
     by = list(by)
     quantiles = dict(quantiles or {})
@@ -60,7 +63,9 @@ def quantile_table(
     w = F.col(weight) if weight else F.lit(1)
     base = df.select(*by, F.when(is_usable(value), normalize_zero(value)).alias(key), w.alias("_q_w"))
     hist = base.groupBy(*by, key).agg(F.sum("_q_w").alias("ties"))
-    rt = running_totals(hist.filter(F.col(key).isNotNull()), by, key, ["ties"])
+    if split is None:
+        split = plan_split(df if sizes is None else sizes, by)
+    rt = running_totals(hist.filter(F.col(key).isNotNull()), by, key, ["ties"], split=split)
 
     n = F.col("ties_total")
     before, ties, v = F.col("ties_before"), F.col("ties"), F.col(key)
@@ -105,9 +110,16 @@ def quantile_table(
     return out.select(*cols)
 
 
-def median(df: DataFrame, value: str, by: Sequence[str] = (), output: str = "median") -> DataFrame:
+def median(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    output: str = "median",
+    sizes: DataFrame | None = None,
+    split: Split | None = None,
+) -> DataFrame:
     """Exact median per group: ``by..., n, median``."""
-    return quantile_table(df, value, by, medians=[output])
+    return quantile_table(df, value, by, medians=[output], sizes=sizes, split=split)
 
 
 def values_at_positions(
@@ -117,6 +129,7 @@ def values_at_positions(
     requests: DataFrame,
     position: str = "position",
     output: str = "value",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Answer position requests with the value at that 0-based sorted position.
 
@@ -131,7 +144,7 @@ def values_at_positions(
     block = int(block_conf) if block_conf else DEFAULT_POSITION_BLOCK
     base = df.select(*by, F.when(is_usable(value), normalize_zero(value)).alias(key))
     hist = base.filter(F.col(key).isNotNull()).groupBy(*by, key).agg(F.count(F.lit(1)).alias("ties"))
-    rt = running_totals(hist, by, key, ["ties"])
+    rt = running_totals(hist, by, key, ["ties"], split=plan_split(df if sizes is None else sizes, by))
     first = F.floor(F.col("ties_before") / F.lit(block)).cast("long")
     last = F.floor((F.col("ties_before") + F.col("ties") - F.lit(1)) / F.lit(block)).cast("long")
     spans = rt.select(*by, key, "ties", "ties_before", F.explode(F.sequence(first, last)).alias("_op_block"))
@@ -144,14 +157,17 @@ def values_at_positions(
     return hit.withColumnRenamed(key, output).drop("_op_block", "ties", "ties_before")
 
 
-def median_absolute_deviation(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def median_absolute_deviation(
+    df: DataFrame, value: str, by: Sequence[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
     """``by..., n, median, mad`` over finite values: mad = median |value - median|."""
     by = list(by)
     finite = F.col(value).isNotNull() & ~F.isnan(value) & (F.abs(F.col(value)) != F.lit(float("inf")))
     base = df.select(*by, F.when(finite, F.col(value)).alias("_mad_v"))
-    med = median(base, "_mad_v", by, "median")
+    split = plan_split(df if sizes is None else sizes, by)
+    med = median(base, "_mad_v", by, "median", split=split)
     dev = join_on(base, med.select(*by, "median"), by, "inner").select(
         *by, F.abs(F.col("_mad_v") - F.col("median")).alias("_mad_d")
     )
-    mad = median(dev, "_mad_d", by, "mad").select(*by, "mad")
+    mad = median(dev, "_mad_d", by, "mad", split=split).select(*by, "mad")
     return join_on(med, mad, by, "left").select(*by, "n", "median", "mad")

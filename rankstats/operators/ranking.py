@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.prefix import join_on, running_totals
+from rankstats.operators.prefix import Split, join_on, plan_split, running_totals
 
 
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -29,7 +29,9 @@ def value_histogram(df: DataFrame, value: str, by: Sequence[str] = (), weight: s
     )
 
 
-def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def value_ranks(
+    df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None, split: Split | None = None
+) -> DataFrame:
     """Rank table: ``by..., value, ties, below, n, rank`` with one row per distinct value.
 
     ``below`` counts smaller values in the group, ``n`` the group's usable rows and
@@ -37,7 +39,7 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str |
     """
     by = list(by)
     hist = value_histogram(df, value, by, weight)
-    rt = running_totals(hist, by, value, ["ties"])
+    rt = running_totals(hist, by, value, ["ties"], split=split)
     return rt.select(
         *by,
         value,
@@ -48,12 +50,20 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str |
     )
 
 
-def average_rank(df: DataFrame, value: str, by: Sequence[str] = (), output: str = "rank") -> DataFrame:
-    """Add the ascending 1-based average rank of ``value`` within ``by`` groups."""
+def average_rank(
+    df: DataFrame, value: str, by: Sequence[str] = (), output: str = "rank", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add the ascending 1-based average rank of ``value`` within ``by`` groups.
+
+    ``sizes`` (default ``df``) is any DataFrame with the ``by`` columns whose group row
+    counts bound those of ``df``, such as the rows before deduplication; it is counted
+    once to decide which groups to split.
+    """
     by = list(by)
     key = "_ar_value"
     base = df.withColumn(key, F.when(is_usable(value), normalize_zero(value)))
-    ranks = value_ranks(base, key, by).select(*by, key, F.col("rank").alias(output))
+    split = plan_split(df if sizes is None else sizes, by)
+    ranks = value_ranks(base, key, by, split=split).select(*by, key, F.col("rank").alias(output))
     return join_on(base, ranks, by + [key], "left").drop(key)
 
 
@@ -63,6 +73,7 @@ def sorted_position(
     tiebreak: str,
     by: Sequence[str] = (),
     output: str = "position",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the 0-based position in (value, tiebreak) ascending order within ``by`` groups.
 
@@ -74,9 +85,10 @@ def sorted_position(
     by = list(by)
     key = "_sp_value"
     base = df.withColumn(key, F.when(is_usable(value), normalize_zero(value)))
+    split = plan_split(df if sizes is None else sizes, by)
     usable = base.filter(F.col(key).isNotNull()).withColumn("_sp_one", F.lit(1))
-    within = running_totals(usable, by + [key], tiebreak, ["_sp_one"])
-    below = value_ranks(base, key, by).select(*by, key, "below")
+    within = running_totals(usable, by + [key], tiebreak, ["_sp_one"], split=split)
+    below = value_ranks(base, key, by, split=split).select(*by, key, "below")
     placed = join_on(within, below, by + [key], "inner")
     placed = placed.withColumn(output, (F.col("below") + F.col("_sp_one_before")).cast("long")).drop(
         "below", "_sp_one", "_sp_one_before", "_sp_one_total"
@@ -85,7 +97,7 @@ def sorted_position(
     return placed.unionByName(missing).drop(key)
 
 
-def rank_pairs(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+def rank_pairs(df: DataFrame, x: str, y: str, by: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
     """Add ``rank_x``, ``rank_y``, ``d`` and ``d2`` over complete rows of each group.
 
     A row is complete when x and y are both neither NULL nor NaN; only complete rows are
@@ -95,8 +107,9 @@ def rank_pairs(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFra
     kx, ky = "_rp_x", "_rp_y"
     complete = is_usable(x) & is_usable(y)
     base = df.withColumn(kx, F.when(complete, normalize_zero(x))).withColumn(ky, F.when(complete, normalize_zero(y)))
-    rx = value_ranks(base, kx, by).select(*by, kx, F.col("rank").alias("rank_x"))
-    ry = value_ranks(base, ky, by).select(*by, ky, F.col("rank").alias("rank_y"))
+    split = plan_split(df if sizes is None else sizes, by)
+    rx = value_ranks(base, kx, by, split=split).select(*by, kx, F.col("rank").alias("rank_x"))
+    ry = value_ranks(base, ky, by, split=split).select(*by, ky, F.col("rank").alias("rank_y"))
     out = join_on(join_on(base, rx, by + [kx], "left"), ry, by + [ky], "left")
     d = F.col("rank_x") - F.col("rank_y")
     return out.withColumn("d", d).withColumn("d2", d * d).drop(kx, ky)

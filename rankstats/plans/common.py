@@ -19,6 +19,20 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_readings(spark, data_dir).withColumn("metric", clean_metric("metric"))
 
 
+def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings as delivered (copies included) with cleaned metric names.
+
+    Counting these per group bounds the unique readings per group; the operators use it
+    to size groups with a scan of the key columns only.
+    """
+    return read_table(spark, data_dir, "readings").withColumn("metric", clean_metric("metric"))
+
+
+def raw_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired observations as delivered (copies included), for sizing groups."""
+    return read_table(spark, data_dir, "paired_obs")
+
+
 def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired observations with re-delivered copies removed."""
     return read_table(spark, data_dir, "paired_obs").dropDuplicates(["obs_id"])

@@ -15,7 +15,8 @@ from rankstats.functions.values import clean_metric, is_usable, utc_day
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median, median_absolute_deviation, quantile_table, values_at_positions
 from rankstats.operators.ranking import average_rank, sorted_position, value_ranks
-from rankstats.plans.common import clean_readings, utc_instant
+from rankstats.operators.prefix import plan_split
+from rankstats.plans.common import clean_readings, raw_readings, utc_instant
 from rankstats.sources.tables import read_table
 
 GROUP = ["study_id", "metric"]
@@ -24,62 +25,63 @@ DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
 def median_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median per study and metric (mean of the two middle values for even n)."""
-    return median(clean_readings(spark, data_dir), "value", GROUP)
+    return median(clean_readings(spark, data_dir), "value", GROUP, sizes=raw_readings(spark, data_dir))
 
 
 def median_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median per metric pooled over all studies: few, very large groups."""
-    return median(clean_readings(spark, data_dir), "value", ["metric"])
+    return median(clean_readings(spark, data_dir), "value", ["metric"], sizes=raw_readings(spark, data_dir))
 
 
 def median_by_study_metric_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily median per study and metric by the UTC day a reading was taken."""
     rows = clean_readings(spark, data_dir).withColumn("day", utc_day("taken_at"))
-    return median(rows, "value", GROUP + ["day"]).select(*GROUP, "day", "n", "median")
+    sizes = raw_readings(spark, data_dir).withColumn("day", utc_day("taken_at"))
+    return median(rows, "value", GROUP + ["day"], sizes=sizes).select(*GROUP, "day", "n", "median")
 
 
 def subject_median_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median per subject within each study and metric."""
     by = ["study_id", "subject_id", "metric"]
-    return median(clean_readings(spark, data_dir), "value", by)
+    return median(clean_readings(spark, data_dir), "value", by, sizes=raw_readings(spark, data_dir))
 
 
 def median_by_study_metric_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Study-metric medians as they stood at a load cutoff (UTC): later arrivals ignored."""
     rows = read_table(spark, data_dir, "readings").filter(F.col("loaded_at") < utc_instant(cutoff))
     rows = rows.dropDuplicates(["reading_id"]).withColumn("metric", clean_metric("metric"))
-    return median(rows, "value", GROUP)
+    return median(rows, "value", GROUP, sizes=raw_readings(spark, data_dir))
 
 
 def quartiles_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated lower quartile, median and upper quartile per study and metric."""
     qs = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
-    return quantile_table(clean_readings(spark, data_dir), "value", GROUP, quantiles=qs)
+    return quantile_table(clean_readings(spark, data_dir), "value", GROUP, quantiles=qs, sizes=raw_readings(spark, data_dir))
 
 
 def deciles_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated deciles per study and metric, one row per decile k = 1..9."""
     qs = {f"d{k}": Fraction(k, 10) for k in range(1, 10)}
-    wide = quantile_table(clean_readings(spark, data_dir), "value", GROUP, quantiles=qs)
+    wide = quantile_table(clean_readings(spark, data_dir), "value", GROUP, quantiles=qs, sizes=raw_readings(spark, data_dir))
     pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"d{k}").alias("value")) for k in range(1, 10)])
     return wide.select(*GROUP, "n", F.inline(pairs)).select(*GROUP, "k", "n", "value")
 
 
 def median_absolute_deviation_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust spread per study and metric over finite values: median and MAD."""
-    return median_absolute_deviation(clean_readings(spark, data_dir), "value", GROUP)
+    return median_absolute_deviation(clean_readings(spark, data_dir), "value", GROUP, sizes=raw_readings(spark, data_dir))
 
 
 def sorted_position_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based position by (value, reading_id) within each study and metric."""
     rows = clean_readings(spark, data_dir).select("reading_id", "study_id", "metric", "value")
-    return sorted_position(rows, "value", "reading_id", GROUP)
+    return sorted_position(rows, "value", "reading_id", GROUP, sizes=raw_readings(spark, data_dir))
 
 
 def sorted_position_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based position by (value, reading_id) within each metric across all studies."""
     rows = clean_readings(spark, data_dir).select("reading_id", "metric", "value")
-    return sorted_position(rows, "value", "reading_id", ["metric"])
+    return sorted_position(rows, "value", "reading_id", ["metric"], sizes=raw_readings(spark, data_dir))
 
 
 def order_statistics_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +89,16 @@ def order_statistics_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "rank_requests").select(
         "request_id", "study_id", clean_metric("metric").alias("metric"), "position"
     )
-    out = values_at_positions(clean_readings(spark, data_dir), "value", GROUP, requests, "position", "value")
+    out = values_at_positions(
+        clean_readings(spark, data_dir), "value", GROUP, requests, "position", "value", sizes=raw_readings(spark, data_dir)
+    )
     return out.select("request_id", "study_id", "metric", "position", "value")
 
 
 def average_rank_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rank of each reading within its study and metric (NULL when unusable)."""
     rows = clean_readings(spark, data_dir).select("reading_id", "study_id", "metric", "value")
-    return average_rank(rows, "value", GROUP)
+    return average_rank(rows, "value", GROUP, sizes=raw_readings(spark, data_dir))
 
 
 def percentile_rank_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,8 @@ def percentile_rank_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(is_usable("value"))
         .select("reading_id", "study_id", "metric", F.when(F.col("value") == 0, 0.0).otherwise(F.col("value")).alias("v"))
     )
-    ranks = value_ranks(rows, "v", GROUP).select(*GROUP, "v", "rank", "n")
+    split = plan_split(raw_readings(spark, data_dir), GROUP)
+    ranks = value_ranks(rows, "v", GROUP, split=split).select(*GROUP, "v", "rank", "n")
     out = join_on(rows, ranks, GROUP + ["v"], "inner")
     return out.select(
         "reading_id", "study_id", "metric", "rank", "n", (F.col("rank") / F.col("n")).alias("percentile")

@@ -17,7 +17,8 @@ from rankstats.operators.noise import add_noise, changed_flag, noise_audit
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
 from rankstats.operators.ranking import value_ranks
-from rankstats.plans.common import clean_readings, unique_pairs, unique_readings
+from rankstats.operators.prefix import plan_split, refine
+from rankstats.plans.common import clean_readings, raw_pairs, raw_readings, unique_pairs, unique_readings
 from rankstats.sources.tables import read_table
 
 GROUP = ["study_id", "metric"]
@@ -101,8 +102,9 @@ def median_after_noise_by_study_metric(
 ) -> DataFrame:
     """Exact medians per study and metric before and after keyed noise, and the shift."""
     rows = add_noise(clean_readings(spark, data_dir), "value", p, m, seed=seed, key="reading_id")
-    before = median(rows, "value", GROUP, "median")
-    after = median(rows, "noisy", GROUP, "noisy_median").drop("n")
+    split = plan_split(raw_readings(spark, data_dir), GROUP)
+    before = median(rows, "value", GROUP, "median", split=split)
+    after = median(rows, "noisy", GROUP, "noisy_median", split=split).drop("n")
     out = join_on(before, after, GROUP, "left")
     return out.select(*GROUP, "n", "median", "noisy_median", (F.col("noisy_median") - F.col("median")).alias("shift"))
 
@@ -112,8 +114,9 @@ def rank_stability_after_noise(
 ) -> DataFrame:
     """Rank correlation (rho of ranks and tau-b) between original and noised values."""
     rows = add_noise(clean_readings(spark, data_dir), "value", p, m, seed=seed, key="reading_id")
-    rho = spearman(rows, "value", "noisy", GROUP).select(*GROUP, "n", F.col("rho_tie_corrected").alias("rho"))
-    counts = concordance_counts(rows, "value", "noisy", GROUP)
+    split = plan_split(raw_readings(spark, data_dir), GROUP)
+    rho = spearman(rows, "value", "noisy", GROUP, split=split).select(*GROUP, "n", F.col("rho_tie_corrected").alias("rho"))
+    counts = concordance_counts(rows, "value", "noisy", GROUP, split=split)
     _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
     taus = counts.select(*GROUP, tau_b.alias("tau_b"))
     return join_on(rho, taus, GROUP, "left").select(*GROUP, "n", "rho", "tau_b")
@@ -130,8 +133,9 @@ def rank_shift_after_noise(
         F.when(F.col("value") == 0, 0.0).otherwise(F.col("value")).alias("v"),
         F.when(F.col("noisy") == 0, 0.0).otherwise(F.col("noisy")).alias("nv"),
     )
-    before = value_ranks(rows, "v", GROUP).select(*GROUP, "v", F.col("rank").alias("rank_before"))
-    after = value_ranks(rows, "nv", GROUP).select(*GROUP, "nv", F.col("rank").alias("rank_after"))
+    split = plan_split(raw_readings(spark, data_dir), GROUP)
+    before = value_ranks(rows, "v", GROUP, split=split).select(*GROUP, "v", F.col("rank").alias("rank_before"))
+    after = value_ranks(rows, "nv", GROUP, split=split).select(*GROUP, "nv", F.col("rank").alias("rank_after"))
     out = join_on(join_on(rows, before, GROUP + ["v"]), after, GROUP + ["nv"])
     return out.select(
         "reading_id", *GROUP, "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("shift")
@@ -146,7 +150,9 @@ def noise_sensitivity_trials(
     rows = clean_readings(spark, data_dir).select("reading_id", *GROUP, "value")
     rows = rows.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
     rows = rows.withColumn("noisy", keyed_noise("value", "reading_id", F.col("trial"), p, m))
-    out = median(rows, "noisy", GROUP + ["trial"], "noisy_median")
+    # A (study, metric) group that fits one task fits it in every trial.
+    split = refine(plan_split(raw_readings(spark, data_dir), GROUP), rows, GROUP + ["trial"])
+    out = median(rows, "noisy", GROUP + ["trial"], "noisy_median", split=split)
     return out.select(*GROUP, F.col("trial").cast("int").alias("trial"), "n", "noisy_median")
 
 
@@ -169,10 +175,11 @@ def correlation_after_noise_by_study(
     """Per study, rho of ranks and tau-b of x and y before and after the release noise."""
     rows = noisy_pairs(spark, data_dir, seed, p, m)
     study = ["study_id"]
+    split = plan_split(raw_pairs(spark, data_dir), study)
 
     def both(x: str, y: str, rho_name: str, tau_name: str) -> DataFrame:
-        rho = spearman(rows, x, y, study).select(*study, "n", F.col("rho_tie_corrected").alias(rho_name))
-        counts = concordance_counts(rows, x, y, study)
+        rho = spearman(rows, x, y, study, split=split).select(*study, "n", F.col("rho_tie_corrected").alias(rho_name))
+        counts = concordance_counts(rows, x, y, study, split=split)
         _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
         return join_on(rho, counts.select(*study, tau_b.alias(tau_name)), study, "left")
 
@@ -285,3 +292,45 @@ t AS (
 SELECT study_id, metric, trial, count(*) FILTER (WHERE ok) AS n, median(noisy) FILTER (WHERE ok) AS noisy_median
 FROM t GROUP BY ALL
 """
+
+
+def _stability_sql():
+    from rankstats.plans.trends import _pearson_of_ranks_sql
+
+    rank_stability = f"""
+WITH {_NOISY_GROUPS},
+g AS (SELECT DISTINCT study_id, metric FROM u),
+c AS (SELECT * FROM u WHERE ok),
+{_pearson_of_ranks_sql('c', 'study_id, metric', 'v', 'nv')}
+SELECT g.study_id, g.metric, coalesce(st.n, 0) AS n, st.rho, st.tau_b FROM g LEFT JOIN st USING (study_id, metric)
+"""
+    pairs = f"""
+p AS (
+    SELECT obs_id, study_id,
+           CASE WHEN x = 0 THEN 0.0 ELSE x END AS cx, CASE WHEN y = 0 THEN 0.0 ELSE y END AS cy,
+           {noisy_sql('x', "CAST(obs_id AS VARCHAR) || ':x'")} AS nx0,
+           {noisy_sql('y', "CAST(obs_id AS VARCHAR) || ':y'")} AS ny0,
+           x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y) AS ok
+    FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id) = 1
+),
+q AS (SELECT *, CASE WHEN nx0 = 0 THEN 0.0 ELSE nx0 END AS nx, CASE WHEN ny0 = 0 THEN 0.0 ELSE ny0 END AS ny FROM p WHERE ok),
+g AS (SELECT DISTINCT study_id FROM p)"""
+    before = _pearson_of_ranks_sql("q", "study_id", "cx", "cy")
+    after = _pearson_of_ranks_sql("q", "study_id", "nx", "ny").replace("k AS (", "k2 AS (").replace(
+        "FROM k", "FROM k2"
+    ).replace(" k l JOIN k r", " k2 l JOIN k2 r")
+    for name in ["s", "sg", "t", "st"]:
+        after = after.replace(f"\n{name} AS (", f"\n{name}2 AS (")
+    after = (
+        after.replace("FROM s LEFT JOIN t", "FROM s2 s LEFT JOIN t2 t")
+        .replace("FROM sg GROUP", "FROM sg2 GROUP")
+    )
+    correlation = f"""
+WITH {pairs}, {before}, {after}
+SELECT g.study_id, coalesce(st.n, 0) AS n, st.rho, st2.rho AS noisy_rho, st.tau_b, st2.tau_b AS noisy_tau_b
+FROM g LEFT JOIN st USING (study_id) LEFT JOIN st2 USING (study_id)
+"""
+    return rank_stability, correlation
+
+
+RANK_STABILITY_AFTER_NOISE_SQL, CORRELATION_AFTER_NOISE_BY_STUDY_SQL = _stability_sql()

@@ -14,7 +14,8 @@ from rankstats.operators.correlation import PAIR_COUNTS, concordance_counts, spe
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
 from rankstats.operators.ranking import rank_pairs
-from rankstats.plans.common import study_metric_pairs, unique_pairs
+from rankstats.operators.prefix import plan_split
+from rankstats.plans.common import raw_pairs, study_metric_pairs, unique_pairs
 from rankstats.sources.tables import read_table
 
 STUDY = ["study_id"]
@@ -27,25 +28,26 @@ def _taus(df: DataFrame):
 def median_pair_columns_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians of x and of y per study, each over all its own usable values."""
     pairs = unique_pairs(spark, data_dir)
-    mx = median(pairs, "x", STUDY, "median_x").withColumnRenamed("n", "n_x")
-    my = median(pairs, "y", STUDY, "median_y").withColumnRenamed("n", "n_y")
+    split = plan_split(raw_pairs(spark, data_dir), STUDY)
+    mx = median(pairs, "x", STUDY, "median_x", split=split).withColumnRenamed("n", "n_x")
+    my = median(pairs, "y", STUDY, "median_y", split=split).withColumnRenamed("n", "n_y")
     return join_on(mx, my, STUDY, "full").select("study_id", "n_x", "median_x", "n_y", "median_y")
 
 
 def spearman_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rho per study from squared rank differences, without tie correction."""
-    return spearman(unique_pairs(spark, data_dir), "x", "y", STUDY).select("study_id", "n", "rho")
+    return spearman(unique_pairs(spark, data_dir), "x", "y", STUDY, sizes=raw_pairs(spark, data_dir)).select("study_id", "n", "rho")
 
 
 def spearman_tie_corrected_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie-corrected Spearman's rho per study: Pearson's correlation of average ranks."""
-    out = spearman(unique_pairs(spark, data_dir), "x", "y", STUDY)
+    out = spearman(unique_pairs(spark, data_dir), "x", "y", STUDY, sizes=raw_pairs(spark, data_dir))
     return out.select("study_id", "n", F.col("rho_tie_corrected").alias("rho"))
 
 
 def concordance_counts_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concordant, discordant and tied pair counts per study."""
-    return concordance_counts(unique_pairs(spark, data_dir), "x", "y", STUDY)
+    return concordance_counts(unique_pairs(spark, data_dir), "x", "y", STUDY, sizes=raw_pairs(spark, data_dir))
 
 
 def kendall_tau_a_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +71,19 @@ def kendall_ordered_pairs_by_study(spark: SparkSession, data_dir: str) -> DataFr
     return counts.select("study_id", "n", ordered.alias("tau"))
 
 
-def _pooled_by_metric_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _pooled_by_metric_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     studies = study_metric_pairs(spark, data_dir)
     pairs = unique_pairs(spark, data_dir).join(studies, "study_id", "inner")
+    sizes = raw_pairs(spark, data_dir).join(studies, "study_id", "inner")
     per_pair = studies.groupBy("x_metric", "y_metric").agg(F.count(F.lit(1)).alias("studies"))
-    return pairs, per_pair
+    return pairs, per_pair, sizes
 
 
 def spearman_by_metric_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rho pooled over all studies pairing the same two metrics."""
-    pairs, per_pair = _pooled_by_metric_pair(spark, data_dir)
+    pairs, per_pair, sizes = _pooled_by_metric_pair(spark, data_dir)
     by = ["x_metric", "y_metric"]
-    stats = spearman(pairs, "x", "y", by)
+    stats = spearman(pairs, "x", "y", by, sizes=sizes)
     out = join_on(per_pair, stats, by, "left")
     return out.select(
         *by, "studies", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "rho", "rho_tie_corrected"
@@ -89,9 +92,9 @@ def spearman_by_metric_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kendall_by_metric_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts and tau-b pooled over all studies pairing the same two metrics."""
-    pairs, per_pair = _pooled_by_metric_pair(spark, data_dir)
+    pairs, per_pair, sizes = _pooled_by_metric_pair(spark, data_dir)
     by = ["x_metric", "y_metric"]
-    counts = join_on(per_pair.select(*by), concordance_counts(pairs, "x", "y", by), by, "left")
+    counts = join_on(per_pair.select(*by), concordance_counts(pairs, "x", "y", by, sizes=sizes), by, "left")
     counts = counts.select(*by, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["n"] + PAIR_COUNTS])
     _, tau_b, _ = _taus(counts)
     return counts.select(*by, "n", *PAIR_COUNTS, tau_b.alias("tau_b"))
@@ -100,13 +103,15 @@ def kendall_by_metric_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def spearman_by_study_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rho (plain and tie-corrected) per study and UTC month of observation."""
     rows = unique_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
-    return spearman(rows, "x", "y", ["study_id", "month"])
+    sizes = raw_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
+    return spearman(rows, "x", "y", ["study_id", "month"], sizes=sizes)
 
 
 def kendall_tau_b_by_study_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's tau-b per study and UTC month of observation."""
     rows = unique_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
-    counts = concordance_counts(rows, "x", "y", ["study_id", "month"])
+    sizes = raw_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
+    counts = concordance_counts(rows, "x", "y", ["study_id", "month"], sizes=sizes)
     _, tau_b, _ = _taus(counts)
     return counts.select("study_id", "month", "n", tau_b.alias("tau_b"))
 
@@ -114,7 +119,7 @@ def kendall_tau_b_by_study_month(spark: SparkSession, data_dir: str) -> DataFram
 def rank_differences_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's x rank, y rank, their difference and its square within its study."""
     rows = unique_pairs(spark, data_dir).select("obs_id", "study_id", "x", "y")
-    return rank_pairs(rows, "x", "y", STUDY).select("obs_id", "study_id", "rank_x", "rank_y", "d", "d2")
+    return rank_pairs(rows, "x", "y", STUDY, sizes=raw_pairs(spark, data_dir)).select("obs_id", "study_id", "rank_x", "rank_y", "d", "d2")
 
 
 def top_rank_disagreements(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -136,10 +141,11 @@ def study_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     studies = read_table(spark, data_dir, "studies").select("study_id", "code", "x_metric", "y_metric")
     pairs = unique_pairs(spark, data_dir)
     complete = pairs.filter(is_usable("x") & is_usable("y"))
-    mx = median(complete, "x", STUDY, "median_x")
-    my = median(complete, "y", STUDY, "median_y").drop("n")
-    rho = spearman(pairs, "x", "y", STUDY).drop("n")
-    counts = concordance_counts(pairs, "x", "y", STUDY).drop("n")
+    split = plan_split(raw_pairs(spark, data_dir), STUDY)
+    mx = median(complete, "x", STUDY, "median_x", split=split)
+    my = median(complete, "y", STUDY, "median_y", split=split).drop("n")
+    rho = spearman(pairs, "x", "y", STUDY, split=split).drop("n")
+    counts = concordance_counts(pairs, "x", "y", STUDY, split=split).drop("n")
     stats = join_on(join_on(join_on(mx, my, STUDY, "left"), rho, STUDY, "left"), counts, STUDY, "left")
     out = join_on(studies, stats, STUDY, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     tau_a, tau_b, _ = _taus(out)

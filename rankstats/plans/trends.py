@@ -14,7 +14,8 @@ from rankstats.functions.values import is_usable
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
-from rankstats.plans.common import clean_readings
+from rankstats.operators.prefix import plan_split, refine
+from rankstats.plans.common import clean_readings, raw_readings
 
 GROUP = ["study_id", "metric"]
 PAIR = ["study_id", "metric_a", "metric_b"]
@@ -23,7 +24,8 @@ PAIR = ["study_id", "metric_a", "metric_b"]
 def subject_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``study_id, subject_id, metric, level``: median per subject and metric (NULL if none)."""
     rows = clean_readings(spark, data_dir)
-    return median(rows, "value", ["study_id", "subject_id", "metric"], "level").drop("n")
+    by = ["study_id", "subject_id", "metric"]
+    return median(rows, "value", by, "level", sizes=raw_readings(spark, data_dir)).drop("n")
 
 
 def _level_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,25 +33,28 @@ def _level_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     a = levels.select("study_id", "subject_id", F.col("metric").alias("metric_a"), F.col("level").alias("level_a"))
     b = levels.select("study_id", "subject_id", F.col("metric").alias("metric_b"), F.col("level").alias("level_b"))
     per_subject = a.join(b, ["study_id", "subject_id"]).filter(F.col("metric_a") < F.col("metric_b"))
+    # Subjects of a study bound the rows of each of its metric pairs.
+    study_split = plan_split(raw_readings(spark, data_dir), ["study_id"])
+    split = refine(study_split, per_subject, PAIR)
     metrics = levels.select("study_id", "metric").distinct()
     ma = metrics.select("study_id", F.col("metric").alias("metric_a"))
     mb = metrics.select("study_id", F.col("metric").alias("metric_b"))
     all_pairs = ma.join(mb, "study_id").filter(F.col("metric_a") < F.col("metric_b"))
-    return per_subject, all_pairs
+    return per_subject, all_pairs, split
 
 
 def metric_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and pair of its metrics: Pearson correlation of the subjects' level ranks."""
-    per_subject, all_pairs = _level_pairs(spark, data_dir)
-    stats = spearman(per_subject, "level_a", "level_b", PAIR)
+    per_subject, all_pairs, split = _level_pairs(spark, data_dir)
+    stats = spearman(per_subject, "level_a", "level_b", PAIR, split=split)
     out = join_on(all_pairs, stats, PAIR, "left")
     return out.select(*PAIR, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), F.col("rho_tie_corrected").alias("rho"))
 
 
 def metric_kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and pair of its metrics: Kendall's tau-b of the subjects' levels."""
-    per_subject, all_pairs = _level_pairs(spark, data_dir)
-    counts = join_on(all_pairs, concordance_counts(per_subject, "level_a", "level_b", PAIR), PAIR, "left")
+    per_subject, all_pairs, split = _level_pairs(spark, data_dir)
+    counts = join_on(all_pairs, concordance_counts(per_subject, "level_a", "level_b", PAIR, split=split), PAIR, "left")
     counts = counts.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
     return counts.select(*PAIR, "n", tau_b.alias("tau_b"))
@@ -64,14 +69,104 @@ def trend_spearman_by_study_metric(spark: SparkSession, data_dir: str) -> DataFr
     """Spearman correlation between when a reading was taken and its value."""
     rows = _timed(spark, data_dir)
     rows = rows.withColumn("t", F.when(is_usable("value"), F.col("t")))
-    out = spearman(rows, "t", "value", GROUP)
+    out = spearman(rows, "t", "value", GROUP, sizes=raw_readings(spark, data_dir))
     return out.select(*GROUP, "n", F.col("rho_tie_corrected").alias("rho"))
 
 
 def trend_kendall_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's S = C - D and tau-b between taken_at and value per study and metric."""
     rows = _timed(spark, data_dir)
-    counts = concordance_counts(rows, "value", "t", GROUP)
+    counts = concordance_counts(rows, "value", "t", GROUP, sizes=raw_readings(spark, data_dir))
     # Counts were taken with value first; swap the one-sided ties back to (time, value).
     _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_y"), F.col("tied_x"))
     return counts.select(*GROUP, "n", (F.col("concordant") - F.col("discordant")).alias("s"), tau_b.alias("tau_b"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare with it.
+def _pearson_of_ranks_sql(source: str, group: str, a: str, b: str) -> str:
+    """Rows ``group, n, rho, C, D, Ta, Tb`` for columns a, b of ``source`` (complete rows)."""
+    on = " AND ".join(f"l.{c} = r.{c}" for c in group.split(", "))
+    return f"""
+k AS (
+    SELECT *, rank() OVER (PARTITION BY {group} ORDER BY {a}) + (count(*) OVER (PARTITION BY {group}, {a}) - 1) / 2.0 AS ra,
+              rank() OVER (PARTITION BY {group} ORDER BY {b}) + (count(*) OVER (PARTITION BY {group}, {b}) - 1) / 2.0 AS rb,
+              row_number() OVER () AS rid
+    FROM {source}
+),
+s AS (
+    SELECT {group}, count(*) AS n,
+           CASE WHEN count(*) >= 2 AND var_pop(ra) > 0 AND var_pop(rb) > 0
+                THEN covar_pop(ra, rb) / sqrt(var_pop(ra) * var_pop(rb)) END AS rho
+    FROM k GROUP BY {group}
+),
+sg AS (
+    SELECT l.{group.replace(', ', ', l.')},
+           CASE WHEN l.{a} < r.{a} THEN -1 WHEN l.{a} > r.{a} THEN 1 ELSE 0 END AS sa,
+           CASE WHEN l.{b} < r.{b} THEN -1 WHEN l.{b} > r.{b} THEN 1 ELSE 0 END AS sb
+    FROM k l JOIN k r ON {on} AND l.rid < r.rid
+),
+t AS (
+    SELECT {group}, count(*) FILTER (WHERE sa * sb = 1) AS c, count(*) FILTER (WHERE sa * sb = -1) AS d,
+           count(*) FILTER (WHERE sa = 0 AND sb <> 0) AS ta, count(*) FILTER (WHERE sb = 0 AND sa <> 0) AS tb
+    FROM sg GROUP BY {group}
+),
+st AS (
+    SELECT s.*, coalesce(c, 0) AS c, coalesce(d, 0) AS d, coalesce(ta, 0) AS ta, coalesce(tb, 0) AS tb,
+           CASE WHEN s.n >= 2 AND (coalesce(c, 0) + coalesce(d, 0) + coalesce(ta, 0))::DOUBLE * (coalesce(c, 0) + coalesce(d, 0) + coalesce(tb, 0)) > 0
+                THEN (coalesce(c, 0) - coalesce(d, 0)) / sqrt((coalesce(c, 0) + coalesce(d, 0) + coalesce(ta, 0))::DOUBLE * (coalesce(c, 0) + coalesce(d, 0) + coalesce(tb, 0)))
+           END AS tau_b
+    FROM s LEFT JOIN t USING ({group})
+)"""
+
+
+_READINGS = """
+r AS (
+    SELECT reading_id, study_id, subject_id, lower(trim(metric)) AS metric, value, taken_at,
+           CASE WHEN value = 0 THEN 0.0 ELSE value END AS v,
+           value IS NOT NULL AND NOT isnan(value) AS ok,
+           epoch_us(taken_at)::DOUBLE AS t
+    FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+),
+g AS (SELECT DISTINCT study_id, metric FROM r),
+c AS (SELECT * FROM r WHERE ok)"""
+
+TREND_SPEARMAN_BY_STUDY_METRIC_SQL = f"""
+WITH {_READINGS}, {_pearson_of_ranks_sql('c', 'study_id, metric', 't', 'v')}
+SELECT g.study_id, g.metric, coalesce(st.n, 0) AS n, st.rho FROM g LEFT JOIN st USING (study_id, metric)
+"""
+
+TREND_KENDALL_BY_STUDY_METRIC_SQL = f"""
+WITH {_READINGS}, {_pearson_of_ranks_sql('c', 'study_id, metric', 't', 'v')}
+SELECT g.study_id, g.metric, coalesce(st.n, 0) AS n, coalesce(st.c - st.d, 0) AS s, st.tau_b
+FROM g LEFT JOIN st USING (study_id, metric)
+"""
+
+_LEVELS = """
+r AS (
+    SELECT reading_id, study_id, subject_id, lower(trim(metric)) AS metric, value
+    FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+),
+lv AS (
+    SELECT study_id, subject_id, metric, median(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS level
+    FROM r GROUP BY ALL
+),
+ms AS (SELECT DISTINCT study_id, metric FROM lv),
+mp AS (SELECT a.study_id, a.metric AS metric_a, b.metric AS metric_b FROM ms a JOIN ms b ON a.study_id = b.study_id AND a.metric < b.metric),
+ps AS (
+    SELECT a.study_id, a.metric AS metric_a, b.metric AS metric_b, a.subject_id,
+           CASE WHEN a.level = 0 THEN 0.0 ELSE a.level END AS la, CASE WHEN b.level = 0 THEN 0.0 ELSE b.level END AS lb
+    FROM lv a JOIN lv b ON a.study_id = b.study_id AND a.subject_id = b.subject_id AND a.metric < b.metric
+    WHERE a.level IS NOT NULL AND b.level IS NOT NULL
+)"""
+
+METRIC_SPEARMAN_MATRIX_SQL = f"""
+WITH {_LEVELS}, {_pearson_of_ranks_sql('ps', 'study_id, metric_a, metric_b', 'la', 'lb')}
+SELECT mp.study_id, mp.metric_a, mp.metric_b, coalesce(st.n, 0) AS n, st.rho
+FROM mp LEFT JOIN st USING (study_id, metric_a, metric_b)
+"""
+
+METRIC_KENDALL_MATRIX_SQL = f"""
+WITH {_LEVELS}, {_pearson_of_ranks_sql('ps', 'study_id, metric_a, metric_b', 'la', 'lb')}
+SELECT mp.study_id, mp.metric_a, mp.metric_b, coalesce(st.n, 0) AS n, st.tau_b
+FROM mp LEFT JOIN st USING (study_id, metric_a, metric_b)
+"""

@@ -111,6 +111,9 @@ def test_against_brute_force(spark, split, request):
     counts = {r["g"]: r for r in C.concordance_counts(df, "x", "y", ["g"]).collect()}
     rho = {r["g"]: r for r in C.spearman(df, "x", "y", ["g"]).collect()}
     for g, pairs in groups.items():
+        if not pairs:
+            assert g not in counts and g not in rho
+            continue
         assert tuple(counts[g][c] for c in C.PAIR_COUNTS) == _brute(pairs)
         n = len(pairs)
         assert rho[g]["n"] == n

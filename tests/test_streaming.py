@@ -11,10 +11,30 @@ from rankstats.plans.common import unique_readings
 from rankstats.sources.tables import read_table
 
 
+ARRIVAL = {"readings": "loaded_at", "paired_obs": "obs_id", "number_lines": "line_id", "pair_lines": "line_id"}
+
+
 def _split_copy(spark, src_dir, dst_dir, name, parts):
-    """Write a table as ``parts`` files, in row order, so a stream sees several batches."""
+    """Write a table as ``parts`` files, one after another in arrival order, so a stream
+    sees several batches that arrive as the rows did."""
     df = read_table(spark, src_dir, name)
-    df.repartition(parts).write.parquet(os.path.join(dst_dir, f"{name}.parquet"))
+    order = ARRIVAL[name]
+    if name == "readings":
+        timed = df.withColumn("_t", df[order].cast("double"))
+        cuts = timed.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
+        key, source = "_t", timed
+    else:
+        key, source = order, df
+        cuts = df.approxQuantile(order, [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None] + cuts + [None]
+    path = os.path.join(dst_dir, f"{name}.parquet")
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = source
+        if lo is not None:
+            part = part.filter(part[key] > lo)
+        if hi is not None:
+            part = part.filter(part[key] <= hi)
+        part.select(*df.columns).coalesce(1).write.mode("append").parquet(path)
 
 
 def _sorted(df: pd.DataFrame, key):

@@ -9,13 +9,14 @@ deviations. The second is exactly Pearson's correlation of average ranks because
 rank columns have mean (n + 1) / 2.
 
 Kendall: concordant and discordant pairs are counted without forming pairs. Distinct x
-values of a group get dense indexes 0..K-1. Two cells with different x indexes sit on
-opposite sides of exactly one node of the implicit binary tree over the indexes (at the
-level of their highest differing bit). At each level, per (node, y): ``left`` and ``right``
-weights; with running sums over smaller y inside the node,
-    concordant = sum(right * left_below),  discordant = sum(left * right_below).
-That is O(cells * log K) rows, and the running sums use the bucketed totals of ``prefix``
-so the top node (a whole group) never lands in one task. Ties come from histograms:
+values of a group get dense indexes 0..K-1. Two cells with different x indexes sit in
+different children of exactly one node of the implicit tree of fan-out RADIX over the
+indexes (the level of their highest differing digit). At each level, per (node, y), the
+weight of every child; with running sums over smaller y inside the node,
+    concordant = sum over children i < j of w_j * below_i,
+    discordant = sum over children i < j of w_i * below_j.
+That is O(cells * log_RADIX K) rows, and the running sums use the bucketed totals of
+``prefix`` so the top node (a whole group) never lands in one task. Ties come from histograms:
 tied_xy = sum over cells C(w, 2), tied_x = sum over x groups C(t, 2) - tied_xy, and
 likewise tied_y.
 """
@@ -33,6 +34,10 @@ from rankstats.operators.ranking import value_ranks
 
 PAIR_COUNTS = ["concordant", "discordant", "tied_x", "tied_y", "tied_xy"]
 
+# Fan-out of the index tree used to count pairs: a power of two. Wider trees have fewer
+# levels (fewer exploded rows) and more weight columns per row.
+RADIX = 8
+
 
 def complete_cells(df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Weighted cells ``by..., x, y, w`` over rows whose x and y are neither NULL nor NaN."""
@@ -137,26 +142,31 @@ def pair_counts_from_cells(
         *by, x, "_tx", F.col("_one_before").alias("_ix"), F.col("_one_total").alias("_k")
     )
     indexed = join_on(cells, xs.select(*by, x, "_ix", "_k"), by + [x])
-    # Levels 0..L-1 with L = ceil(log2 K) (at least 1): enough bits for indexes below K.
-    levels = F.greatest(F.lit(1), F.ceil(F.log2(F.col("_k") - F.lit(0.5)))).cast("int")
+    # A tree of fan-out RADIX over the indexes: ceil(log_RADIX K) levels (at least 1).
+    bits = RADIX.bit_length() - 1
+    levels = F.greatest(F.lit(1), F.ceil(F.log2(F.col("_k") - F.lit(0.5)) / F.lit(bits))).cast("int")
     exploded = indexed.select(
         *by, y, "w", "_ix", F.explode(F.sequence(F.lit(0), levels - F.lit(1))).alias("_lvl")
     )
-    node = F.expr("shiftright(_ix, _lvl + 1)")
-    side = F.expr("shiftright(_ix, _lvl) & 1")
+    node = F.expr(f"shiftright(_ix, (_lvl + 1) * {bits})")
+    child = F.expr(f"shiftright(_ix, _lvl * {bits}) & {RADIX - 1}")
+    parts = [f"_c{c}" for c in range(RADIX)]
     per_node = (
-        exploded.select(*by, "_lvl", node.alias("_node"), y, "w", side.alias("_side"))
+        exploded.select(*by, "_lvl", node.alias("_node"), y, "w", child.alias("_child"))
         .groupBy(*by, "_lvl", "_node", y)
-        .agg(
-            F.sum(F.when(F.col("_side") == 0, F.col("w")).otherwise(F.lit(0))).alias("_left"),
-            F.sum(F.when(F.col("_side") == 1, F.col("w")).otherwise(F.lit(0))).alias("_right"),
-        )
-    )
-    ran = running_totals(per_node, by + ["_lvl", "_node"], y, ["_left", "_right"], split=split)
-    cd = ran.groupBy(*by).agg(
-        F.sum(F.col("_right") * F.col("_left_before")).alias("concordant"),
-        F.sum(F.col("_left") * F.col("_right_before")).alias("discordant"),
+        .agg(*[F.sum(F.when(F.col("_child") == c, F.col("w")).otherwise(F.lit(0))).alias(parts[c]) for c in range(RADIX)])
     )
+    ran = running_totals(per_node, by + ["_lvl", "_node"], y, parts, split=split, totals=False)
+    # Children i < j of one node: a cell in j with a larger y than a cell in i is concordant.
+    conc = F.lit(0)
+    disc = F.lit(0)
+    for j in range(1, RADIX):
+        lower_before = sum((F.col(f"{parts[i]}_before") for i in range(j)), F.lit(0))
+        conc = conc + F.col(parts[j]) * lower_before
+    for i in range(RADIX - 1):
+        upper_before = sum((F.col(f"{parts[j]}_before") for j in range(i + 1, RADIX)), F.lit(0))
+        disc = disc + F.col(parts[i]) * upper_before
+    cd = ran.groupBy(*by).agg(F.sum(conc).alias("concordant"), F.sum(disc).alias("discordant"))
     cell_ties = cells.groupBy(*by).agg(F.sum("w").alias("n"), F.sum(_pairs(F.col("w"))).alias("tied_xy"))
     x_ties = xs.groupBy(*by).agg(F.sum(_pairs(F.col("_tx"))).alias("_x_all"))
     y_ties = (

@@ -140,6 +140,7 @@ def running_totals(
     weights: Sequence[str],
     *,
     split: Split | None = None,
+    totals: bool = True,
 ) -> DataFrame:
     """Add ``<w>_before`` and ``<w>_total`` for every weight column ``w``.
 
@@ -148,7 +149,8 @@ def running_totals(
     ``order``; ``<w>_total`` is the group's sum. ``order`` may be numeric, date or
     timestamp. Group keys may be NULL (a NULL key is a group of its own). ``split`` says
     which groups to cut into value ranges; by default a sizing job over ``df`` decides,
-    and a split for coarser keys is refined (for free when it is empty).
+    and a split for coarser keys is refined (for free when it is empty). With
+    ``totals=False`` the ``<w>_total`` columns are left out.
     """
     keys = list(keys)
     weights = list(weights)
@@ -164,7 +166,8 @@ def running_totals(
         cols = []
         for w in weights:
             cols.append(F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"{w}_before"))
-            cols.append(F.sum(w).over(whole).alias(f"{w}_total"))
+            if totals:
+                cols.append(F.sum(w).over(whole).alias(f"{w}_total"))
         return df.select("*", *cols)
 
     bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
@@ -213,7 +216,8 @@ def running_totals(
                 f"{w}_before"
             )
         )
-        cols.append(F.coalesce(F.col(f"_rt_all_{w}"), F.sum(w).over(whole)).alias(f"{w}_total"))
+        if totals:
+            cols.append(F.coalesce(F.col(f"_rt_all_{w}"), F.sum(w).over(whole)).alias(f"{w}_total"))
     drop = [f"_rt_off_{w}" for w in weights] + [f"_rt_all_{w}" for w in weights] + [BUCKET]
     return joined.select("*", *cols).drop(*drop)
 

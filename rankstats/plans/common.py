@@ -9,14 +9,34 @@ from rankstats.functions.values import clean_metric
 from rankstats.sources.tables import read_table
 
 
-def unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with re-delivered copies removed (copies are equal in every column)."""
-    return read_table(spark, data_dir, "readings").dropDuplicates(["reading_id"])
+# Columns most jobs need; jobs ask for more by name.
+READING_COLUMNS = ("reading_id", "study_id", "metric", "value")
+PAIR_COLUMNS = ("obs_id", "study_id", "x", "y")
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique readings with the metric trimmed and lower-cased."""
-    return unique_readings(spark, data_dir).withColumn("metric", clean_metric("metric"))
+def _unique(df: DataFrame, key: str, columns) -> DataFrame:
+    """One row per ``key``, keeping ``columns``.
+
+    Rows sharing a key are copies, equal in every column, so a distinct over the needed
+    columns (the key among them) keeps exactly one row per key. It plans as a hash
+    aggregate over only those columns, where dropping duplicates by key alone would keep
+    the first value of every other column through a sort-based aggregate.
+    """
+    columns = list(dict.fromkeys([key, *columns]))
+    return df.select(*columns).distinct()
+
+
+def unique_readings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Readings with re-delivered copies removed (all columns unless ``columns`` given)."""
+    rows = read_table(spark, data_dir, "readings")
+    return _unique(rows, "reading_id", columns or rows.columns)
+
+
+def clean_readings(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+    """Unique readings (id, study, metric, value plus ``extra``) with the metric trimmed
+    and lower-cased."""
+    rows = unique_readings(spark, data_dir, [*READING_COLUMNS, *extra])
+    return rows.withColumn("metric", clean_metric("metric"))
 
 
 def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +53,16 @@ def raw_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "paired_obs")
 
 
-def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paired observations with re-delivered copies removed."""
-    return read_table(spark, data_dir, "paired_obs").dropDuplicates(["obs_id"])
+def unique_pairs(spark: SparkSession, data_dir: str, columns=None, extra=()) -> DataFrame:
+    """Paired observations with re-delivered copies removed.
+
+    ``columns`` defaults to id, study, x and y; ``extra`` adds more, ``columns='all'``
+    keeps every column.
+    """
+    rows = read_table(spark, data_dir, "paired_obs")
+    if columns == "all":
+        columns = rows.columns
+    return _unique(rows, "obs_id", [*(columns or PAIR_COLUMNS), *extra])
 
 
 def study_metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

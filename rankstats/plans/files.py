@@ -230,3 +230,16 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS k
        count(*) FILTER (WHERE reason = 'number') AS bad_number
 FROM cp GROUP BY file_name
 """
+
+
+def _audit_sql():
+    from rankstats.plans.noise import noisy_sql
+
+    return f"""
+WITH {NUMBER_LINES_SQL},
+a AS (SELECT line_id, file_name, line_no, value, {noisy_sql('value', 'line_id')} AS noisy FROM cl WHERE reason IS NULL)
+SELECT line_id, file_name, line_no, value, noisy, noisy IS DISTINCT FROM value AS changed FROM a
+"""
+
+
+NUMBER_FILE_NOISE_AUDIT_SQL = _audit_sql()

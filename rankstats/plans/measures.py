@@ -35,7 +35,7 @@ def median_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_by_study_metric_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily median per study and metric by the UTC day a reading was taken."""
-    rows = clean_readings(spark, data_dir).withColumn("day", utc_day("taken_at"))
+    rows = clean_readings(spark, data_dir, extra=["taken_at"]).withColumn("day", utc_day("taken_at"))
     sizes = raw_readings(spark, data_dir).withColumn("day", utc_day("taken_at"))
     return median(rows, "value", GROUP + ["day"], sizes=sizes).select(*GROUP, "day", "n", "median")
 
@@ -43,13 +43,15 @@ def median_by_study_metric_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_median_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median per subject within each study and metric."""
     by = ["study_id", "subject_id", "metric"]
-    return median(clean_readings(spark, data_dir), "value", by, sizes=raw_readings(spark, data_dir))
+    rows = clean_readings(spark, data_dir, extra=["subject_id"])
+    return median(rows, "value", by, sizes=raw_readings(spark, data_dir))
 
 
 def median_by_study_metric_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Study-metric medians as they stood at a load cutoff (UTC): later arrivals ignored."""
     rows = read_table(spark, data_dir, "readings").filter(F.col("loaded_at") < utc_instant(cutoff))
-    rows = rows.dropDuplicates(["reading_id"]).withColumn("metric", clean_metric("metric"))
+    rows = rows.select("reading_id", "study_id", "metric", "value").distinct()
+    rows = rows.withColumn("metric", clean_metric("metric"))
     return median(rows, "value", GROUP, sizes=raw_readings(spark, data_dir))
 
 

@@ -27,7 +27,8 @@ SEED, P, M = 42, 0.3, 5.0
 
 def noisy_readings(spark: SparkSession, data_dir: str, seed: int = SEED, p: float = P, m: float = M) -> DataFrame:
     """Unique readings plus ``noisy`` (keyed by reading_id)."""
-    return add_noise(unique_readings(spark, data_dir), "value", p, m, seed=seed, key="reading_id")
+    rows = unique_readings(spark, data_dir, ["reading_id", "study_id", "metric", "value"])
+    return add_noise(rows, "value", p, m, seed=seed, key="reading_id")
 
 
 def noise_readings(spark: SparkSession, data_dir: str, seed: int = SEED, p: float = P, m: float = M) -> DataFrame:
@@ -39,13 +40,14 @@ def noise_audit_readings(
     spark: SparkSession, data_dir: str, seed: int = SEED, p: float = P, m: float = M
 ) -> DataFrame:
     """Before-and-after audit of keyed noise, flagging readings whose value changed."""
-    audit = noise_audit(unique_readings(spark, data_dir), "value", p, m, seed=seed, key="reading_id")
+    rows = unique_readings(spark, data_dir, ["reading_id", "value"])
+    audit = noise_audit(rows, "value", p, m, seed=seed, key="reading_id")
     return audit.select("reading_id", "value", "noisy", "change", "changed")
 
 
 def noise_readings_unkeyed(spark: SparkSession, data_dir: str, p: float = P, m: float = M) -> DataFrame:
     """Unseeded noise: each reading changes with probability p by a uniform amount in (-m, m)."""
-    out = add_noise(unique_readings(spark, data_dir), "value", p, m)
+    out = add_noise(unique_readings(spark, data_dir, ["reading_id", "study_id", "metric", "value"]), "value", p, m)
     return out.select("reading_id", "study_id", "metric", "value", "noisy")
 
 
@@ -63,7 +65,7 @@ def invalid_noise_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _plan_noise(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     plans = _plans(spark, data_dir).filter(F.col("problem").isNull()).select("plan_id", "study_id", "seed", "p", "m")
-    readings = unique_readings(spark, data_dir).select("reading_id", "study_id", "value")
+    readings = unique_readings(spark, data_dir, ["reading_id", "study_id", "value"])
     applied = readings.join(plans, "study_id", "inner")
     applied = applied.withColumn("noisy", keyed_noise("value", "reading_id", F.col("seed"), F.col("p"), F.col("m")))
     applied = applied.withColumn("changed", changed_flag(F.col("value"), F.col("noisy")))
@@ -159,7 +161,7 @@ def noise_sensitivity_trials(
 def noisy_pairs(spark: SparkSession, data_dir: str, seed: int = SEED, p: float = P, m: float = M) -> DataFrame:
     """Unique observations with x and y each noised under keys '<obs_id>:x' and '<obs_id>:y'."""
     check_noise_params(p, m)
-    pairs = unique_pairs(spark, data_dir)
+    pairs = unique_pairs(spark, data_dir, columns="all")
     key = F.col("obs_id").cast("string")
     return pairs.withColumns(
         {

@@ -102,14 +102,14 @@ def kendall_by_metric_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_by_study_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rho (plain and tie-corrected) per study and UTC month of observation."""
-    rows = unique_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
+    rows = unique_pairs(spark, data_dir, extra=["observed_at"]).withColumn("month", utc_month("observed_at"))
     sizes = raw_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
     return spearman(rows, "x", "y", ["study_id", "month"], sizes=sizes)
 
 
 def kendall_tau_b_by_study_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's tau-b per study and UTC month of observation."""
-    rows = unique_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
+    rows = unique_pairs(spark, data_dir, extra=["observed_at"]).withColumn("month", utc_month("observed_at"))
     sizes = raw_pairs(spark, data_dir).withColumn("month", utc_month("observed_at"))
     counts = concordance_counts(rows, "x", "y", ["study_id", "month"], sizes=sizes)
     _, tau_b, _ = _taus(counts)

@@ -30,7 +30,7 @@ def readings_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def paired_obs_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each paired observation once."""
-    rows = unique_pairs(spark, data_dir)
+    rows = unique_pairs(spark, data_dir, columns="all")
     return publish(rows, out_dir or default_location(spark, "paired_obs_deduplicated"))
 
 
@@ -47,7 +47,8 @@ def noisy_readings_release(
     The original value is not released. Rows are clustered by study before the write so
     each task writes few study folders.
     """
-    rows = add_noise(unique_readings(spark, data_dir), "value", p, m, seed=seed, key="reading_id")
+    columns = ["reading_id", "study_id", "subject_id", "metric", "value", "taken_at"]
+    rows = add_noise(unique_readings(spark, data_dir, columns), "value", p, m, seed=seed, key="reading_id")
     release = rows.select(
         "reading_id", "study_id", "subject_id", clean_metric("metric").alias("metric"), F.col("noisy").alias("value"), "taken_at"
     ).repartition("study_id", "subject_id")
@@ -105,10 +106,10 @@ class MedianStore:
         Rerunning a load after a stop commits the same readings and medians again.
         """
         clean = rows.select("reading_id", "study_id", clean_metric("metric").alias("metric"), "value")
-        publish(clean.dropDuplicates(["reading_id"]), self._readings_dir(load), partition_by=["study_id"])
+        publish(clean.distinct(), self._readings_dir(load), partition_by=["study_id"])
         history = self.stored_readings(earlier + [load])
         touched = clean.select(*GROUP).distinct()
-        affected = history.join(touched, GROUP, "left_semi").dropDuplicates(["reading_id"])
+        affected = history.join(touched, GROUP, "left_semi").distinct()
         fresh = median(affected, "value", GROUP)
         previous = self.medians()
         if previous is not None:

@@ -23,7 +23,7 @@ PAIR = ["study_id", "metric_a", "metric_b"]
 
 def subject_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``study_id, subject_id, metric, level``: median per subject and metric (NULL if none)."""
-    rows = clean_readings(spark, data_dir)
+    rows = clean_readings(spark, data_dir, extra=["subject_id"])
     by = ["study_id", "subject_id", "metric"]
     return median(rows, "value", by, "level", sizes=raw_readings(spark, data_dir)).drop("n")
 
@@ -62,7 +62,8 @@ def metric_kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
     # Microseconds since the epoch are exact in a double for any date in the data.
-    return clean_readings(spark, data_dir).withColumn("t", F.unix_micros("taken_at").cast("double"))
+    rows = clean_readings(spark, data_dir, extra=["taken_at"])
+    return rows.withColumn("t", F.unix_micros("taken_at").cast("double"))
 
 
 def trend_spearman_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,10 @@ def noisy_readings_release(
         "reading_id", "study_id", "subject_id", clean_metric("metric").alias("metric"), F.col("noisy").alias("value"), "taken_at"
     ).repartition("study_id", "subject_id")
     written = publish(release, out_dir or default_location(spark, "noisy_readings_release"), partition_by=["study_id"])
-    return written.select("reading_id", "study_id", "subject_id", "metric", "value", "taken_at")
+    # Partition discovery infers the narrowest integer type; restore the declared one.
+    return written.select(
+        "reading_id", F.col("study_id").cast("long").alias("study_id"), "subject_id", "metric", "value", "taken_at"
+    )
 
 
 def noisy_pairs_release(
@@ -92,7 +95,8 @@ class MedianStore:
 
     def stored_readings(self, loads: list[str]) -> DataFrame | None:
         parts = [read_latest(self.spark, self._readings_dir(load)) for load in loads]
-        parts = [p for p in parts if p is not None]
+        # Partition discovery infers the narrowest integer type; restore the declared one.
+        parts = [p.withColumn("study_id", F.col("study_id").cast("long")) for p in parts if p is not None]
         if not parts:
             return None
         out = parts[0]

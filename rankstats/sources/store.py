@@ -115,5 +115,7 @@ class EpochSink:
         latest = commits.groupBy("epoch").agg(F.max("path").alias("path")).collect()
         paths = [r["path"] for r in latest]
         out = spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        # Partition discovery is off for an explicit schema; recover the epoch from the path.
-        return out.withColumn("epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("long"))
+        if "epoch" not in out.columns:
+            out = out.withColumn("epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1))
+        cols = [c for c in out.columns if c not in ("epoch", "run")]
+        return out.select(*cols, F.col("epoch").cast("long").alias("epoch"))

@@ -107,3 +107,22 @@ def test_stream_resumes_with_new_files(spark, small_data, scratch_dir):
     got = streaming.stream_read_number_lines(spark, landing, out_dir=out).toPandas()
     batch = files.read_number_lines(spark, small_data, out_dir=f"{scratch_dir}/b").toPandas()
     pd.testing.assert_frame_equal(_sorted(got, ["line_id"]), _sorted(batch, ["line_id"]), check_dtype=False)
+
+
+def test_daily_median_closes_days_after_lateness(spark, small_data, scratch_dir):
+    from pyspark.sql import functions as F
+
+    got = streaming.stream_daily_median_with_watermark(spark, small_data, out_dir=scratch_dir, lateness="2 days")
+    got = got.toPandas()
+    assert len(got) > 0
+    batch = measures.median_by_study_metric_day(spark, small_data).toPandas()
+    merged = got.merge(batch, on=["study_id", "metric", "day"], suffixes=("", "_batch"))
+    # One batch holds every row, so no row is late and each closed day is complete.
+    assert len(merged) == len(got)
+    assert (merged["n"] == merged["n_batch"]).all()
+    same = (merged["median"] == merged["median_batch"]) | (merged["median"].isna() & merged["median_batch"].isna())
+    assert same.all()
+    # Only days that ended before the watermark (latest taken_at minus lateness) are closed.
+    latest = read_table(spark, small_data, "readings").agg(F.max("taken_at")).first()[0]
+    cutoff = (pd.Timestamp(latest) - pd.Timedelta(days=2)).date()
+    assert (pd.to_datetime(got["day"]).dt.date < cutoff).all()

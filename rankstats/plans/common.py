@@ -14,22 +14,27 @@ READING_COLUMNS = ("reading_id", "study_id", "metric", "value")
 PAIR_COLUMNS = ("obs_id", "study_id", "x", "y")
 
 
-def _unique(df: DataFrame, key: str, columns) -> DataFrame:
-    """One row per ``key``, keeping ``columns``.
-
-    Rows sharing a key are copies, equal in every column, so a distinct over the needed
-    columns (the key among them) keeps exactly one row per key. It plans as a hash
-    aggregate over only those columns, where dropping duplicates by key alone would keep
-    the first value of every other column through a sort-based aggregate.
+def unique_rows(df: DataFrame, key: str, columns) -> DataFrame:
+    """One row per ``key``, keeping ``columns`` exactly as given.
+
+    Rows sharing a key are copies, equal in every column. Grouping by the key and the
+    variable-width (string) columns and taking the first of each fixed-width column keeps
+    one row per key as a hash aggregate over only the needed columns. (Dropping
+    duplicates by key alone takes the first of string columns through a sort-based
+    aggregate; a plain distinct would rewrite -0.0 as 0.0.)
     """
     columns = list(dict.fromkeys([key, *columns]))
-    return df.select(*columns).distinct()
+    types = dict(df.select(*columns).dtypes)
+    grouped = [c for c in columns if c == key or types[c] in ("string", "binary") or types[c].startswith("array")]
+    firsts = [c for c in columns if c not in grouped]
+    out = df.groupBy(*grouped).agg(*[F.first(c).alias(c) for c in firsts]) if firsts else df.select(*grouped).distinct()
+    return out.select(*columns)
 
 
 def unique_readings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Readings with re-delivered copies removed (all columns unless ``columns`` given)."""
     rows = read_table(spark, data_dir, "readings")
-    return _unique(rows, "reading_id", columns or rows.columns)
+    return unique_rows(rows, "reading_id", columns or rows.columns)
 
 
 def clean_readings(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
@@ -62,7 +67,7 @@ def unique_pairs(spark: SparkSession, data_dir: str, columns=None, extra=()) ->
     rows = read_table(spark, data_dir, "paired_obs")
     if columns == "all":
         columns = rows.columns
-    return _unique(rows, "obs_id", [*(columns or PAIR_COLUMNS), *extra])
+    return unique_rows(rows, "obs_id", [*(columns or PAIR_COLUMNS), *extra])
 
 
 def study_metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median, median_absolute_deviation, quantile_table, values_at_positions
 from rankstats.operators.ranking import average_rank, sorted_position, value_ranks
 from rankstats.operators.prefix import plan_split
-from rankstats.plans.common import clean_readings, raw_readings, utc_instant
+from rankstats.plans.common import clean_readings, raw_readings, unique_rows, utc_instant
 from rankstats.sources.tables import read_table
 
 GROUP = ["study_id", "metric"]
@@ -50,7 +50,7 @@ def subject_median_by_study_metric(spark: SparkSession, data_dir: str) -> DataFr
 def median_by_study_metric_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Study-metric medians as they stood at a load cutoff (UTC): later arrivals ignored."""
     rows = read_table(spark, data_dir, "readings").filter(F.col("loaded_at") < utc_instant(cutoff))
-    rows = rows.select("reading_id", "study_id", "metric", "value").distinct()
+    rows = unique_rows(rows, "reading_id", ["study_id", "metric", "value"])
     rows = rows.withColumn("metric", clean_metric("metric"))
     return median(rows, "value", GROUP, sizes=raw_readings(spark, data_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankstats.functions.values import clean_metric
 from rankstats.operators.quantiles import median
-from rankstats.plans.common import unique_pairs, unique_readings, utc_instant
+from rankstats.plans.common import unique_pairs, unique_readings, unique_rows, utc_instant
 from rankstats.plans.noise import SEED, P, M, noisy_pairs
 from rankstats.operators.noise import add_noise
 from rankstats.sources.store import default_location, publish, read_latest
@@ -110,10 +110,11 @@ class MedianStore:
         Rerunning a load after a stop commits the same readings and medians again.
         """
         clean = rows.select("reading_id", "study_id", clean_metric("metric").alias("metric"), "value")
-        publish(clean.distinct(), self._readings_dir(load), partition_by=["study_id"])
+        publish(unique_rows(clean, "reading_id", clean.columns), self._readings_dir(load), partition_by=["study_id"])
         history = self.stored_readings(earlier + [load])
         touched = clean.select(*GROUP).distinct()
-        affected = history.join(touched, GROUP, "left_semi").distinct()
+        affected = history.join(touched, GROUP, "left_semi")
+        affected = unique_rows(affected, "reading_id", affected.columns)
         fresh = median(affected, "value", GROUP)
         previous = self.medians()
         if previous is not None:

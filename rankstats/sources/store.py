@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -103,19 +104,26 @@ class EpochSink:
         spark = batch.sparkSession
         if self.committed(spark, epoch):
             return
-        path = f"{self.root}/epoch={epoch}/run={new_run_id()}"
+        run = new_run_id()
+        path = f"{self.root}/epoch={epoch}/run={run}"
         batch.write.mode("errorifexists").parquet(path)
-        record = spark.createDataFrame([(int(epoch), path)], "epoch long, path string")
+        record = spark.createDataFrame([(int(epoch), run, path)], "epoch long, run string, path string")
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def read_all(self, spark: SparkSession, schema) -> DataFrame:
+        """Rows of every committed epoch with an ``epoch`` column.
+
+        The folder is read once with partition discovery (``epoch=``/``run=``) and
+        filtered by a semi-join with the commit log, so nothing proportional to the
+        number of epochs passes through the driver. A replayed epoch may have left a
+        complete but uncommitted run; only the committed one is kept.
+        """
         commits = self._commits(spark)
+        full = T.StructType(
+            list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("run", T.StringType())]
+        )
         if commits is None:
-            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
-        latest = commits.groupBy("epoch").agg(F.max("path").alias("path")).collect()
-        paths = [r["path"] for r in latest]
-        out = spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        if "epoch" not in out.columns:
-            out = out.withColumn("epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1))
-        cols = [c for c in out.columns if c not in ("epoch", "run")]
-        return out.select(*cols, F.col("epoch").cast("long").alias("epoch"))
+            return spark.createDataFrame([], full).drop("run")
+        data = spark.read.schema(full).parquet(self.root)
+        committed = commits.groupBy("epoch").agg(F.max("run").alias("run"))
+        return data.join(committed, ["epoch", "run"], "left_semi").drop("run")

@@ -127,3 +127,19 @@ def test_median_upsert_equals_full_recompute(spark, small_data, scratch_dir):
     got = releases.median_results_upsert(spark, small_data, out_dir=f"{scratch_dir}/store").toPandas()
     want = measures.median_by_study_metric(spark, small_data).toPandas()
     _same(got[want.columns.tolist()], want)
+
+
+def test_median_upsert_rerun_leaves_same_table(spark, small_data, scratch_dir):
+    """Applying the second load again (as after a stop) leaves the stored table unchanged."""
+    from pyspark.sql import functions as F
+
+    from rankstats.plans.common import utc_instant
+
+    store = releases.MedianStore(spark, f"{scratch_dir}/rerun")
+    readings = releases.read_table(spark, small_data, "readings")
+    cutoff = utc_instant("2026-01-01 00:00:00")
+    store.load(readings.filter(F.col("loaded_at") < cutoff), "first", [])
+    once = store.load(readings.filter(F.col("loaded_at") >= cutoff), "second", ["first"]).toPandas()
+    twice = store.load(readings.filter(F.col("loaded_at") >= cutoff), "second", ["first"]).toPandas()
+    _same(once, twice)
+    _same(twice, measures.median_by_study_metric(spark, small_data).toPandas()[once.columns.tolist()])

@@ -35,21 +35,22 @@ def is_number(c) -> Column:
     return F.coalesce(c.rlike(DECIMAL_PATTERN) | c.rlike(SPECIAL_PATTERN), F.lit(False))
 
 
-def parse_number(c) -> Column:
-    """Parse stripped text that satisfies ``is_number`` into a double; NULL otherwise.
+def parse_valid_number(c) -> Column:
+    """Parse stripped text already known to be a number (see ``is_number``) into a double.
 
-    ``nan`` with any sign gives NaN, ``inf``/``infinity`` give signed infinity and
-    ``-0`` gives -0.0.
+    Only plain string tests are needed once the grammar has matched: ``nan`` with any sign
+    gives NaN, ``inf``/``infinity`` give signed infinity, anything else is a decimal that
+    Spark's cast reads exactly (``-0`` gives -0.0).
     """
     c = _col(c)
     low = F.lower(c)
-    special = (
-        F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-    )
     return (
-        F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-        .when(c.rlike(SPECIAL_PATTERN), special)
-        .otherwise(F.lit(None).cast("double"))
+        F.when(low.contains("nan"), F.lit(float("nan")))
+        .when(low.contains("inf"), F.when(c.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .otherwise(c.try_cast("double"))
     )
+
+
+def parse_number(c) -> Column:
+    """Parse stripped text into a double when it satisfies ``is_number``; NULL otherwise."""
+    return F.when(is_number(c), parse_valid_number(c))

@@ -51,9 +51,27 @@ def complete_cells(df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight
     )
 
 
-def _group_list(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+def _cells_and_groups(df: DataFrame, x: str, y: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Complete weighted cells and every group's complete count, from one aggregation.
+
+    Incomplete rows become one NULL cell per group, so groups without a complete row
+    still appear; both outputs read the same shuffle.
+    """
     complete = is_usable(x) & is_usable(y)
-    return df.groupBy(*by).agg(F.count(F.when(complete, F.lit(1))).alias("n"))
+    every = (
+        df.select(
+            *by,
+            F.when(complete, normalize_zero(x)).alias(x),
+            F.when(complete, normalize_zero(y)).alias(y),
+        )
+        .groupBy(*by, x, y)
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    cells = every.filter(F.col(x).isNotNull())
+    groups = every.groupBy(*by).agg(
+        F.sum(F.when(F.col(x).isNotNull(), F.col("w")).otherwise(F.lit(0))).cast("long").alias("n")
+    )
+    return cells, groups
 
 
 def _pairs(c: Column) -> Column:
@@ -119,11 +137,10 @@ def spearman(
     ``sizes`` (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
     """
     by = list(by)
-    cells = complete_cells(df, x, y, by)
+    cells, groups = _cells_and_groups(df, x, y, by)
     if split is None:
         split = plan_split(df if sizes is None else sizes, by)
     sums = rank_sums_from_cells(cells, x, y, by, split=split)
-    groups = _group_list(df, x, y, by)
     out = join_on(groups, sums.drop("n"), by, "left")
     rho, corrected = spearman_columns(F.col("n"), F.col("sum_d2"), F.col("sx"), F.col("sy"))
     return out.select(*by, "n", rho.alias("rho"), corrected.alias("rho_tie_corrected"))
@@ -197,11 +214,10 @@ def concordance_counts(
     ``sizes`` (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
     """
     by = list(by)
-    cells = complete_cells(df, x, y, by)
+    cells, groups = _cells_and_groups(df, x, y, by)
     if split is None:
         split = plan_split(df if sizes is None else sizes, by)
     counts = pair_counts_from_cells(cells, x, y, by, split=split)
-    groups = _group_list(df, x, y, by)
     out = join_on(groups, counts.drop("n"), by, "left")
     return out.select(*by, "n", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in PAIR_COUNTS])
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns, PAIR_COUNTS
 from rankstats.operators.noise import noise_audit
-from rankstats.operators.quantiles import median
+from fractions import Fraction
+
+from rankstats.operators.quantiles import median, quantile_table
 from rankstats.functions.draws import check_noise_params
 from rankstats.sources import lines as L
 from rankstats.sources.store import default_location, publish
@@ -80,8 +82,8 @@ def pair_file_validation(spark: SparkSession, data_dir: str, path: str | None =
 
 def number_file_median(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Exact median of each number file; files without a usable number get NULL."""
-    classified = L.classify_number_lines(number_lines(spark, data_dir, path))
-    return median(classified, "value", FILE).select("file_name", "n", "median")
+    raw = number_lines(spark, data_dir, path)
+    return median(L.classify_number_lines(raw), "value", FILE, sizes=raw).select("file_name", "n", "median")
 
 
 def number_file_noise_audit(
@@ -105,14 +107,30 @@ def number_file_noise_audit(
 
 def pair_file_spearman(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Spearman's rho per pair file by the squared-rank-difference formula."""
-    classified = L.classify_pair_lines(pair_lines(spark, data_dir, path))
-    return spearman(classified, "x", "y", FILE).select("file_name", "n", "rho")
+    raw = pair_lines(spark, data_dir, path)
+    return spearman(L.classify_pair_lines(raw), "x", "y", FILE, sizes=raw).select("file_name", "n", "rho")
+
+
+def pair_file_spearman_tie_corrected(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per pair file: Spearman's rho by the squared-difference formula next to the
+    tie-corrected one (Pearson's correlation of average ranks), which integer scales need."""
+    raw = pair_lines(spark, data_dir, path)
+    out = spearman(L.classify_pair_lines(raw), "x", "y", FILE, sizes=raw)
+    return out.select("file_name", "n", "rho", "rho_tie_corrected")
+
+
+def number_file_quartiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per number file: n and the interpolated quartiles of its parsed, non-NaN values."""
+    raw = number_lines(spark, data_dir, path)
+    qs = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
+    out = quantile_table(L.classify_number_lines(raw), "value", FILE, quantiles=qs, sizes=raw)
+    return out.select("file_name", "n", "q1", "q2", "q3")
 
 
 def pair_file_kendall(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Pair counts and Kendall's tau (a, b and the ordered-pairs variant) per pair file."""
-    classified = L.classify_pair_lines(pair_lines(spark, data_dir, path))
-    counts = concordance_counts(classified, "x", "y", FILE)
+    raw = pair_lines(spark, data_dir, path)
+    counts = concordance_counts(L.classify_pair_lines(raw), "x", "y", FILE, sizes=raw)
     tau_a, tau_b, ordered = tau_columns(
         F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y")
     )
@@ -243,3 +261,21 @@ SELECT line_id, file_name, line_no, value, noisy, noisy IS DISTINCT FROM value A
 
 
 NUMBER_FILE_NOISE_AUDIT_SQL = _audit_sql()
+
+
+def _extra_file_sql():
+    from rankstats.plans.pairs import spearman_sql
+
+    rho = f"SELECT file_name, n, rho, rho_tie_corrected FROM ({_file_sql(spearman_sql('file_name'))})"
+    quartiles = f"""
+WITH {NUMBER_LINES_SQL}
+SELECT file_name, count(*) FILTER (WHERE reason IS NULL AND NOT isnan(value)) AS n,
+       quantile_cont(CASE WHEN value = 0 THEN 0.0 ELSE value END, 0.25) FILTER (WHERE reason IS NULL AND NOT isnan(value)) AS q1,
+       quantile_cont(CASE WHEN value = 0 THEN 0.0 ELSE value END, 0.5) FILTER (WHERE reason IS NULL AND NOT isnan(value)) AS q2,
+       quantile_cont(CASE WHEN value = 0 THEN 0.0 ELSE value END, 0.75) FILTER (WHERE reason IS NULL AND NOT isnan(value)) AS q3
+FROM cl GROUP BY file_name
+"""
+    return rho, quartiles
+
+
+PAIR_FILE_SPEARMAN_TIE_CORRECTED_SQL, NUMBER_FILE_QUARTILES_SQL = _extra_file_sql()

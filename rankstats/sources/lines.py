@@ -12,23 +12,27 @@ up in exactly one of the parsed output or the reject output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.functions.numbers import is_number, parse_number, strip_line
+from rankstats.functions.numbers import is_number, parse_valid_number, strip_line
 
 LINE_KEYS = ["line_id", "file_name", "line_no"]
 
 
 def classify_number_lines(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``value`` (double or NULL) and ``reason`` (NULL, 'blank' or 'not_number')."""
-    stripped = strip_line(text)
-    return lines.withColumns(
+    """Add ``value`` (double or NULL) and ``reason`` (NULL, 'blank' or 'not_number').
+
+    Intermediate columns are computed once each and dropped at the end, so every line
+    is stripped and matched against the grammar a single time.
+    """
+    staged = lines.withColumn("_nl_s", strip_line(text)).withColumn("_nl_ok", is_number("_nl_s"))
+    return staged.withColumns(
         {
-            "value": parse_number(stripped),
-            "reason": F.when(stripped == "", F.lit("blank")).when(~is_number(stripped), F.lit("not_number")),
+            "value": F.when(F.col("_nl_ok"), parse_valid_number("_nl_s")),
+            "reason": F.when(F.col("_nl_s") == "", F.lit("blank")).when(~F.col("_nl_ok"), F.lit("not_number")),
         }
-    )
+    ).drop("_nl_s", "_nl_ok")
 
 
 def parse_number_lines(lines: DataFrame) -> DataFrame:
@@ -53,23 +57,25 @@ def number_file_validation(lines: DataFrame) -> DataFrame:
     return out.withColumn("strict_ok", (F.col("blank") == 0) & (F.col("invalid") == 0))
 
 
-def _field(fields: Column, i: int) -> Column:
-    return F.btrim(F.get(fields, i), F.lit(" "))
-
-
 def classify_pair_lines(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``x``, ``y`` (doubles or NULL) and ``reason`` (NULL, 'shape' or 'number')."""
-    fields = F.split(strip_line(text), "\t", -1)
-    fx, fy = _field(fields, 0), _field(fields, 1)
-    shape_ok = F.size(fields) == 2
-    numbers_ok = is_number(fx) & is_number(fy)
-    return lines.withColumns(
+    """Add ``x``, ``y`` (doubles or NULL) and ``reason`` (NULL, 'shape' or 'number').
+
+    Intermediate columns are computed once each and dropped at the end.
+    """
+    staged = (
+        lines.withColumn("_pl_f", F.split(strip_line(text), "\t", -1))
+        .withColumn("_pl_shape", F.size("_pl_f") == 2)
+        .withColumn("_pl_x", F.btrim(F.get("_pl_f", 0), F.lit(" ")))
+        .withColumn("_pl_y", F.btrim(F.get("_pl_f", 1), F.lit(" ")))
+        .withColumn("_pl_ok", F.col("_pl_shape") & is_number("_pl_x") & is_number("_pl_y"))
+    )
+    return staged.withColumns(
         {
-            "x": F.when(shape_ok & numbers_ok, parse_number(fx)),
-            "y": F.when(shape_ok & numbers_ok, parse_number(fy)),
-            "reason": F.when(~shape_ok, F.lit("shape")).when(~numbers_ok, F.lit("number")),
+            "x": F.when(F.col("_pl_ok"), parse_valid_number("_pl_x")),
+            "y": F.when(F.col("_pl_ok"), parse_valid_number("_pl_y")),
+            "reason": F.when(~F.col("_pl_shape"), F.lit("shape")).when(~F.col("_pl_ok"), F.lit("number")),
         }
-    )
+    ).drop("_pl_f", "_pl_shape", "_pl_x", "_pl_y", "_pl_ok")
 
 
 def parse_pair_lines(lines: DataFrame) -> DataFrame:

@@ -157,6 +157,25 @@ def values_at_positions(
     return hit.withColumnRenamed(key, output).drop("_op_block", "ties", "ties_before")
 
 
+def order_statistics(
+    df: DataFrame,
+    value: str,
+    positions: Sequence[int],
+    by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``by..., position, value``: the values at fixed 0-based sorted positions of every group.
+
+    Each group asks for every position (an explode of the position list over the distinct
+    groups, not a join); positions outside a group's range give no row.
+    """
+    by = list(by)
+    groups = df.select(*by).distinct()
+    asks = groups.select(*by, F.explode(F.array(*[F.lit(int(p)) for p in positions])).alias("position"))
+    out = values_at_positions(df, value, by, asks, "position", "value", sizes=sizes)
+    return out.select(*by, "position", "value")
+
+
 def median_absolute_deviation(
     df: DataFrame, value: str, by: Sequence[str] = (), sizes: DataFrame | None = None
 ) -> DataFrame:

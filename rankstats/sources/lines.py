@@ -105,6 +105,17 @@ def pair_file_validation(lines: DataFrame) -> DataFrame:
     return out.withColumn("strict_ok", F.col("bad_number") == 0)
 
 
+def parse_pairs(df: DataFrame, text: str = "value", on_error: str = "fail") -> DataFrame:
+    """Turn a DataFrame of raw pair lines into ``x double, y double``.
+
+    Misshapen lines are dropped silently; a right-shaped line with an unparsable field
+    fails the job with ``on_error='fail'`` and is dropped with ``'drop'``. Other input
+    columns are kept.
+    """
+    classified = classify_pair_lines(df, text).filter(F.coalesce(F.col("reason") != "shape", F.lit(True)))
+    return _strict(classified, on_error, "unparsable pair field").drop("reason")
+
+
 def read_numbers(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Read plain-text number files (one number per line) into ``value double``.
 
@@ -121,10 +132,7 @@ def read_pairs(spark: SparkSession, path: str, on_error: str = "fail") -> DataFr
     Misshapen lines are always dropped silently. An unparsable field fails the job with
     ``on_error='fail'`` and drops the line with ``'drop'``.
     """
-    classified = classify_pair_lines(spark.read.text(path), "value").filter(
-        F.coalesce(F.col("reason") != "shape", F.lit(True))
-    )
-    return _strict(classified, on_error, "unparsable pair field").select("x", "y")
+    return parse_pairs(spark.read.text(path), "value", on_error).select("x", "y")
 
 
 def _strict(classified: DataFrame, on_error: str, message: str) -> DataFrame:

@@ -100,3 +100,8 @@ def test_text_readers(spark, scratch_dir):
     tsv = f"{scratch_dir}/pairs"
     spark.createDataFrame([("1\t2",), ("3",), ("4\t5\t",)], "value string").coalesce(1).write.text(tsv)
     assert sorted(tuple(r) for r in L.read_pairs(spark, tsv).collect()) == [(1.0, 2.0), (4.0, 5.0)]
+
+
+def test_parse_pairs_keeps_other_columns(spark):
+    df = spark.createDataFrame([(1, "1\t2"), (2, "3"), (3, "x\ty")], "id long, value string")
+    assert sorted((r["id"], r["x"], r["y"]) for r in L.parse_pairs(df, on_error="drop").collect()) == [(1, 1.0, 2.0)]

@@ -85,3 +85,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = median(df.repartition(1), "v", ["g"]).first()
     b = median(df.repartition(13), "v", ["g"]).first()
     assert a == b
+
+
+def test_order_statistics_at_fixed_positions(spark):
+    from rankstats.operators.quantiles import order_statistics
+
+    df = _numbers(spark, {"a": [5, 1, 4, 1, 3], "b": [2]})
+    got = sorted(tuple(r) for r in order_statistics(df, "v", [0, 2, 4], ["g"]).collect())
+    assert got == [("a", 0, 1.0), ("a", 2, 3.0), ("a", 4, 5.0), ("b", 0, 2.0)]

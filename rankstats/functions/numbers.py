@@ -18,6 +18,8 @@ LINE_PAD = " \t\r\n"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special values, matched case-insensitively.
 SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+# Both in one pattern, so a line is matched once.
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 
 def _col(c):
@@ -31,8 +33,7 @@ def strip_line(c, pad: str = LINE_PAD) -> Column:
 
 def is_number(c) -> Column:
     """True when the (already stripped) text is a number by the grammar above."""
-    c = _col(c)
-    return F.coalesce(c.rlike(DECIMAL_PATTERN) | c.rlike(SPECIAL_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_valid_number(c) -> Column:

@@ -97,8 +97,11 @@ class EpochSink:
             return None
 
     def committed(self, spark: SparkSession, epoch: int) -> bool:
-        commits = self._commits(spark)
-        return commits is not None and commits.filter(F.col("epoch") == epoch).limit(1).count() > 0
+        """Whether ``epoch`` was committed; reads only that epoch's commit folder."""
+        try:
+            return spark.read.parquet(f"{self.commits_path}/epoch={int(epoch)}").limit(1).count() > 0
+        except AnalysisException:
+            return False
 
     def write(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -107,8 +110,8 @@ class EpochSink:
         run = new_run_id()
         path = f"{self.root}/epoch={epoch}/run={run}"
         batch.write.mode("errorifexists").parquet(path)
-        record = spark.createDataFrame([(int(epoch), run, path)], "epoch long, run string, path string")
-        record.coalesce(1).write.mode("append").parquet(self.commits_path)
+        record = spark.createDataFrame([(run, path)], "run string, path string")
+        record.coalesce(1).write.mode("append").parquet(f"{self.commits_path}/epoch={int(epoch)}")
 
     def read_all(self, spark: SparkSession, schema) -> DataFrame:
         """Rows of every committed epoch with an ``epoch`` column.

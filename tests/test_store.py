@@ -1,0 +1,25 @@
+"""Versioned table writes and the once-per-epoch stream sink."""
+
+from pyspark.sql import types as T
+
+from rankstats.sources.store import EpochSink, publish, read_latest
+
+
+def test_publish_commits_latest_run(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    assert read_latest(spark, table) is None
+    publish(spark.createDataFrame([(1,)], "a long"), table)
+    publish(spark.createDataFrame([(2,), (3,)], "a long"), table)
+    assert sorted(r["a"] for r in read_latest(spark, table).collect()) == [2, 3]
+
+
+def test_epoch_sink_writes_each_epoch_once(spark, scratch_dir):
+    sink = EpochSink(f"{scratch_dir}/sink")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    assert sink.read_all(spark, schema).count() == 0
+    sink.write(spark.createDataFrame([("a", 1)], schema), 0)
+    # A replay of epoch 0 after a restart must not add rows.
+    sink.write(spark.createDataFrame([("a", 1)], schema), 0)
+    sink.write(spark.createDataFrame([("a", 5), ("b", 2)], schema), 1)
+    rows = sorted((r["k"], r["v"], r["epoch"]) for r in sink.read_all(spark, schema).collect())
+    assert rows == [("a", 1, 0), ("a", 5, 1), ("b", 2, 1)]

@@ -195,10 +195,10 @@ def running_totals(
 
     # Offsets of buckets inside split groups: at most max_split_groups * max_buckets rows.
     in_split = bucketed.join(F.broadcast(big_df), list(keys), "left_semi")
-    totals = in_split.groupBy(*keys, BUCKET).agg(*[F.sum(w).alias(f"_rt_b_{w}") for w in weights])
+    bucket_sums = in_split.groupBy(*keys, BUCKET).agg(*[F.sum(w).alias(f"_rt_b_{w}") for w in weights])
     bwin = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     gwin = Window.partitionBy(*keys)
-    offsets = totals.select(
+    offsets = bucket_sums.select(
         *keys,
         BUCKET,
         *[F.coalesce(F.sum(f"_rt_b_{w}").over(bwin), F.lit(0)).alias(f"_rt_off_{w}") for w in weights],

@@ -27,6 +27,10 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
+# Every ASCII byte that is neither letter nor digit.
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
@@ -79,9 +83,9 @@ class TextBlock:
         raw = self._prefix[end] - self._prefix[begin]
         return mix(raw * powers(_INVERSE, len(self.data) + 1)[begin])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of bytes that are not ASCII white space: begins, ends, and word offsets per text."""
-        white = WHITE[self.data]
+    def words(self, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of bytes not in ``between``: their begins and ends, and the word offsets of texts."""
+        white = between[self.data]
         before = np.empty_like(white)
         after = np.empty_like(white)
         if len(white):

@@ -90,12 +90,12 @@ def _similar(common: Column, n: Column, m: Column) -> Column:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``key, id``: members of every table bucket that holds at least two classes."""
+    """``key, table, id``: members of every table bucket that holds at least two classes."""
     tables = F.flatten(
         F.transform("left", lambda a, i: F.transform("right", lambda b, j: F.xxhash64(i, a, j, b)))
     )
-    keyed = classes.select("id", F.explode(tables).alias("key"))
-    return keyed.withColumn("together", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("together > 1").select("key", "id")
+    keyed = classes.select("id", F.posexplode(tables).alias("table", "key"))
+    return keyed.withColumn("together", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("together > 1").drop("together")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -107,6 +107,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(_similar(common, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
+def _first_meeting(x: str, y: str) -> Column:
+    """Whether this table is the first that two members share, so each pair is formed once."""
+
+    def first(side: str, index: Column) -> Column:
+        agree = F.zip_with(f"{x}.{side}", f"{y}.{side}", lambda a, b: a == b)
+        return F.array_position(agree, F.lit(True)) - 1 == index
+
+    table = F.col(f"{x}.table")
+    return first("left", F.floor(table / SIDE)) & first("right", table % SIDE)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root`` for every end of ``links`` (``a, b``): the smallest id it is connected with.
 
@@ -152,12 +163,14 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     links = written(_confirmed(first.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), sets))
 
     roots = small_side(written(components(links)), 48)
-    apart = able.select("key", "id", "n", "shared").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = able.select("key", "table", "id", "n", "shared").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     several = F.min("root").over(Window.partitionBy("key")) < F.max("root").over(Window.partitionBy("key"))
     apart = written(apart.withColumn("several", several).filter("several").drop("several"))
+    signs = small_side(classes.select("id", "left", "right"), 300)
+    apart = apart.join(signs, "id")
     x, y = apart.alias("x"), apart.alias("y")
     met = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
-    rest = x.join(y, met & possible("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = x.join(y, met & possible("x", "y") & _first_meeting("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     return links.union(written(_confirmed(rest, sets)))
 
 

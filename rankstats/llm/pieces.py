@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,7 +147,8 @@ def encode_pieces(text: Column | str, model: bytes, end_id: bool = True) -> Colu
         encoder = PrefixTableEncoder(model)
         end = [encoder.processor.eos_id()] if end_id else []
         for texts in batches:
-            yield pa.array((encoder.encode(t.as_py() or "") + end for t in texts), pa.list_(pa.int32()), len(texts))
+            ids = [np.array(encoder.encode(t.as_py() or "") + end, np.int32) for t in texts]
+            yield pa.array(ids, pa.list_(pa.int32()))
 
     return encode(text)
 
@@ -158,7 +160,7 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for rows in batches:
-            yield pa.array((processor.decode(r.values.to_pylist()) if r.is_valid and len(r) else "" for r in rows), pa.string(), len(rows))
+            yield pa.array([processor.decode(r.as_py()) if r.is_valid and len(r) else "" for r in rows], pa.string())
 
     return decode(ids)
 

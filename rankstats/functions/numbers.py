@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 # Characters removed from both ends of a raw line: space, tab, CR and LF.
 LINE_PAD = " \t\r\n"
 
-# Decimal numbers: sign, digits with optional fraction or a bare fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special values, matched case-insensitively.
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
-# Both in one pattern, so a line is matched once.
-NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+# A sign, then digits with an optional fraction or a bare fraction and an optional exponent,
+# or a special value in any case. \z is the very end: $ would also match before a last line
+# separator such as U+2028.
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 
 
 def _col(c):

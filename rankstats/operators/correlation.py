@@ -68,15 +68,15 @@ def _cells_and_groups(df: DataFrame, x: str, y: str, by: Sequence[str]) -> tuple
         .agg(F.count(F.lit(1)).alias("w"))
     )
     cells = every.filter(F.col(x).isNotNull())
-    groups = every.groupBy(*by).agg(
-        F.sum(F.when(F.col(x).isNotNull(), F.col("w")).otherwise(F.lit(0))).cast("long").alias("n")
-    )
+    complete_rows = F.sum(F.when(F.col(x).isNotNull(), F.col("w")).otherwise(F.lit(0)))
+    groups = every.groupBy(*by).agg(F.coalesce(complete_rows, F.lit(0)).cast("long").alias("n"))
     return cells, groups
 
 
 def _pairs(c: Column) -> Column:
-    # c (c - 1) is even, so halving by a shift is exact in 64-bit integers.
-    return F.shiftright(c.cast("long") * (c.cast("long") - F.lit(1)), 1)
+    # Halving the even one of c and c - 1 first keeps every count that fits in 64 bits exact.
+    c = c.cast("long")
+    return F.when(c % 2 == 0, F.shiftright(c, 1) * (c - 1)).otherwise(c * F.shiftright(c - 1, 1))
 
 
 def rank_sums_from_cells(

@@ -7,15 +7,16 @@ one task, and a hot group (a third of all rows) would then be sorted by a single
 
 ``running_totals`` keeps the window for ordinary groups and splits big ones:
 
-1. A small eager job counts rows per group and collects the keys of groups above
-   ``bucket_rows`` rows (at most ``max_split_groups`` of them, biggest first).
-2. For those groups ``percentile_approx`` gives ordered cut points (a mergeable sketch,
-   partially aggregated on the map side). A value's bucket is the number of cut points
-   below it, found by a branch-free binary search over the cut array.
-3. Bucket totals (a table of at most ``max_split_groups * max_buckets`` rows, so its
-   broadcast is bounded by construction) give each bucket's offset within its group.
+1. A small job finds the largest group. If it has at most ``bucket_rows`` rows, no group is
+   split.
+2. Otherwise ``percentile_approx`` gives every big group ordered cut points (a mergeable
+   sketch, partially aggregated on the map side), as many as its size asks for. A value's
+   bucket is the number of cut points below it, found by binary search over the cuts.
+3. Bucket totals give each bucket's offset within its group.
 4. The window then runs per (group, bucket) and adds the offset.
 
+Big groups, cut points and offsets stay in DataFrames and are joined null-safely, so their
+number is not limited, a NULL key can be a big group, and the planner picks each join.
 Cut points only affect balance, never results: any cut points give exact totals.
 """
 
@@ -26,20 +27,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Session settings read at call time; a cluster can tune them without code changes.
 CONF_BUCKET_ROWS = "rankstats.bucketRows"
-CONF_MAX_BUCKETS = "rankstats.maxBuckets"
-CONF_MAX_SPLIT_GROUPS = "rankstats.maxSplitGroups"
 
 DEFAULT_BUCKET_ROWS = 2_000_000
-DEFAULT_MAX_BUCKETS = 4096
-DEFAULT_MAX_SPLIT_GROUPS = 2000
 
 BUCKET = "_rt_bucket"
 _CUTS = "_rt_cuts"
 _ROWS = "_rt_rows"
+_BIG = "_rt_big"
 
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
@@ -66,71 +63,38 @@ def bucket_of(cuts: Column, value: Column, depth: int, inclusive: bool = False)
     return F.aggregate(levels, F.lit(0), step)
 
 
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Broadcast-join a table whose size is bounded by construction, matching NULL keys.
-
-    The small side's key columns are renamed first, so joining a DataFrame with one of
-    its own aggregates never produces ambiguous column references.
-    """
-    renamed = small
-    cond = F.lit(True)
-    for i, c in enumerate(on):
-        alias = f"_js_k{i}"
-        renamed = renamed.withColumnRenamed(c, alias)
-        cond = cond & F.col(c).eqNullSafe(F.col(alias))
-    out = big.join(F.broadcast(renamed), cond, how)
-    return out.drop(*[f"_js_k{i}" for i in range(len(on))])
-
-
 class Split:
     """The groups of one grouping that are big enough to be cut into value ranges.
 
-    ``rows`` holds the key values and row counts of those groups (at most
-    ``rankstats.maxSplitGroups``, biggest first). An empty split means every group fits
-    in one task, which also holds for any finer grouping of the same rows.
+    ``big`` holds the keys of those groups and ``largest`` the row count of the largest. An
+    empty split means every group fits in one task, which also holds for any finer grouping
+    of the same rows.
     """
 
-    def __init__(self, keys: Sequence[str], rows: list, schema: T.StructType | None):
+    def __init__(self, keys: Sequence[str], big: DataFrame | None, largest: int):
         self.keys = list(keys)
-        self.rows = rows
-        self.schema = schema
+        self.big = big
+        self.largest = largest
 
     def __bool__(self) -> bool:
-        return bool(self.rows)
+        return self.big is not None
 
 
 def plan_split(df: DataFrame, keys: Sequence[str], bucket_rows: int | None = None) -> Split:
-    """Eager sizing job: count rows per group of ``df`` and keep the groups above the limit.
+    """Sizing job: count rows per group of ``df`` and tell the groups above the limit.
 
     Only the key columns are read, so the scan is pruned to them. Any DataFrame whose
     group counts bound those of the data to rank (such as the rows before aggregation or
-    deduplication) gives a valid split.
+    deduplication) gives a valid split. Without keys the whole table is one group.
     """
     keys = list(keys)
     if bucket_rows is None:
         bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
-    max_groups = _conf_int(df, CONF_MAX_SPLIT_GROUPS, DEFAULT_MAX_SPLIT_GROUPS)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
-    big = (
-        sizes.filter(F.col(_ROWS) > F.lit(bucket_rows))
-        .orderBy(F.col(_ROWS).desc())
-        .limit(max_groups)
-        .collect()
-    )
-    schema = T.StructType([sizes.schema[k] for k in keys] + [sizes.schema[_ROWS]])
-    return Split(keys, big, schema)
-
-
-def refine(split: Split, df: DataFrame, keys: Sequence[str]) -> Split:
-    """The split for a finer grouping (``keys`` extends ``split.keys``) of the same rows.
-
-    When no coarse group is big no finer group can be, and no job runs.
-    """
-    if list(keys) == split.keys:
-        return split
-    if not split:
-        return Split(keys, [], None)
-    return plan_split(df, keys)
+    largest = sizes.agg(F.max(_ROWS)).first()[0] or 0
+    if largest <= bucket_rows:
+        return Split(keys, None, largest)
+    return Split(keys, sizes.filter(F.col(_ROWS) > bucket_rows).select(*keys, F.lit(True).alias(_BIG)), largest)
 
 
 def running_totals(
@@ -148,16 +112,15 @@ def running_totals(
     ``<w>_before`` is the sum of ``w`` over rows of the same group with a smaller
     ``order``; ``<w>_total`` is the group's sum. ``order`` may be numeric, date or
     timestamp. Group keys may be NULL (a NULL key is a group of its own). ``split`` says
-    which groups to cut into value ranges; by default a sizing job over ``df`` decides,
-    and a split for coarser keys is refined (for free when it is empty). With
-    ``totals=False`` the ``<w>_total`` columns are left out.
+    which groups to cut into value ranges; by default a sizing job over ``df`` decides. A
+    split for coarser keys serves as it is: the cut points of a coarse group also bound
+    what each of its finer groups has in a bucket. With ``totals=False`` the
+    ``<w>_total`` columns are left out.
     """
     keys = list(keys)
     weights = list(weights)
     if split is None:
         split = plan_split(df, keys)
-    elif split.keys != keys:
-        split = refine(split, df, keys)
 
     if not split:
         win = Window.partitionBy(*keys).orderBy(order)
@@ -171,30 +134,21 @@ def running_totals(
         return df.select("*", *cols)
 
     bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
-    max_buckets = _conf_int(df, CONF_MAX_BUCKETS, DEFAULT_MAX_BUCKETS)
-    big, big_schema = split.rows, split.schema
-    spark = df.sparkSession
-    largest = max(r[_ROWS] for r in big)
-    want = min(max_buckets, max(2, math.ceil(largest / bucket_rows)))
-    depth = max(1, math.ceil(math.log2(want)))
+    depth = max(1, math.ceil(math.log2(max(2, split.largest / bucket_rows))))
     n_buckets = 1 << depth
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(10_000, 8 * n_buckets)
 
-    big_df = spark.createDataFrame(big, big_schema).drop(_ROWS)
     cuts = (
-        df.join(F.broadcast(big_df), list(keys), "left_semi")
-        .groupBy(*keys)
+        join_on(df, split.big, split.keys)
+        .groupBy(*split.keys)
         .agg(F.array_distinct(F.percentile_approx(order, probs, accuracy)).alias(_CUTS))
     )
-    # At most max_split_groups rows of at most max_buckets cut points each.
-    with_cuts = join_small(df, cuts, keys)
-    bucketed = with_cuts.withColumn(
+    bucketed = join_on(df, cuts, split.keys, "left").withColumn(
         BUCKET, F.when(F.col(_CUTS).isNull(), F.lit(0)).otherwise(bucket_of(F.col(_CUTS), F.col(order), depth))
-    ).drop(_CUTS)
-
-    # Offsets of buckets inside split groups: at most max_split_groups * max_buckets rows.
-    in_split = bucketed.join(F.broadcast(big_df), list(keys), "left_semi")
+    )
+    in_split = bucketed.filter(F.col(_CUTS).isNotNull())
+    bucketed = bucketed.drop(_CUTS)
     bucket_sums = in_split.groupBy(*keys, BUCKET).agg(*[F.sum(w).alias(f"_rt_b_{w}") for w in weights])
     bwin = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     gwin = Window.partitionBy(*keys)
@@ -204,7 +158,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_rt_b_{w}").over(bwin), F.lit(0)).alias(f"_rt_off_{w}") for w in weights],
         *[F.sum(f"_rt_b_{w}").over(gwin).alias(f"_rt_all_{w}") for w in weights],
     )
-    joined = join_small(bucketed, offsets, keys + [BUCKET])
+    joined = join_on(bucketed, offsets, keys + [BUCKET], "left")
 
     win = Window.partitionBy(*keys, BUCKET).orderBy(order)
     before = win.rowsBetween(Window.unboundedPreceding, -1)
@@ -234,4 +188,5 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
         alias = f"_jo_k{i}"
         renamed = renamed.withColumnRenamed(c, alias)
         cond = cond & F.col(c).eqNullSafe(F.col(alias))
+    # Without columns the right side is the one row of a whole-table aggregate.
     return left.join(renamed, cond, how).drop(*[f"_jo_k{i}" for i in range(len(on))])

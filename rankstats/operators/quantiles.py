@@ -29,16 +29,25 @@ def _covering(before: Column, ties: Column, k: Column) -> Column:
 
 
 def _positions(q: Fraction, n: Column):
-    """Exact floor and ceil of h = q (n - 1) and its fraction, in integer arithmetic."""
-    num, den = q.numerator, q.denominator
-    scaled = F.lit(num).cast("long") * (n - F.lit(1))
-    rem = F.pmod(scaled, F.lit(den).cast("long"))
-    lo = ((scaled - rem) / F.lit(den)).cast("long")
+    """Exact floor and ceil of h = q (n - 1) and its fraction, in integer arithmetic.
+
+    n - 1 is divided first, so products stay below 2^63 for denominators up to 10^9.
+    """
+    num, den = F.lit(q.numerator).cast("long"), F.lit(q.denominator).cast("long")
+    last = F.greatest(n - F.lit(1), F.lit(0)).cast("long")
+    over = last % den
+    rem = (num * over) % den
+    lo = num * F.call_function("div", last, den) + F.call_function("div", num * over, den)
     hi = F.when(rem == 0, lo).otherwise(lo + F.lit(1))
-    frac = rem.cast("double") / F.lit(float(den))
+    frac = rem.cast("double") / F.lit(float(q.denominator))
     return lo, hi, frac
 
 
+def _exact(q: float | Fraction) -> Fraction:
+    """The fraction that ``q`` is written as, with up to nine decimals for a float."""
+    return q if isinstance(q, Fraction) else Fraction(repr(q)).limit_denominator(10**9)
+
+
 def quantile_table(
     df: DataFrame,
     value: str,
@@ -71,7 +80,7 @@ def quantile_table(
     before, ties, v = F.col("ties_before"), F.col("ties"), F.col(key)
     targets = {}
     for name, q in quantiles.items():
-        targets[name] = ("q",) + _positions(Fraction(q).limit_denominator(10_000), n)
+        targets[name] = ("q",) + _positions(_exact(q), n)
     for name in medians:
         lo, hi, _ = _positions(Fraction(1, 2), n)
         targets[name] = ("m", lo, hi, None)

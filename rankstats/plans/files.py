@@ -41,7 +41,7 @@ def read_number_lines(
     spark: SparkSession, data_dir: str, path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Parse number lines: write the numbers and a quarantine of non-numbers; return the numbers."""
-    out_dir = out_dir or default_location(spark, "number_lines_parsed")
+    out_dir = out_dir or default_location(spark, "number_lines_parsed", data_dir)
     raw = number_lines(spark, data_dir, path)
     publish(L.number_line_rejects(raw), f"{out_dir}/quarantine")
     return publish(L.parse_number_lines(raw), f"{out_dir}/numbers")
@@ -56,7 +56,7 @@ def read_pair_lines(
     spark: SparkSession, data_dir: str, path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Parse pair lines: drop misshapen lines, quarantine unparsable ones, write the pairs."""
-    out_dir = out_dir or default_location(spark, "pair_lines_parsed")
+    out_dir = out_dir or default_location(spark, "pair_lines_parsed", data_dir)
     raw = pair_lines(spark, data_dir, path)
     bad = L.pair_line_rejects(raw).filter(F.col("reason") == "number")
     publish(bad, f"{out_dir}/quarantine")
@@ -102,7 +102,7 @@ def number_file_noise_audit(
         "line_id", "file_name", "line_no", "value", "noisy", "changed"
     )
     ordered = audit.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    return publish(ordered, out_dir or default_location(spark, "number_file_noise_audit"))
+    return publish(ordered, out_dir or default_location(spark, "number_file_noise_audit", data_dir))
 
 
 def pair_file_spearman(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

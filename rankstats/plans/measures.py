@@ -57,8 +57,10 @@ def median_by_study_metric_as_of(spark: SparkSession, data_dir: str, cutoff: str
 
 def quartiles_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated lower quartile, median and upper quartile per study and metric."""
-    qs = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
-    return quantile_table(clean_readings(spark, data_dir), "value", GROUP, quantiles=qs, sizes=raw_readings(spark, data_dir))
+    rows, sizes = clean_readings(spark, data_dir), raw_readings(spark, data_dir)
+    qs = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    found = quantile_table(rows, "value", GROUP, quantiles=qs, medians=["q2"], sizes=sizes)
+    return found.select(*GROUP, "n", "q1", "q2", "q3")
 
 
 def deciles_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:

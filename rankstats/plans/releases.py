@@ -25,13 +25,13 @@ GROUP = ["study_id", "metric"]
 def readings_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each reading once (re-delivered copies dropped), every column as given."""
     rows = unique_readings(spark, data_dir)
-    return publish(rows, out_dir or default_location(spark, "readings_deduplicated"))
+    return publish(rows, out_dir or default_location(spark, "readings_deduplicated", data_dir))
 
 
 def paired_obs_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each paired observation once."""
     rows = unique_pairs(spark, data_dir, columns="all")
-    return publish(rows, out_dir or default_location(spark, "paired_obs_deduplicated"))
+    return publish(rows, out_dir or default_location(spark, "paired_obs_deduplicated", data_dir))
 
 
 def noisy_readings_release(
@@ -52,7 +52,7 @@ def noisy_readings_release(
     release = rows.select(
         "reading_id", "study_id", "subject_id", clean_metric("metric").alias("metric"), F.col("noisy").alias("value"), "taken_at"
     ).repartition("study_id", "subject_id")
-    written = publish(release, out_dir or default_location(spark, "noisy_readings_release"), partition_by=["study_id"])
+    written = publish(release, out_dir or default_location(spark, "noisy_readings_release", data_dir), partition_by=["study_id"])
     # Partition discovery infers the narrowest integer type; restore the declared one.
     return written.select(
         "reading_id", F.col("study_id").cast("long").alias("study_id"), "subject_id", "metric", "value", "taken_at"
@@ -71,7 +71,7 @@ def noisy_pairs_release(
     rows = noisy_pairs(spark, data_dir, seed, p, m).select(
         "obs_id", "study_id", "subject_id", F.col("noisy_x").alias("x"), F.col("noisy_y").alias("y"), "observed_at"
     )
-    return publish(rows, out_dir or default_location(spark, "noisy_pairs_release"))
+    return publish(rows, out_dir or default_location(spark, "noisy_pairs_release", data_dir))
 
 
 class MedianStore:
@@ -107,7 +107,8 @@ class MedianStore:
     def load(self, rows: DataFrame, load: str, earlier: list[str]) -> DataFrame:
         """Store ``rows`` as load ``load`` and merge its groups into the median table.
 
-        Rerunning a load after a stop commits the same readings and medians again.
+        ``earlier`` names the other loads that may be stored already; those that are not are
+        skipped. Rerunning any load commits the same readings and medians again.
         """
         clean = rows.select("reading_id", "study_id", clean_metric("metric").alias("metric"), "value")
         publish(unique_rows(clean, "reading_id", clean.columns), self._readings_dir(load), partition_by=["study_id"])
@@ -127,11 +128,11 @@ def median_results_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2026-01-01 00:00:00"
 ) -> DataFrame:
     """Build the median table from readings loaded before ``cutoff``, then merge the rest."""
-    store = MedianStore(spark, out_dir or default_location(spark, "median_results"))
+    store = MedianStore(spark, out_dir or default_location(spark, "median_results", data_dir))
     readings = read_table(spark, data_dir, "readings")
     first = readings.filter(F.col("loaded_at") < utc_instant(cutoff))
     second = readings.filter(F.col("loaded_at") >= utc_instant(cutoff))
-    store.load(first, "first", [])
+    store.load(first, "first", ["second"])
     return store.load(second, "second", ["first"])
 
 

@@ -14,7 +14,7 @@ from rankstats.functions.values import is_usable
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
-from rankstats.operators.prefix import plan_split, refine
+from rankstats.operators.prefix import plan_split
 from rankstats.plans.common import clean_readings, raw_readings
 
 GROUP = ["study_id", "metric"]
@@ -34,8 +34,7 @@ def _level_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     b = levels.select("study_id", "subject_id", F.col("metric").alias("metric_b"), F.col("level").alias("level_b"))
     per_subject = a.join(b, ["study_id", "subject_id"]).filter(F.col("metric_a") < F.col("metric_b"))
     # Subjects of a study bound the rows of each of its metric pairs.
-    study_split = plan_split(raw_readings(spark, data_dir), ["study_id"])
-    split = refine(study_split, per_subject, PAIR)
+    split = plan_split(raw_readings(spark, data_dir), ["study_id"])
     metrics = levels.select("study_id", "metric").distinct()
     ma = metrics.select("study_id", F.col("metric").alias("metric_a"))
     mb = metrics.select("study_id", F.col("metric").alias("metric_b"))

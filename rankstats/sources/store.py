@@ -13,6 +13,7 @@ the shared storage a cluster names for lineage cuts and job state.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -35,8 +36,10 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def default_location(spark: SparkSession, name: str) -> str:
-    return f"{work_root(spark)}/rankstats/{name}"
+def default_location(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where job ``name`` keeps its output for the tables in ``data_dir``: inputs never mix."""
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/rankstats/{name}/input-{own}"
 
 
 def new_run_id() -> str:

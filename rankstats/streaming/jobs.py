@@ -35,8 +35,8 @@ from rankstats.sources.tables import read_stream
 REDELIVERY_WINDOW = "4 days"
 
 
-def _base(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return (out_dir or default_location(spark, f"streams/{name}")).rstrip("/")
+def _base(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
+    return (out_dir or default_location(spark, f"streams/{name}", data_dir)).rstrip("/")
 
 
 def _run_to_file(df: DataFrame, path: str, checkpoint: str, partition_by=()) -> None:
@@ -67,7 +67,7 @@ def stream_read_number_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parse number lines as files arrive; non-numbers go to a quarantine sink."""
-    base = _base(spark, "read_number_lines", out_dir)
+    base = _base(spark, "read_number_lines", data_dir, out_dir)
     lines = read_stream(spark, data_dir, "number_lines", max_files_per_trigger)
     classified = L.classify_number_lines(lines)
     good = classified.filter(F.col("reason").isNull()).select(*L.LINE_KEYS, "value")
@@ -81,7 +81,7 @@ def stream_read_pair_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parse pair lines as files arrive; misshapen lines are dropped, unparsable quarantined."""
-    base = _base(spark, "read_pair_lines", out_dir)
+    base = _base(spark, "read_pair_lines", data_dir, out_dir)
     lines = read_stream(spark, data_dir, "pair_lines", max_files_per_trigger)
     classified = L.classify_pair_lines(lines)
     good = classified.filter(F.col("reason").isNull()).select(*L.LINE_KEYS, "x", "y")
@@ -101,7 +101,7 @@ def stream_pair_file_validation_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running per-file counts of kept, misshapen and unparsable pair lines."""
-    base = _base(spark, "pair_file_validation_counts", out_dir)
+    base = _base(spark, "pair_file_validation_counts", data_dir, out_dir)
     lines = read_stream(spark, data_dir, "pair_lines", max_files_per_trigger)
     counts = L.pair_validation_counts(L.classify_pair_lines(lines))
     sink = EpochSink(f"{base}/updates")
@@ -119,7 +119,7 @@ def stream_readings_deduplicated(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Pass each reading through once; copies within the re-delivery window are dropped."""
-    base = _base(spark, "readings_deduplicated", out_dir)
+    base = _base(spark, "readings_deduplicated", data_dir, out_dir)
     rows = _unique_reading_stream(spark, data_dir, max_files_per_trigger)
     _run_to_file(rows, f"{base}/data", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/data")
@@ -136,7 +136,7 @@ def stream_noise_readings(
 ) -> DataFrame:
     """Keyed release noise on readings as they arrive, each reading emitted once."""
     check_noise_params(p, m)
-    base = _base(spark, "noise_readings", out_dir)
+    base = _base(spark, "noise_readings", data_dir, out_dir)
     rows = _unique_reading_stream(spark, data_dir, max_files_per_trigger)
     noisy = add_noise(rows, "value", p, m, seed=seed, key="reading_id").select(
         "reading_id", "study_id", "metric", "value", "noisy"
@@ -159,7 +159,7 @@ def stream_median_by_study_metric(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Exact medians per study and metric kept current from a streamed value histogram."""
-    base = _base(spark, "median_by_study_metric", out_dir)
+    base = _base(spark, "median_by_study_metric", data_dir, out_dir)
     rows = _unique_reading_stream(spark, data_dir, max_files_per_trigger)
     hist = (
         rows.select(
@@ -187,7 +187,7 @@ CELL_SCHEMA = T.StructType(
 
 
 def _cell_stream(spark: SparkSession, data_dir: str, name: str, out_dir: str | None, max_files: int | None) -> DataFrame:
-    base = _base(spark, name, out_dir)
+    base = _base(spark, name, data_dir, out_dir)
     pairs = read_stream(spark, data_dir, "paired_obs", max_files).dropDuplicates(["obs_id"])
     complete = is_usable("x") & is_usable("y")
     cells = (
@@ -260,7 +260,7 @@ def stream_daily_median_with_watermark(
     rows for a closed day arrive too late and are dropped. Each micro-batch turns the
     days it closed into exact medians.
     """
-    base = _base(spark, "daily_median_with_watermark", out_dir)
+    base = _base(spark, "daily_median_with_watermark", data_dir, out_dir)
     readings = read_stream(spark, data_dir, "readings", max_files_per_trigger)
     rows = readings.withWatermark("taken_at", lateness).dropDuplicatesWithinWatermark(["reading_id"])
     hist = (

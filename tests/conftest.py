@@ -36,10 +36,8 @@ def small_data(data_root):
 def split_groups(spark):
     """Force the split-group path of running totals for every group above 3 rows."""
     spark.conf.set("rankstats.bucketRows", "3")
-    spark.conf.set("rankstats.maxBuckets", "8")
     yield
     spark.conf.unset("rankstats.bucketRows")
-    spark.conf.unset("rankstats.maxBuckets")
 
 
 @pytest.fixture()

@@ -36,14 +36,12 @@ def _brute_counts(pairs):
 @given(data=rows)
 def test_pair_counts_and_quantiles_match_brute_force(spark, data):
     spark.conf.set("rankstats.bucketRows", "4")
-    spark.conf.set("rankstats.maxBuckets", "4")
     try:
         df = spark.createDataFrame(data, "g string, x double, y double")
         counts = {r["g"]: r for r in C.concordance_counts(df, "x", "y", ["g"]).collect()}
         quants = {r["g"]: r for r in quantile_table(df, "x", ["g"], {"q3": 0.3}, medians=["m"]).collect()}
     finally:
         spark.conf.unset("rankstats.bucketRows")
-        spark.conf.unset("rankstats.maxBuckets")
     for g in {r[0] for r in data}:
         complete = [(x, y) for gg, x, y in data if gg == g and not math.isnan(x) and not math.isnan(y)]
         assert tuple(counts[g][c] for c in C.PAIR_COUNTS) == _brute_counts(complete)

@@ -12,7 +12,9 @@ Candidates are confirmed on their full sets without comparing everything in a bu
 * Shingles that no other candidate has bound a document's similarity to anything. Pairs
   that cannot reach the threshold by these bounds are never formed.
 * Each bucket first compares its members with the one that shares most, which links a group
-  of copies to its original. Only pairs that are still apart are compared after that.
+  of copies to its original. Only pairs that are still apart are compared after that, each
+  in the first table it shares. In a group whose copies each lack a different part, these
+  can be many.
 """
 
 from __future__ import annotations

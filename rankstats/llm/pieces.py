@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -130,6 +131,12 @@ class PrefixTableEncoder(dict):
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PrefixTableEncoder:
+    """One encoder per worker process, so the units it remembers serve all of its tasks."""
+    return PrefixTableEncoder(model)
+
+
 def read_model(model_file: str | None = None) -> bytes:
     """The model's bytes; by default of the 32k merge-type model in ``TOKENIZER_DIR``."""
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -144,7 +151,7 @@ def encode_pieces(text: Column | str, model: bytes, end_id: bool = True) -> Colu
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixTableEncoder(model)
+        encoder = _encoder(model)
         end = [encoder.processor.eos_id()] if end_id else []
         for texts in batches:
             ids = [np.array(encoder.encode(t.as_py() or "") + end, np.int32) for t in texts]

@@ -35,13 +35,38 @@ _FINE = re.compile(f"{SPACE}*(?:[^\\W\\d_]+|(?:[\\d_]|[^\\w{SPACE}])+)|{SPACE}+"
 # Only word marks begin a unit: right for any model that splits at white space.
 _COARSE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-# Distinct units and pairs remembered by a worker before it starts afresh.
-_REMEMBERED = 800_000
+# Units, and pairs, that a worker used last and remembers; as many older ones may stay.
+_REMEMBERED = 250_000
 
 _NEVER = float("-inf")
 
 
-class PairCompatibility(dict):
+class Recent(dict):
+    """Computes an entry when it is first asked for, and keeps those in use.
+
+    Full, it sets its entries aside and starts afresh. Entries asked for again return; the
+    others are forgotten the next time.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.aside: dict = {}
+
+    def compute(self, key):
+        raise NotImplementedError
+
+    def __missing__(self, key):
+        found = self.aside.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= _REMEMBERED:
+            self.aside = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class PairCompatibility(Recent):
     """Maps two pieces to whether the second can follow the first in an encoding."""
 
     def __init__(self, scores: dict[str, float]):
@@ -64,17 +89,13 @@ class PairCompatibility(dict):
                 gains[k] = score(parts[k] + parts[k + 1], _NEVER)
         return parts
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
+    def compute(self, pair: tuple[str, str]) -> bool:
         left, right = pair
-        if len(self) > _REMEMBERED:
-            self.clear()
-        apart = left[-1] + right[0] not in self.inner or self.merged(left + right) == [left, right]
-        self[pair] = apart
-        return apart
+        return left[-1] + right[0] not in self.inner or self.merged(left + right) == [left, right]
 
 
-class PrefixTableEncoder(dict):
-    """Maps a unit of normalised text to its ids; units are encoded when first asked for.
+class PrefixTableEncoder(Recent):
+    """Maps a unit of normalised text to its ids.
 
     Ids are kept as tuples, which Python's garbage collector soon stops looking at.
     """
@@ -97,7 +118,7 @@ class PrefixTableEncoder(dict):
         whole = all(len(_FINE.findall(piece)) == 1 for piece in self.ids)
         self.units = _FINE if whole else _COARSE
 
-    def __missing__(self, unit: str) -> tuple[int, ...]:
+    def compute(self, unit: str) -> tuple[int, ...]:
         last: list[str | None] = [None] * (len(unit) + 1)
         compatible = self.compatible
         for end, (piece, size) in self.automaton.iter(unit):
@@ -117,12 +138,11 @@ class PrefixTableEncoder(dict):
             else:
                 ids.append(self.ids[piece])
                 at -= len(piece)
-        found = tuple(reversed(ids))
-        if len(self) > _REMEMBERED:
-            self.clear()
-        if len(unit) < 64:
-            self[unit] = found
-        return found
+        return tuple(reversed(ids))
+
+    def __missing__(self, unit: str) -> tuple[int, ...]:
+        # Long units hardly repeat, and would fill the memory.
+        return super().__missing__(unit) if len(unit) < 64 else self.compute(unit)
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []

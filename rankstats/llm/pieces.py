@@ -192,6 +192,28 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column | str, model: bytes) -> Column:
+    """``struct<ids, decoded>``: a text's ids with the end id, and what the model's decoder gives for them.
+
+    Both come from one pass, so a task keeps one worker process and ids travel once.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(model)
+        end = [encoder.processor.eos_id()]
+        for texts in batches:
+            ids, decoded = [], []
+            for text in texts:
+                found = encoder.encode(text.as_py() or "") + end
+                ids.append(np.array(found, np.int32))
+                decoded.append(encoder.processor.decode(found))
+            columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    return code(text)
+
+
 def piece_ids_of_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Token ids of every document as digests, with the digest of the text decoded from them.
 
@@ -200,10 +222,10 @@ def piece_ids_of_documents(spark: SparkSession, data_dir: str, model_file: str |
     """
     model = read_model(model_file)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = docs.select("doc_id", encode_pieces("text", model).alias("ids"))
+    encoded = docs.select("doc_id", round_trip("text", model).alias("coded")).select("doc_id", "coded.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

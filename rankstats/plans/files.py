@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns, PAIR_COUNTS
+from rankstats.operators.prefix import join_on, plan_split
 from rankstats.operators.noise import noise_audit
 from fractions import Fraction
 
@@ -139,6 +140,27 @@ def pair_file_kendall(spark: SparkSession, data_dir: str, path: str | None = Non
     )
 
 
+def folder_median(spark: SparkSession, folder: str) -> DataFrame:
+    """``n, median`` of all plain text number files in ``folder``, read as one list.
+
+    Lines that are not numbers are left out; without any number n is 0 and the median NULL.
+    """
+    return median(L.read_numbers(spark, folder, on_error="drop"), "value")
+
+
+def folder_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair counts, Spearman's rho and Kendall's tau of all pair files in ``folder`` as one sample.
+
+    One row, also without any pair; correlations that are not defined are NULL.
+    """
+    pairs = L.read_pairs(spark, folder, on_error="drop")
+    split = plan_split(pairs, [])
+    counts = concordance_counts(pairs, "x", "y", split=split)
+    both = join_on(counts, spearman(pairs, "x", "y", split=split).drop("n"), [])
+    tau_a, tau_b, _ = tau_columns(*(F.col(c) for c in ("n", "concordant", "discordant", "tied_x", "tied_y")))
+    return both.select("n", *PAIR_COUNTS, "rho", "rho_tie_corrected", tau_a.alias("tau_a"), tau_b.alias("tau_b"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare with it.
 _PAD = "' ' || chr(9) || chr(13) || chr(10)"
 _NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"

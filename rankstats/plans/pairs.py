@@ -116,6 +116,20 @@ def kendall_tau_b_by_study_month(spark: SparkSession, data_dir: str) -> DataFram
     return counts.select("study_id", "month", "n", tau_b.alias("tau_b"))
 
 
+def kendall_tau_b_by_metric_pair_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau-b per metric pair and UTC month, pooled over studies."""
+    studies = study_metric_pairs(spark, data_dir)
+    by = ["x_metric", "y_metric", "month"]
+
+    def monthly(rows: DataFrame) -> DataFrame:
+        return rows.join(studies, "study_id").withColumn("month", utc_month("observed_at"))
+
+    rows = monthly(unique_pairs(spark, data_dir, extra=["observed_at"]))
+    counts = concordance_counts(rows, "x", "y", by, sizes=monthly(raw_pairs(spark, data_dir)))
+    _, tau_b, _ = _taus(counts)
+    return counts.select(*by, "n", tau_b.alias("tau_b"))
+
+
 def rank_differences_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's x rank, y rank, their difference and its square within its study."""
     rows = unique_pairs(spark, data_dir).select("obs_id", "study_id", "x", "y")
@@ -270,6 +284,16 @@ KENDALL_TAU_B_BY_STUDY_MONTH_SQL = (
     + ")"
 )
 
+KENDALL_TAU_B_BY_METRIC_PAIR_MONTH_SQL = (
+    "SELECT x_metric, y_metric, month, n, tau_b FROM ("
+    + pair_counts_sql("x_metric, y_metric, month").replace(
+        "FROM paired_obs QUALIFY",
+        f", {_MONTH} AS month, x_metric, y_metric"
+        " FROM paired_obs JOIN (SELECT study_id, x_metric, y_metric FROM studies) USING (study_id) QUALIFY",
+    )
+    + ")"
+)
+
 RANK_DIFFERENCES_PAIRS_SQL = f"""
 WITH {UNIQUE_PAIRS_SQL}, {ranks_sql('study_id')}
 SELECT p.obs_id, p.study_id, k.rx AS rank_x, k.ry AS rank_y, k.rx - k.ry AS d, (k.rx - k.ry) * (k.rx - k.ry) AS d2

@@ -136,6 +136,16 @@ def median_results_upsert(
     return store.load(second, "second", ["first"])
 
 
+def median_results_upsert_rerun(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """The median table after its second load is merged once more, which changes nothing."""
+    out_dir = out_dir or default_location(spark, "median_results_rerun", data_dir)
+    median_results_upsert(spark, data_dir, out_dir, cutoff)
+    second = read_table(spark, data_dir, "readings").filter(F.col("loaded_at") >= utc_instant(cutoff))
+    return MedianStore(spark, out_dir).load(second, "second", ["first"])
+
+
 # Reference SQL (DuckDB dialect) stating what the written tables hold; tests compare with it.
 READINGS_DEDUPLICATED_SQL = """
 SELECT reading_id, study_id, subject_id, metric, value, taken_at, loaded_at, device

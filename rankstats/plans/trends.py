@@ -15,6 +15,7 @@ from rankstats.operators.correlation import concordance_counts, spearman, tau_co
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
 from rankstats.operators.prefix import plan_split
+from rankstats.operators.ranking import value_histogram, value_ranks
 from rankstats.plans.common import clean_readings, raw_readings
 
 GROUP = ["study_id", "metric"]
@@ -82,6 +83,37 @@ def trend_kendall_by_study_metric(spark: SparkSession, data_dir: str) -> DataFra
     return counts.select(*GROUP, "n", (F.col("concordant") - F.col("discordant")).alias("s"), tau_b.alias("tau_b"))
 
 
+def study_difference_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric: whether its studies differ in level, by the Kruskal-Wallis rank comparison.
+
+    ``effect`` is the share of rank variation that lies between studies and ``h`` the test
+    statistic; both are NULL with fewer than two studies or without any variation.
+    """
+    rows = clean_readings(spark, data_dir)
+    raw = raw_readings(spark, data_dir)
+    ranks = value_ranks(rows, "value", ["metric"], split=plan_split(raw, ["metric"]))
+    cells = value_histogram(rows, "value", ["metric", "study_id"])
+    ranked = join_on(cells, ranks.select("metric", "value", "n", "rank"), ["metric", "value"])
+    off = F.col("rank") - (F.col("n") + 1) / 2
+    per_study = ranked.groupBy("metric", "study_id").agg(
+        F.sum("ties").alias("size"), F.sum(F.col("ties") * off).alias("off"), F.sum(F.col("ties") * off * off).alias("square")
+    )
+    stats = per_study.groupBy("metric").agg(
+        F.count("study_id").alias("studies"),
+        F.sum("size").alias("n"),
+        F.sum(F.col("off") * F.col("off") / F.col("size")).alias("between"),
+        F.sum("square").alias("total"),
+    )
+    effect = F.when((F.col("studies") >= 2) & (F.col("total") > 0), F.least(F.lit(1.0), F.col("between") / F.col("total")))
+    found = join_on(raw.select("metric").distinct(), stats.withColumn("effect", effect), ["metric"], "left")
+    return found.select(
+        "metric",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("studies", "n")],
+        ((F.col("n") - 1) * F.col("effect")).alias("h"),
+        "effect",
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare with it.
 def _pearson_of_ranks_sql(source: str, group: str, a: str, b: str) -> str:
     """Rows ``group, n, rho, C, D, Ta, Tb`` for columns a, b of ``source`` (complete rows)."""
@@ -141,6 +173,26 @@ SELECT g.study_id, g.metric, coalesce(st.n, 0) AS n, coalesce(st.c - st.d, 0) AS
 FROM g LEFT JOIN st USING (study_id, metric)
 """
 
+STUDY_DIFFERENCE_BY_METRIC_SQL = f"""
+WITH {_READINGS},
+k AS (
+    SELECT metric, study_id, count(*) OVER (PARTITION BY metric) AS n,
+           rank() OVER (PARTITION BY metric ORDER BY v) + (count(*) OVER (PARTITION BY metric, v) - 1) / 2.0 AS rk
+    FROM c
+),
+s AS (
+    SELECT metric, study_id, count(*) * pow(avg(rk) - (any_value(n) + 1) / 2.0, 2) AS b,
+           sum(pow(rk - (n + 1) / 2.0, 2)) AS t, count(*) AS size
+    FROM k GROUP BY ALL
+),
+e AS (
+    SELECT metric, count(*) AS studies, sum(size) AS n, CASE WHEN count(*) >= 2 AND sum(t) > 0 THEN sum(b) / sum(t) END AS effect
+    FROM s GROUP BY metric
+)
+SELECT metric, coalesce(studies, 0) AS studies, coalesce(n, 0) AS n, (n - 1) * effect AS h, effect
+FROM (SELECT DISTINCT metric FROM g) LEFT JOIN e USING (metric)
+"""
+
 _LEVELS = """
 r AS (
     SELECT reading_id, study_id, subject_id, lower(trim(metric)) AS metric, value

@@ -6,9 +6,9 @@ and weighted (group, x, y) cells for rank correlations. Each micro-batch writes
 histogram rows it changed (update mode); the current result is computed from the latest
 count of every row with the batch operators, which spread even a hot group over tasks.
 
-Readings are deduplicated by id within a re-delivery window measured on ``loaded_at``
-(copies arrive at most days after the original), so that state stays bounded.
-Observations carry no arrival time, so their id state is kept without expiry.
+Readings and observations are deduplicated by id, whatever order they arrive in. The ids
+seen are kept without expiry, spread over the shuffle partitions; on large streams use
+Spark's RocksDB state store, which keeps them on disk.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ from rankstats.sources import lines as L
 from rankstats.sources.store import EpochSink, default_location
 from rankstats.sources.tables import read_stream
 
-REDELIVERY_WINDOW = "4 days"
-
 
 def _base(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
     return (out_dir or default_location(spark, f"streams/{name}", data_dir)).rstrip("/")
@@ -111,14 +109,13 @@ def stream_pair_file_validation_counts(
 
 
 def _unique_reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    readings = read_stream(spark, data_dir, "readings", max_files_per_trigger)
-    return readings.withWatermark("loaded_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["reading_id"])
+    return read_stream(spark, data_dir, "readings", max_files_per_trigger).dropDuplicates(["reading_id"])
 
 
 def stream_readings_deduplicated(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Pass each reading through once; copies within the re-delivery window are dropped."""
+    """Pass each reading through once; re-delivered copies are dropped."""
     base = _base(spark, "readings_deduplicated", data_dir, out_dir)
     rows = _unique_reading_stream(spark, data_dir, max_files_per_trigger)
     _run_to_file(rows, f"{base}/data", f"{base}/_checkpoint")
@@ -262,12 +259,14 @@ def stream_daily_median_with_watermark(
     """
     base = _base(spark, "daily_median_with_watermark", data_dir, out_dir)
     readings = read_stream(spark, data_dir, "readings", max_files_per_trigger)
-    rows = readings.withWatermark("taken_at", lateness).dropDuplicatesWithinWatermark(["reading_id"])
+    # Ids are kept with their day, so a late row counts for as long as its day is open.
+    days = readings.withWatermark("taken_at", lateness).withColumn("w", F.window("taken_at", "1 day"))
+    rows = days.dropDuplicates(["reading_id", "w"])
     hist = (
         rows.select(
             "study_id",
             clean_metric("metric").alias("metric"),
-            F.window("taken_at", "1 day").alias("w"),
+            "w",
             F.when(is_usable("value"), normalize_zero("value")).alias("v"),
         )
         .groupBy("w", "study_id", "metric", "v")

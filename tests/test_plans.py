@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from rankstats.plans import files, measures, noise, pairs, releases
+from rankstats.plans import files, measures, noise, pairs, releases, trends
 
 TABLES = ["studies", "noise_plans", "rank_requests", "readings", "paired_obs", "number_lines", "pair_lines"]
 
@@ -33,6 +33,9 @@ CASES = [
     (pairs.spearman_by_metric_pair, pairs.SPEARMAN_BY_METRIC_PAIR_SQL),
     (pairs.kendall_by_metric_pair, pairs.KENDALL_BY_METRIC_PAIR_SQL),
     (pairs.spearman_by_study_month, pairs.SPEARMAN_BY_STUDY_MONTH_SQL),
+    (pairs.kendall_tau_b_by_metric_pair_month, pairs.KENDALL_TAU_B_BY_METRIC_PAIR_MONTH_SQL),
+    (trends.study_difference_by_metric, trends.STUDY_DIFFERENCE_BY_METRIC_SQL),
+    (releases.median_results_upsert_rerun, measures.MEDIAN_BY_STUDY_METRIC_SQL),
     (pairs.rank_differences_pairs, pairs.RANK_DIFFERENCES_PAIRS_SQL),
     (pairs.top_rank_disagreements, pairs.TOP_RANK_DISAGREEMENTS_SQL),
     (pairs.study_correlation_report, pairs.STUDY_CORRELATION_REPORT_SQL),

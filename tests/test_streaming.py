@@ -126,3 +126,27 @@ def test_daily_median_closes_days_after_lateness(spark, small_data, scratch_dir)
     latest = read_table(spark, small_data, "readings").agg(F.max("taken_at")).first()[0]
     cutoff = (pd.Timestamp(latest) - pd.Timedelta(days=2)).date()
     assert (pd.to_datetime(got["day"]).dt.date < cutoff).all()
+
+
+def test_readings_in_any_order_pass_once(spark, small_data, scratch_dir):
+    readings = read_table(spark, small_data, "readings")
+    readings.repartition(4, "value").write.parquet(f"{scratch_dir}/readings.parquet")
+    got = streaming.stream_readings_deduplicated(spark, scratch_dir, out_dir=f"{scratch_dir}/out", max_files_per_trigger=1)
+    assert got.count() == got.select("reading_id").distinct().count() == readings.select("reading_id").distinct().count()
+
+
+def test_daily_median_counts_late_rows_of_open_days(spark, scratch_dir):
+    from datetime import datetime
+
+    from rankstats.sources.tables import SCHEMAS
+
+    def arrive(*rows):
+        full = [(i, 1, 1, "m", v, datetime(2025, 1, d, h), datetime(2025, 2, 1), "a") for i, v, d, h in rows]
+        table = spark.createDataFrame(full, SCHEMAS["readings"])
+        table.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/readings.parquet")
+
+    arrive((1, 1.0, 3, 20), (2, 5.0, 5, 12))  # the watermark is now noon on the 3rd
+    arrive((3, 3.0, 3, 6), (3, 3.0, 3, 6))  # late, but the 3rd is still open
+    arrive((5, 7.0, 20, 0), (4, 9.0, 2, 6))  # a batch has closed the 2nd since
+    got = streaming.stream_daily_median_with_watermark(spark, scratch_dir, out_dir=f"{scratch_dir}/o", max_files_per_trigger=1)
+    assert sorted((r.day.day, r.n, r.median) for r in got.collect()) == [(3, 2, 2.0), (5, 1, 5.0)]

@@ -13,23 +13,26 @@ from rankstats.llm.neardup import near_duplicates
 from rankstats.llm.pieces import encode_pieces, read_model
 from rankstats.llm.pseudonyms import with_pseudonyms
 from rankstats.llm.quality import THRESHOLD, score_documents
-from rankstats.llm.tables import small_side, written
+from rankstats.llm.tables import limit_batches, small_side, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    limit_batches(spark)
     scored = score_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), "_quality")
     return scored.filter(F.col("_quality") >= THRESHOLD).drop("_quality")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
+    limit_batches(spark)
     copies = written(near_duplicates(docs).filter("doc_id <> component_id").select("doc_id"))
     return docs.join(small_side(copies, 48), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, copied or edited."""
+    limit_batches(spark)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = written(contaminated_passages(docs, items).select("doc_id").distinct())
     return docs.join(small_side(leaks, 48), "doc_id", "left_anti").select(docs.columns)
@@ -44,6 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's token ids as ``ids``."""
+    limit_batches(spark)
     return docs.withColumn("ids", encode_pieces("text", read_model()))
 
 

@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 # Largest table, in bytes, that is sent to every executor.
 BROADCAST_BYTES = 48 << 20
 
+# Most text, in bytes, that a Python worker receives at once, a single longer text aside.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python workers in batches of ``BATCH_BYTES``.
+
+    Spark's own limit counts rows, and thousands of long texts at once fill a worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``, the storage that all executors share."""

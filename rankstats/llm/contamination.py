@@ -1,13 +1,17 @@
 """Find benchmark items inside training documents, copied or edited.
 
-1. Every three-word sequence of every item is looked up in all documents and counted.
-2. An item's rarer half of sequences are its seeds. However often an item leaked, it keeps
-   seeds; sequences that ordinary prose shares are left out.
-3. Where a seed occurs in a document, the item is aligned with the words around it by
-   Smith-Waterman, which scores changed, missing and added words.
+1. Every three-word sequence of every item is a seed, common or rare: the sequences that
+   survive in an edited copy can be any of them.
+2. Where a seed occurs in a document, the words around it are searched for the item's words.
+   If too few occur to reach the threshold, as around phrases of ordinary prose, nothing
+   more is done.
+3. Otherwise the item is aligned with these words by Smith-Waterman, which scores changed,
+   missing and added words.
+
+A copy without three of the item's words in a row has no seed and is not found.
 
 Items are a stated query set. They are taken in blocks of bounded size, and each block is
-compared with all documents in two scans.
+compared with all documents in one scan.
 """
 
 from __future__ import annotations
@@ -77,18 +81,6 @@ class SeedIndex:
         order = np.argsort(key, kind="stable")
         self.key, self.item, self.place = key[order], item[order], place[order]
 
-    def rare(self, documents: dict[int, int]) -> SeedIndex:
-        """The index of each item's seeds, given in how many documents each key occurs."""
-        frequency = np.array([documents.get(int(k), 0) for k in self.key.view(np.int64)], dtype=np.int64)
-        order = np.lexsort((self.place, frequency, self.item))
-        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        size = np.bincount(self.item, minlength=len(self.items))[self.item[order]]
-        keep = np.sort(order[rank < (size + 1) // 2])
-        out = object.__new__(SeedIndex)
-        out.ids, out.items = self.ids, self.items
-        out.key, out.item, out.place = self.key[keep], self.item[keep], self.place[keep]
-        return out
-
     def hits(self, words: np.ndarray, of_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word positions at which a sequence of the index begins inside one text, and its key's first row."""
         keys = _sequences(words)
@@ -99,23 +91,6 @@ class SeedIndex:
         return found, row[found]
 
 
-def _count_sequences(documents: DataFrame, index: SeedIndex) -> dict[int, int]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(index.key), np.int64)
-        for batch in batches:
-            for _, block in text_blocks(batch.column(0), fold_case=True):
-                _, _, of_text, words = _word_hashes(block)
-                at, row = index.hits(words, of_text)
-                text = np.searchsorted(of_text, at, side="right")
-                once = np.unique(text * len(index.key) + row)
-                total += np.bincount(once % len(index.key), minlength=len(index.key))
-        row = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(index.key[row].view(np.int64)), pa.array(total[row])], ["key", "documents"])
-
-    counts = documents.select("text").mapInArrow(count, "key long, documents long")
-    return dict(counts.groupBy("key").agg(F.sum("documents")).collect())  # one row per sequence of the items
-
-
 def _matches(block: TextBlock, index: SeedIndex) -> Iterator[tuple[int, int, float, str]]:
     """``(text, item, score, passage)`` for each item that aligns well with a text of the block."""
     begin, end, of_text, words = _word_hashes(block)
@@ -138,6 +113,9 @@ def _matches(block: TextBlock, index: SeedIndex) -> Iterator[tuple[int, int, flo
         for near in np.split(start[group], np.flatnonzero(np.diff(start[group]) > len(wanted) + 2 * slack) + 1):
             low = max(near[0] - slack, of_text[t])
             part = words[low : min(near[-1] + len(wanted) + slack, of_text[t + 1])]
+            # Each word of the item matches once at most.
+            if np.isin(wanted, part).sum() < THRESHOLD * len(wanted):
+                continue
             score, last = align(wanted, part)
             if score > best[0]:
                 best = (score, low, low + last)
@@ -164,7 +142,6 @@ def contaminated_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
         index = SeedIndex(rows["item_id"].to_pylist(), rows["text"])
         if not len(index.key):
             continue
-        index = index.rare(_count_sequences(documents, index))
 
         def find(batches: Iterator[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

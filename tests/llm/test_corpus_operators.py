@@ -97,6 +97,22 @@ def test_contamination_finds_copies_and_edits_only(spark):
     assert contaminated_passages(documents(spark, texts), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("exact_copies", [0, 3])
+def test_contamination_finds_heavily_edited_and_partial_copies(spark, exact_copies):
+    rng = random.Random(8)
+    prose = [f"word{k}" for k in range(3000)]
+    edits = [lambda item, n=n: [w if k % n else "other" for k, w in enumerate(item, 1)] for n in (4, 5, 6)]
+    edits += [lambda item, a=a: item[a : a + 24] for a in (0, 8, 16)]
+    items = [rng.sample(prose, 40) for _ in range(len(edits) + 1)]
+    copies = [edit(item) for edit, item in zip(edits, items)] + [items[-1][10:13]]
+    copies += [item for item in items[:-1] for _ in range(exact_copies)]
+    texts = [" ".join(rng.choices(prose, k=50) + copy + rng.choices(prose, k=50)) for copy in copies]
+    rows = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_passages(documents(spark, texts), rows).collect()}
+    exact = {(len(items) + k, k // exact_copies) for k in range(len(edits) * exact_copies)}
+    assert found == {(k, k) for k in range(len(edits))} | exact
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = sorted(product(range(8), repeat=3), key=lambda c: hilbert_index(c, 3))
     assert [hilbert_index(c, 3) for c in cells] == list(range(512))

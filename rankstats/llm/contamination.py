@@ -16,11 +16,13 @@ compared with all documents in one scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.llm.textblocks import PUNCTUATION, TextBlock, mix, text_blocks
@@ -38,6 +40,14 @@ ITEM_BLOCK = 16 << 20
 
 _FACTORS = mix(np.arange(1, SEED_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
+# The words of a text, as ``PUNCTUATION`` parts them.
+_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
+
+
+def _folded(text: Column | str) -> Column:
+    """``text`` in lower case, with ss for ß as capitals have it. The number of words stays."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
 
 def _sequences(words: np.ndarray) -> np.ndarray:
     count = max(len(words) - SEED_WORDS + 1, 0)
@@ -45,9 +55,9 @@ def _sequences(words: np.ndarray) -> np.ndarray:
     return mix(sum(parts, np.zeros(count, np.uint64)))
 
 
-def _word_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _word_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     begin, end, of_text = block.words(PUNCTUATION)
-    return begin, end, of_text, block.span_hashes(begin, end)
+    return of_text, block.span_hashes(begin, end)
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
@@ -71,8 +81,8 @@ class SeedIndex:
 
     def __init__(self, ids: list[int], texts: pa.Array):
         self.ids, self.items = ids, []
-        for _, block in text_blocks(texts, fold_case=True):
-            _, _, of_text, words = _word_hashes(block)
+        for _, block in text_blocks(texts):
+            of_text, words = _word_hashes(block)
             self.items += [words[a:b] for a, b in zip(of_text, of_text[1:])]
         found = [_sequences(words) for words in self.items]
         key = np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -91,9 +101,12 @@ class SeedIndex:
         return found, row[found]
 
 
-def _matches(block: TextBlock, index: SeedIndex) -> Iterator[tuple[int, int, float, str]]:
-    """``(text, item, score, passage)`` for each item that aligns well with a text of the block."""
-    begin, end, of_text, words = _word_hashes(block)
+def _matches(block: TextBlock, index: SeedIndex) -> Iterator[tuple[int, int, float, int, int]]:
+    """``(text, item, score, first, last)`` for each item that aligns well with a text of the block.
+
+    The item lies in the text's words ``first`` to ``last``, without the latter.
+    """
+    of_text, words = _word_hashes(block)
     at, row = index.hits(words, of_text)
     if not len(at):
         return
@@ -122,7 +135,12 @@ def _matches(block: TextBlock, index: SeedIndex) -> Iterator[tuple[int, int, flo
         score, low, last = best
         if score >= THRESHOLD * len(wanted):
             first = last - align(wanted[::-1], words[low:last][::-1])[1]
-            yield t, i, score / len(wanted), block.data[begin[first] : end[last - 1]].tobytes().decode()
+            yield t, i, score / len(wanted), int(first - of_text[t]), int(last - of_text[t])
+
+
+def _passage(text: str, first: int, last: int) -> str:
+    spans = [word.span() for word in islice(_WORD.finditer(text), first, last)]
+    return text[spans[0][0] : spans[-1][1]]
 
 
 def contaminated_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -138,24 +156,25 @@ def contaminated_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     blocks = 1 + volume // ITEM_BLOCK
     out = documents.sparkSession.createDataFrame([], schema)
     for b in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).orderBy("item_id", "text").toArrow()
-        index = SeedIndex(rows["item_id"].to_pylist(), rows["text"])
+        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).orderBy("item_id", "text")
+        rows = rows.select("item_id", _folded("text").alias("folded")).toArrow()
+        index = SeedIndex(rows["item_id"].to_pylist(), rows["folded"])
         if not len(index.key):
             continue
 
         def find(batches: Iterator[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch.column(0)
+                ids, texts, folded = batch.columns
                 found = [
-                    (ids[row + t].as_py(), index.ids[i], score, passage)
-                    for row, block in text_blocks(batch.column(1), fold_case=True)
-                    for t, i, score, passage in _matches(block, index)
+                    (ids[row + t].as_py(), index.ids[i], score, _passage(texts[row + t].as_py(), first, last))
+                    for row, block in text_blocks(folded)
+                    for t, i, score, first, last in _matches(block, index)
                 ]
                 columns = zip(*found) if found else [[]] * 4
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "score", "passage"])
 
-        out = out.union(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, schema))
+        out = out.union(documents.select(F.col("doc_id").cast("long"), "text", _folded("text").alias("folded")).mapInArrow(find, schema))
     return out
 
 

@@ -113,6 +113,14 @@ def test_contamination_finds_heavily_edited_and_partial_copies(spark, exact_copi
     assert found == {(k, k) for k in range(len(edits))} | exact
 
 
+def test_contamination_ignores_the_case_of_every_letter(spark):
+    item = "où était l'élève français? El niño comió piñas; die große Straße führt über Köln"
+    texts = [f"«İ» ŉ {text(item)}! Ça suffit" for text in (str, str.upper, str.title)]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: (r.score, r.passage) for r in contaminated_passages(documents(spark, texts), items).collect()}
+    assert found == {k: (1, text(item)) for k, text in enumerate((str, str.upper, str.title))}
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = sorted(product(range(8), repeat=3), key=lambda c: hilbert_index(c, 3))
     assert [hilbert_index(c, 3) for c in cells] == list(range(512))

@@ -25,7 +25,10 @@ PATTERN = "|".join(
         r"(?<!\w)\d\d([./])\d\d\1\d{4}(?!\w)",
         r"(?<!\w)\d{3}-\d\d-\d{4}(?!-?\w)",
         r"(?<!\w)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
-        r"(?<!\w)(?:\+?1[ .-]?)?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\w)",
+        # Any area code where the number is written as a phone number. Ten digits in a row that
+        # begin with 0 or 1 are more often a time or an id.
+        r"(?<!\w)\+1[ .-]?\(?\d{3}\)?[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\w)",
+        r"(?<!\w)(?:1[ .-]?)?\(?(?:[2-9]\d\d|\d{3}(?=[) .-]))\)?[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\w)",
     ]
 )
 
@@ -98,11 +101,14 @@ def _card(value: Column, digits: Column, key: str) -> Column:
 
 
 def _phone(value: Column, digits: Column, key: str) -> Column:
-    """Area and exchange codes go on beginning with 2 to 9; a country code stays."""
+    """Exchange codes go on beginning with 2 to 9, area codes with 0 or 1 or with 2 to 9; a country code stays."""
     local = F.right(digits, F.lit(10))
     line = F.substring(local, 4, 7).cast("long") - 2_000_000
-    pair = permuted(F.substring(local, 1, 3).cast("long") - 200, line, (800, 8_000_000), key + ":phone")
-    new = F.transform(F.array(pair), lambda p: F.concat((p["l"] + 200).cast("string"), (p["r"] + 2_000_000).cast("string")))[0]
+    area = F.substring(local, 1, 3).cast("long")
+    low = F.when(area < 200, 0).otherwise(200)
+    areas = F.when(area < 200, 200).otherwise(800)
+    pair = permuted(area - low, line, (areas, 8_000_000), key + ":phone")
+    new = F.transform(F.array(pair), lambda p: F.concat(_digits(p["l"] + low, 3), (p["r"] + 2_000_000).cast("string")))[0]
     return _refilled(value, F.concat(F.when(F.length(digits) > 10, "1").otherwise(""), new))
 
 

@@ -105,6 +105,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert iso[:10] == f"{dots[6:10]}-{dots[3:5]}-{dots[:2]}" == f"{slashes[6:10]}-{slashes[:2]}-{slashes[3:5]}"
 
 
+def test_phone_numbers_with_any_area_code_are_replaced(spark):
+    # Invented phone numbers.
+    areas = [f"{k:03}" for k in range(0, 1000, 7)]
+    forms = ["+1 ({}) 555-1055", "({}) 555-1055", "{}-555-1055", "+1{}5551055", "1 {} 555 1055"]
+    df = texts(spark, [" and ".join(forms).replace("{}", area) for area in areas] + ["at 1712345678"])
+    *found, time = with_pseudonyms(df, "text", "key").orderBy("doc_id").collect()
+    assert {r.pii_found for r in found} == {len(forms)} and time.text == "at 1712345678"
+    numbers = [{re.sub(r"\D", "", part)[-10:] for part in r.text.split(" and ")} for r in found]
+    assert all(len(n) == 1 for n in numbers) and len(set.union(*numbers)) == len(areas)
+    assert [re.sub(r"\d", "0", r.text) for r in found] == [re.sub(r"\d", "0", " and ".join(forms).replace("{}", "000"))] * len(areas)
+
+
 def test_different_values_get_different_pseudonyms(spark):
     df = texts(spark, [f"1{k // 28 + 900}-0{k % 9 + 1}-{k % 28 + 1:02}" for k in range(2000)])
     found = with_pseudonyms(df, "text", "key")

@@ -15,6 +15,9 @@ from rankstats.llm.pseudonyms import with_pseudonyms
 from rankstats.llm.quality import THRESHOLD, score_documents
 from rankstats.llm.tables import limit_batches, small_side, written
 
+# Least similarity of near duplicates, in hundredths.
+SIMILAR = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -26,7 +29,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
     limit_batches(spark)
-    copies = written(near_duplicates(docs).filter("doc_id <> component_id").select("doc_id"))
+    copies = written(near_duplicates(docs, SIMILAR).filter("doc_id <> component_id").select("doc_id"))
     return docs.join(small_side(copies, 48), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -4,7 +4,8 @@ Documents are sets of five-word shingles, linked if their sets are similar enoug
 of four minhashes each would need hundreds of minhashes per document. Instead two small
 collections of ``SIDE`` pairs are computed, and every pair of the first joined with every
 pair of the second keys one of ``SIDE``^2 tables: 100 tables from 40 minhashes. Two
-documents of similarity 0.85 share no table once in about 200,000 cases.
+documents of similarity 0.85 share no table once in about 200,000 cases, and of similarity
+0.8 once in about 14,000.
 
 Candidates are confirmed on their full sets without comparing everything in a bucket:
 
@@ -32,7 +33,7 @@ from rankstats.llm.textblocks import mix, text_blocks
 WORDS = 5
 SIDE = 10
 
-# Least similarity, in hundredths.
+# Least similarity, in hundredths, unless the caller names another.
 SIMILAR = 85
 
 _FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,9 +87,9 @@ def _full_sets(text: Column | str) -> Column:
     return sets(text)
 
 
-def _similar(common: Column, n: Column, m: Column) -> Column:
-    """common / (n + m - common) >= SIMILAR / 100, in whole numbers."""
-    return (100 + SIMILAR) * common >= SIMILAR * (n + m)
+def _similar(common: Column, n: Column, m: Column, similar: int) -> Column:
+    """common / (n + m - common) >= similar / 100, in whole numbers."""
+    return (100 + similar) * common >= similar * (n + m)
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -100,13 +101,13 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return keyed.withColumn("together", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("together > 1").drop("together")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose full sets are similar."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     both = pairs.join(a, "a").join(b, "b")
-    return both.filter(_similar(common, F.size("of_a"), F.size("of_b"))).select("a", "b")
+    return both.filter(_similar(common, F.size("of_a"), F.size("of_b"), similar)).select("a", "b")
 
 
 def _first_meeting(x: str, y: str) -> Column:
@@ -141,7 +142,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = written(edges.union(known.select("a", "low")).distinct())
 
 
-def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
+def _links(documents: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
     """``a, b``: enough confirmed links to connect all similar classes."""
     members = written(_buckets(classes))
     candidates = written(members.select("id").distinct())
@@ -152,17 +153,17 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     lone = lone.agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("id")).filter("times = 1").groupBy("id").count()
     sizes = sets.select("id", F.size("shingles").alias("n")).join(lone, "id", "left")
     shared = F.col("n") - F.coalesce("count", F.lit(0))
-    sizes = written(sizes.select("id", "n", shared.alias("shared")).filter(100 * shared >= SIMILAR * F.col("n")))
+    sizes = written(sizes.select("id", "n", shared.alias("shared")).filter(100 * shared >= similar * F.col("n")))
 
     def possible(x: str, y: str) -> Column:
         common = F.least(F.col(f"{x}.shared"), F.col(f"{y}.shared"))
-        return _similar(common, F.col(f"{x}.n"), F.col(f"{y}.n"))
+        return _similar(common, F.col(f"{x}.n"), F.col(f"{y}.n"), similar)
 
     hub = F.max(F.struct(F.col("shared") / F.col("n"), -F.col("id"), "id", "n", "shared")).over(Window.partitionBy("key"))
     able = written(members.join(small_side(sizes, 64), "id").withColumn("hub", hub))
     me = able.withColumn("me", F.struct("id", "n", "shared"))
     first = me.filter((F.col("id") != F.col("hub.id")) & possible("me", "hub"))
-    links = written(_confirmed(first.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), sets))
+    links = written(_confirmed(first.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), sets, similar))
 
     roots = small_side(written(components(links)), 48)
     apart = able.select("key", "table", "id", "n", "shared").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -173,12 +174,13 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     x, y = apart.alias("x"), apart.alias("y")
     met = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
     rest = x.join(y, met & possible("x", "y") & _first_meeting("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    return links.union(written(_confirmed(rest, sets)))
+    return links.union(written(_confirmed(rest, sets, similar)))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
+    Documents are linked from a similarity of ``similar`` hundredths on.
     ``component_id`` is the smallest ``doc_id`` that a document reaches over links, itself
     included. ``doc_id`` is unique and not NULL; documents without words stay alone.
     """
@@ -188,7 +190,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right")
     )
     classes = written(classes)
-    roots = components(_links(documents, classes))
+    roots = components(_links(documents, classes, similar))
     named = classes.select("n", "mark", "id").join(roots, "id", "left")
     named = named.select("n", "mark", F.coalesce("root", "id").alias("root"))
     found = signed.select("doc_id", "n", "mark").join(named, ["n", "mark"], "left")
@@ -197,5 +199,5 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates; the one with the smallest id is ``kept``."""
-    found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), SIMILAR)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -22,3 +22,11 @@ def test_stages_drop_copies_and_leaks_and_keep_the_rest(spark, tmp_path):
     assert sorted(found) == [1, 4, 5, 6]
     assert found[1].text == texts[1] and found[4].text == texts[4]
     assert len(found[1].ids) > 40 and len(found[5].ids) == len(found[6].ids) == 1
+
+
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    # 46 of 56, and 41 of 56, sequences of five words are shared.
+    texts = [(1, _text(0, 60)), (2, _text(0, 50)), (3, _text(500, 60)), (4, _text(500, 45))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]

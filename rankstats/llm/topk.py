@@ -1,4 +1,4 @@
-"""Exact highest inner products by a three-phase uniform threshold.
+"""Exact highest inner products by a uniform threshold in two scans.
 
 A score is the sum of partial scores over ``LISTS`` groups of dimensions.
 
@@ -6,8 +6,9 @@ A score is the sum of partial scores over ``LISTS`` groups of dimensions.
    a list, their full scores. The k-th best of all is a safe cutoff: at least k entries
    reach it.
 2. The cutoffs are broadcast. An entry that reaches the cutoff must reach a ``LISTS``-th of
-   it in some group, so only such entries are collected.
-3. Their remaining partial scores are added, which settles their order exactly.
+   it in some group. Only entries whose full score reaches it are collected.
+
+Both scans compute the full score of every pair; the cutoff saves transfer, not computation.
 
 Queries are a stated set. They are taken in blocks of bounded size, each compared with all
 vectors by matrix products inside the scan's tasks.

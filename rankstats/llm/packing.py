@@ -39,8 +39,8 @@ END_ID = 1
 # Pieces of one length that are numbered together, on average.
 SLICE_ROWS = 200_000
 
-# Values tried for the first and for the second length of a pattern.
-_TRIED = 400
+# Second lengths tried with each first length of a pattern.
+_TRIED = 64
 
 # Distinct words that a worker remembers the ids of.
 _REMEMBERED = 500_000
@@ -150,23 +150,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 def full_patterns(counts: np.ndarray) -> np.ndarray:
     """Patterns of one to three occurring lengths that add up to the capacity, padded with 0.
 
-    ``counts`` has the number of pieces of each length from 0 to the capacity. At most
-    ``_TRIED`` values, evenly spread, are tried for the first length and for the second.
+    ``counts`` has the number of pieces of each length from 0 to the capacity. Every length is
+    tried with the one that completes it, and with up to ``_TRIED`` others and the one that
+    completes both. These others are evenly spread, and differ from length to length.
     """
     capacity = len(counts) - 1
     occurs = counts > 0
     occurs[0] = True  # a place left out
-
-    def spread(lengths: np.ndarray) -> np.ndarray:
-        return lengths[np.unique(np.linspace(0, len(lengths) - 1, min(_TRIED, len(lengths))).astype(int))] if len(lengths) else lengths
-
-    first = spread(np.flatnonzero(occurs[1:]) + 1)
-    second = spread(np.flatnonzero(occurs))
-    a, b = (grid.ravel() for grid in np.meshgrid(first, second, indexing="ij"))
-    c = capacity - a - b
-    fits = (a >= b) & (b >= c) & (c >= 0)
-    a, b, c = a[fits], b[fits], c[fits]
-    return np.stack([a, b, c], 1)[occurs[c]]
+    lengths = np.flatnonzero(occurs)
+    tried = min(_TRIED, len(lengths))
+    spread = np.arange(tried) * len(lengths) // tried
+    second = lengths[(np.arange(len(lengths))[:, None] + spread) % len(lengths)]
+    first = np.repeat(lengths, tried + 1)
+    second = np.column_stack([capacity - lengths, second]).ravel()
+    third = capacity - first - second
+    fits = (first >= second) & (second >= third) & (third >= 0)
+    patterns = np.column_stack([first, second, third])[fits]
+    return np.unique(patterns[occurs[patterns].all(axis=1)], axis=0)
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.ndarray:
@@ -213,9 +213,9 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:
             plan.append((pattern, repeats))
 
     patterns = full_patterns(left)
-    repeats = fit_repeats(patterns, left)
-    for k in np.argsort(-repeats, kind="stable")[: int((repeats >= 0.5).sum())]:
-        use([int(length) for length in patterns[k] if length], int(round(repeats[k])))
+    repeats = fit_repeats(patterns, left).astype(np.int64)  # rounded down, so the rest keeps its mix
+    for k in np.flatnonzero(repeats)[::-1]:
+        use([int(length) for length in patterns[k] if length], int(repeats[k]))
 
     while left.any():
         rest, room, pattern = left.copy(), len(counts) - 1, []

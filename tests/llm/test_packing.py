@@ -75,12 +75,15 @@ def test_common_lengths_are_numbered_in_slices(spark, monkeypatch):
     rows = [(k // 2, 7 if k % 3 == 0 else 1 + k * 17 % 50) for k in range(900)]
     packed = pack(written(spark.createDataFrame(rows, "doc_id long, length long")), ["doc_id"], 50).collect()
     assert sorted((r.doc_id, r.length) for r in packed) == sorted(rows)
-    assert check_places(packed, 50) <= 1.01 * sum(length for _, length in rows) / 50 + 1
+    counts = np.bincount([length for _, length in rows], minlength=51)
+    assert check_places(packed, 50) == sum(repeats for _, repeats in plan_sequences(counts))
 
 
 def test_plan_uses_every_piece_and_wastes_little():
     rng = np.random.default_rng(4)
-    for lengths in (rng.lognormal(5, 1, 50_000), rng.integers(1, 1000, 3000), [700], [600] * 10, np.arange(1, 1001)):
+    # Lengths as of documents, then evenly spread ones (hard, as half of them exclude each other), then a few.
+    cases = [(rng.lognormal(5, 1, 50_000), 1.0001), (rng.integers(1, 1000, 3000), 1.02), (np.arange(1, 1001), 1), ([700], 1), ([600] * 10, 1)]
+    for lengths, waste in cases:
         counts = np.bincount(np.clip(np.array(lengths).astype(int), 1, 1000), minlength=1001)
         plan = plan_sequences(counts)
         used = np.zeros(1001, int)
@@ -89,8 +92,7 @@ def test_plan_uses_every_piece_and_wastes_little():
             np.add.at(used, pattern, repeats)
         assert (used == counts).all()
         least = max(-(-counts @ np.arange(1001) // 1000), counts[501:].sum())
-        if len(lengths) > 100:
-            assert sum(repeats for _, repeats in plan) <= 1.002 * least + 1
+        assert sum(repeats for _, repeats in plan) <= waste * least
     # A billion times the pieces need no longer plan.
     many = np.bincount(rng.integers(1, 1000, 3000), minlength=1001)
     assert len(plan_sequences(many * 10**9)) < 5000

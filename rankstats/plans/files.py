@@ -18,7 +18,7 @@ from fractions import Fraction
 from rankstats.operators.quantiles import median, quantile_table
 from rankstats.functions.draws import check_noise_params
 from rankstats.sources import lines as L
-from rankstats.sources.store import default_location, publish
+from rankstats.sources.outputs import own_name, replace_table
 from rankstats.sources.tables import SCHEMAS, read_table
 
 FILE = ["file_name"]
@@ -38,14 +38,12 @@ def pair_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> D
     return read_table(spark, data_dir, "pair_lines")
 
 
-def read_number_lines(
-    spark: SparkSession, data_dir: str, path: str | None = None, out_dir: str | None = None
-) -> DataFrame:
-    """Parse number lines: write the numbers and a quarantine of non-numbers; return the numbers."""
-    out_dir = out_dir or default_location(spark, "number_lines_parsed", data_dir)
+def read_number_lines(spark: SparkSession, data_dir: str, path: str | None = None, table: str | None = None) -> DataFrame:
+    """Parse number lines into ``table``, and the others into ``<table>_quarantine``; return the numbers."""
+    table = table or own_name("parsed_numbers", data_dir)
     raw = number_lines(spark, data_dir, path)
-    publish(L.number_line_rejects(raw), f"{out_dir}/quarantine")
-    return publish(L.parse_number_lines(raw), f"{out_dir}/numbers")
+    replace_table(L.number_line_rejects(raw), f"{table}_quarantine")
+    return replace_table(L.parse_number_lines(raw), table)
 
 
 def number_line_rejects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -53,15 +51,13 @@ def number_line_rejects(spark: SparkSession, data_dir: str, path: str | None = N
     return L.number_line_rejects(number_lines(spark, data_dir, path))
 
 
-def read_pair_lines(
-    spark: SparkSession, data_dir: str, path: str | None = None, out_dir: str | None = None
-) -> DataFrame:
-    """Parse pair lines: drop misshapen lines, quarantine unparsable ones, write the pairs."""
-    out_dir = out_dir or default_location(spark, "pair_lines_parsed", data_dir)
+def read_pair_lines(spark: SparkSession, data_dir: str, path: str | None = None, table: str | None = None) -> DataFrame:
+    """Parse pair lines into ``table``; unparsable ones go to ``<table>_quarantine``, misshapen ones nowhere."""
+    table = table or own_name("parsed_pairs", data_dir)
     raw = pair_lines(spark, data_dir, path)
     bad = L.pair_line_rejects(raw).filter(F.col("reason") == "number")
-    publish(bad, f"{out_dir}/quarantine")
-    return publish(L.parse_pair_lines(raw), f"{out_dir}/pairs")
+    replace_table(bad, f"{table}_quarantine")
+    return replace_table(L.parse_pair_lines(raw), table)
 
 
 def pair_line_rejects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -94,7 +90,7 @@ def number_file_noise_audit(
     seed: int = 42,
     p: float = 0.3,
     m: float = 5.0,
-    out_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Keyed noise on every parsed number (key line_id), written per file in line order."""
     check_noise_params(p, m)
@@ -103,7 +99,7 @@ def number_file_noise_audit(
         "line_id", "file_name", "line_no", "value", "noisy", "changed"
     )
     ordered = audit.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    return publish(ordered, out_dir or default_location(spark, "number_file_noise_audit", data_dir))
+    return replace_table(ordered, table or own_name("number_file_noise_audit", data_dir))
 
 
 def pair_file_spearman(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from rankstats.operators.quantiles import median
 from rankstats.operators.ranking import value_ranks
 from rankstats.operators.prefix import plan_split
 from rankstats.plans.common import clean_readings, raw_pairs, raw_readings, unique_pairs, unique_readings
-from rankstats.sources.store import default_location, publish
+from rankstats.sources.outputs import own_name, replace_table
 from rankstats.sources.tables import read_table
 
 GROUP = ["study_id", "metric"]
@@ -78,7 +78,7 @@ def noise_readings_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Plans that cannot be applied are written to a table of rejects, with the reason.
     """
-    publish(invalid_noise_plans(spark, data_dir), default_location(spark, "noise_plan_rejects", data_dir))
+    replace_table(invalid_noise_plans(spark, data_dir), own_name("rejected_noise_plans", data_dir))
     _, applied = _plan_noise(spark, data_dir)
     return applied.select("plan_id", "reading_id", "value", "noisy", "changed")
 

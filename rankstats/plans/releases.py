@@ -1,9 +1,7 @@
 """Jobs that write tables: deduplicated bases, noised releases and a median store.
 
-Writes go through ``rankstats.sources.store.publish``: each run lands in a fresh folder
-and is committed last, so a rerun after a stop yields the same complete table with no
-duplicates or gaps and nothing deleted. Locations default to folders under the session's
-``spark.checkpoint.dir``.
+Each job replaces a table of the session's catalog as a whole, so a rerun after a stop gives
+the same complete table, without duplicates or gaps. Names default to one per input.
 """
 
 from __future__ import annotations
@@ -16,28 +14,28 @@ from rankstats.operators.quantiles import median
 from rankstats.plans.common import unique_pairs, unique_readings, unique_rows, utc_instant
 from rankstats.plans.noise import SEED, P, M, noisy_pairs
 from rankstats.operators.noise import add_noise
-from rankstats.sources.store import default_location, publish, read_latest
+from rankstats.sources.outputs import own_name, replace_table
 from rankstats.sources.tables import read_table
 
 GROUP = ["study_id", "metric"]
 
 
-def readings_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def readings_deduplicated(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write each reading once (re-delivered copies dropped), every column as given."""
     rows = unique_readings(spark, data_dir)
-    return publish(rows, out_dir or default_location(spark, "readings_deduplicated", data_dir))
+    return replace_table(rows, table or own_name("readings_deduplicated", data_dir))
 
 
-def paired_obs_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def paired_obs_deduplicated(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write each paired observation once."""
     rows = unique_pairs(spark, data_dir, columns="all")
-    return publish(rows, out_dir or default_location(spark, "paired_obs_deduplicated", data_dir))
+    return replace_table(rows, table or own_name("paired_obs_deduplicated", data_dir))
 
 
 def noisy_readings_release(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    table: str | None = None,
     seed: int = SEED,
     p: float = P,
     m: float = M,
@@ -52,17 +50,13 @@ def noisy_readings_release(
     release = rows.select(
         "reading_id", "study_id", "subject_id", clean_metric("metric").alias("metric"), F.col("noisy").alias("value"), "taken_at"
     ).repartition("study_id", "subject_id")
-    written = publish(release, out_dir or default_location(spark, "noisy_readings_release", data_dir), partition_by=["study_id"])
-    # Partition discovery infers the narrowest integer type; restore the declared one.
-    return written.select(
-        "reading_id", F.col("study_id").cast("long").alias("study_id"), "subject_id", "metric", "value", "taken_at"
-    )
+    return replace_table(release, table or own_name("noisy_readings_release", data_dir), ["study_id"])
 
 
 def noisy_pairs_release(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    table: str | None = None,
     seed: int = SEED,
     p: float = P,
     m: float = M,
@@ -71,64 +65,49 @@ def noisy_pairs_release(
     rows = noisy_pairs(spark, data_dir, seed, p, m).select(
         "obs_id", "study_id", "subject_id", F.col("noisy_x").alias("x"), F.col("noisy_y").alias("y"), "observed_at"
     )
-    return publish(rows, out_dir or default_location(spark, "noisy_pairs_release", data_dir))
+    return replace_table(rows, table or own_name("noisy_pairs_release", data_dir))
 
 
 class MedianStore:
     """A stored table of exact study-metric medians, updated load by load.
 
-    Each load writes its cleaned readings (one folder per load, committed) and then
-    recomputes medians only for the groups the load touched, from all stored readings of
-    those groups. Untouched rows are carried over unchanged. Readings are stored
-    partitioned by study, so reading a touched group's history prunes to its study folders.
+    Each load replaces its own table of readings and then recomputes medians only for the
+    groups it touched, from all stored readings of those groups. Untouched rows are carried
+    over unchanged. Readings are stored by study, so a touched group's history prunes to the
+    files of its study.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _readings_dir(self, load: str) -> str:
-        return f"{self.root}/readings/load={load}"
-
-    def medians(self) -> DataFrame | None:
-        return read_latest(self.spark, f"{self.root}/medians")
-
-    def stored_readings(self, loads: list[str]) -> DataFrame | None:
-        parts = [read_latest(self.spark, self._readings_dir(load)) for load in loads]
-        # Partition discovery infers the narrowest integer type; restore the declared one.
-        parts = [p.withColumn("study_id", F.col("study_id").cast("long")) for p in parts if p is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def load(self, rows: DataFrame, load: str, earlier: list[str]) -> DataFrame:
+        self.table = table
+
+    def _stored(self, name: str) -> list[DataFrame]:
+        return [self.spark.table(name)] if self.spark.catalog.tableExists(name) else []
+
+    def load(self, rows: DataFrame, load: str, others: list[str]) -> DataFrame:
         """Store ``rows`` as load ``load`` and merge its groups into the median table.
 
-        ``earlier`` names the other loads that may be stored already; those that are not are
-        skipped. Rerunning any load commits the same readings and medians again.
+        ``others`` names the other loads that may be stored already; those that are not are
+        skipped. Rerunning any load leaves the same readings and medians.
         """
         clean = rows.select("reading_id", "study_id", clean_metric("metric").alias("metric"), "value")
-        publish(unique_rows(clean, "reading_id", clean.columns), self._readings_dir(load), partition_by=["study_id"])
-        history = self.stored_readings(earlier + [load])
+        history = replace_table(unique_rows(clean, "reading_id", clean.columns), f"{self.table}_{load}", ["study_id"])
+        for other in others:
+            for stored in self._stored(f"{self.table}_{other}"):
+                history = history.unionByName(stored)
         touched = clean.select(*GROUP).distinct()
         affected = history.join(touched, GROUP, "left_semi")
-        affected = unique_rows(affected, "reading_id", affected.columns)
-        fresh = median(affected, "value", GROUP)
-        previous = self.medians()
-        if previous is not None:
-            kept = previous.join(touched, GROUP, "left_anti")
-            fresh = kept.unionByName(fresh.select(*kept.columns))
-        return publish(fresh.select(*GROUP, "n", "median"), f"{self.root}/medians")
+        merged = median(unique_rows(affected, "reading_id", affected.columns), "value", GROUP)
+        for previous in self._stored(self.table):
+            merged = merged.unionByName(previous.join(touched, GROUP, "left_anti"))
+        return replace_table(merged.select(*GROUP, "n", "median"), self.table)
 
 
 def median_results_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2026-01-01 00:00:00"
+    spark: SparkSession, data_dir: str, table: str | None = None, cutoff: str = "2026-01-01 00:00:00"
 ) -> DataFrame:
     """Build the median table from readings loaded before ``cutoff``, then merge the rest."""
-    store = MedianStore(spark, out_dir or default_location(spark, "median_results", data_dir))
+    store = MedianStore(spark, table or own_name("study_medians", data_dir))
     readings = read_table(spark, data_dir, "readings")
     first = readings.filter(F.col("loaded_at") < utc_instant(cutoff))
     second = readings.filter(F.col("loaded_at") >= utc_instant(cutoff))
@@ -137,13 +116,13 @@ def median_results_upsert(
 
 
 def median_results_upsert_rerun(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2026-01-01 00:00:00"
+    spark: SparkSession, data_dir: str, table: str | None = None, cutoff: str = "2026-01-01 00:00:00"
 ) -> DataFrame:
     """The median table after its second load is merged once more, which changes nothing."""
-    out_dir = out_dir or default_location(spark, "median_results_rerun", data_dir)
-    median_results_upsert(spark, data_dir, out_dir, cutoff)
+    table = table or own_name("study_medians_rerun", data_dir)
+    median_results_upsert(spark, data_dir, table, cutoff)
     second = read_table(spark, data_dir, "readings").filter(F.col("loaded_at") >= utc_instant(cutoff))
-    return MedianStore(spark, out_dir).load(second, "second", ["first"])
+    return MedianStore(spark, table).load(second, "second", ["first"])
 
 
 # Reference SQL (DuckDB dialect) stating what the written tables hold; tests compare with it.

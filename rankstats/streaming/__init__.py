@@ -2,8 +2,8 @@
 
 Each job reads a table folder as a file stream (new files are new input), keeps its
 progress and state in a checkpoint, and writes either to a file sink (append-only
-outputs; exactly once through the sink's own log) or, for running aggregates, to an
-epoch sink that writes every micro-batch once. Calling a job runs the stream over all
+outputs; exactly once through the sink's own log) or, for running aggregates, to a table of
+updates of which the latest per key counts. Calling a job runs the stream over all
 input available now and returns the current result as a batch DataFrame; calling it
 again with the same location resumes where it stopped.
 """

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankstats.functions.draws import check_noise_params
 from rankstats.functions.values import clean_metric, is_usable, normalize_zero, utc_day
@@ -29,12 +28,12 @@ from rankstats.operators.noise import add_noise
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import quantile_table
 from rankstats.sources import lines as L
-from rankstats.sources.store import EpochSink, default_location
+from rankstats.sources.outputs import own_name, work_root
 from rankstats.sources.tables import read_stream
 
 
 def _base(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
-    return (out_dir or default_location(spark, f"streams/{name}", data_dir)).rstrip("/")
+    return (out_dir or f"{work_root(spark)}/streams/{own_name(name, data_dir)}").rstrip("/")
 
 
 def _run_to_file(df: DataFrame, path: str, checkpoint: str, partition_by=()) -> None:
@@ -44,21 +43,29 @@ def _run_to_file(df: DataFrame, path: str, checkpoint: str, partition_by=()) ->
     writer.trigger(availableNow=True).start(path).awaitTermination()
 
 
-def _run_to_epochs(df: DataFrame, sink: EpochSink, checkpoint: str, mode: str = "update") -> None:
-    (
-        df.writeStream.foreachBatch(sink.write)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+def _append(batch: DataFrame, epoch: int, path: str) -> None:
+    batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(path)
 
 
-def _latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The most recent (highest epoch) version of every key's values."""
-    latest = F.max_by(F.struct(*values), F.col("epoch"))
-    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def _run_to_updates(
+    df: DataFrame, keys: list[str], values: list[str], base: str, mode: str = "update", change=lambda batch: batch
+) -> DataFrame:
+    """Append what every micro-batch reports, and return each key's latest values.
+
+    ``change`` turns a batch into rows of ``keys`` and ``values``. A batch that is replayed
+    after a stop reports the same values under the same epoch again, so rows it left before
+    do no harm.
+    """
+    path = f"{base}/updates"
+    writer = df.writeStream.foreachBatch(lambda batch, epoch: _append(change(batch).select(*keys, *values), epoch, path))
+    writer = writer.option("checkpointLocation", f"{base}/_checkpoint").outputMode(mode)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    spark = df.sparkSession
+    # A stream that never had a batch has no folder yet.
+    _append(change(spark.createDataFrame([], df.schema)).select(*keys, *values), -1, path)
+    latest = F.max_by(F.struct(*values), "epoch")
+    rows = spark.read.parquet(path).groupBy(*keys).agg(latest.alias("_v"))
+    return rows.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def stream_read_number_lines(
@@ -89,12 +96,6 @@ def stream_read_pair_lines(
     return spark.read.parquet(f"{base}/pairs")
 
 
-VALIDATION_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in ["lines", "kept", "shape_dropped", "bad_number"]]
-)
-
-
 def stream_pair_file_validation_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -102,10 +103,7 @@ def stream_pair_file_validation_counts(
     base = _base(spark, "pair_file_validation_counts", data_dir, out_dir)
     lines = read_stream(spark, data_dir, "pair_lines", max_files_per_trigger)
     counts = L.pair_validation_counts(L.classify_pair_lines(lines))
-    sink = EpochSink(f"{base}/updates")
-    _run_to_epochs(counts, sink, f"{base}/_checkpoint")
-    values = ["lines", "kept", "shape_dropped", "bad_number"]
-    return _latest(sink.read_all(spark, VALIDATION_SCHEMA), ["file_name"], values)
+    return _run_to_updates(counts, ["file_name"], ["lines", "kept", "shape_dropped", "bad_number"], base)
 
 
 def _unique_reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -142,16 +140,6 @@ def stream_noise_readings(
     return spark.read.parquet(f"{base}/data")
 
 
-HIST_SCHEMA = T.StructType(
-    [
-        T.StructField("study_id", T.LongType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("v", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
 def stream_median_by_study_metric(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -167,22 +155,10 @@ def stream_median_by_study_metric(
         .groupBy("study_id", "metric", "v")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    sink = EpochSink(f"{base}/histogram")
-    _run_to_epochs(hist, sink, f"{base}/_checkpoint")
-    current = _latest(sink.read_all(spark, HIST_SCHEMA), ["study_id", "metric", "v"], ["count"])
+    current = _run_to_updates(hist, ["study_id", "metric", "v"], ["count"], base)
     return quantile_table(current, "v", ["study_id", "metric"], medians=["median"], weight="count")
 
 
-CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("study_id", T.LongType()),
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("w", T.LongType()),
-    ]
-)
-
-
 def _cell_stream(spark: SparkSession, data_dir: str, name: str, out_dir: str | None, max_files: int | None) -> DataFrame:
     base = _base(spark, name, data_dir, out_dir)
     pairs = read_stream(spark, data_dir, "paired_obs", max_files).dropDuplicates(["obs_id"])
@@ -196,9 +172,7 @@ def _cell_stream(spark: SparkSession, data_dir: str, name: str, out_dir: str | N
         .groupBy("study_id", "x", "y")
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    sink = EpochSink(f"{base}/cells")
-    _run_to_epochs(cells, sink, f"{base}/_checkpoint")
-    return _latest(sink.read_all(spark, CELL_SCHEMA), ["study_id", "x", "y"], ["w"])
+    return _run_to_updates(cells, ["study_id", "x", "y"], ["w"], base)
 
 
 def _groups(cells: DataFrame) -> DataFrame:
@@ -232,17 +206,6 @@ def stream_concordance_counts_by_study(
     )
 
 
-DAY_SCHEMA = T.StructType(
-    [
-        T.StructField("study_id", T.LongType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("median", T.DoubleType()),
-    ]
-)
-
-
 def stream_daily_median_with_watermark(
     spark: SparkSession,
     data_dir: str,
@@ -272,19 +235,9 @@ def stream_daily_median_with_watermark(
         .groupBy("w", "study_id", "metric", "v")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    sink = EpochSink(f"{base}/days")
 
-    def close_days(batch: DataFrame, epoch: int) -> None:
+    def close_days(batch: DataFrame) -> DataFrame:
         days = batch.withColumn("day", utc_day(F.col("w.start")))
-        medians = quantile_table(days, "v", ["study_id", "metric", "day"], medians=["median"], weight="count")
-        sink.write(medians.select("study_id", "metric", "day", "n", "median"), epoch)
-
-    (
-        hist.writeStream.foreachBatch(close_days)
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return sink.read_all(spark, DAY_SCHEMA).drop("epoch")
+        return quantile_table(days, "v", ["study_id", "metric", "day"], medians=["median"], weight="count")
+
+    return _run_to_updates(hist, ["study_id", "metric", "day"], ["n", "median"], base, "append", close_days)

@@ -115,10 +115,9 @@ def test_odd_tables(spark, data_root):
         _same(job(spark, data_dir).toPandas(), _duck(data_dir).execute(sql).df())
 
 
-def test_release_rerun_gives_same_rows(spark, small_data, scratch_dir):
-    out = f"{scratch_dir}/release"
-    first = releases.noisy_readings_release(spark, small_data, out_dir=out).toPandas()
-    second = releases.noisy_readings_release(spark, small_data, out_dir=out).toPandas()
+def test_release_rerun_gives_same_rows(spark, small_data):
+    first = releases.noisy_readings_release(spark, small_data, table="release_rerun").toPandas()
+    second = releases.noisy_readings_release(spark, small_data, table="release_rerun").toPandas()
     key = ["reading_id"]
     first = first.sort_values(key).reset_index(drop=True)
     second = second.sort_values(key).reset_index(drop=True)
@@ -126,19 +125,19 @@ def test_release_rerun_gives_same_rows(spark, small_data, scratch_dir):
     pd.testing.assert_frame_equal(first, second)
 
 
-def test_median_upsert_equals_full_recompute(spark, small_data, scratch_dir):
-    got = releases.median_results_upsert(spark, small_data, out_dir=f"{scratch_dir}/store").toPandas()
+def test_median_upsert_equals_full_recompute(spark, small_data):
+    got = releases.median_results_upsert(spark, small_data, table="medians_of_two_loads").toPandas()
     want = measures.median_by_study_metric(spark, small_data).toPandas()
     _same(got[want.columns.tolist()], want)
 
 
-def test_median_upsert_rerun_leaves_same_table(spark, small_data, scratch_dir):
+def test_median_upsert_rerun_leaves_same_table(spark, small_data):
     """Applying the second load again (as after a stop) leaves the stored table unchanged."""
     from pyspark.sql import functions as F
 
     from rankstats.plans.common import utc_instant
 
-    store = releases.MedianStore(spark, f"{scratch_dir}/rerun")
+    store = releases.MedianStore(spark, "medians_rerun")
     readings = releases.read_table(spark, small_data, "readings")
     cutoff = utc_instant("2026-01-01 00:00:00")
     store.load(readings.filter(F.col("loaded_at") < cutoff), "first", [])

@@ -54,7 +54,7 @@ def test_number_lines_stream_equals_batch_and_survives_rerun(spark, split_data,
     out = f"{scratch_dir}/numbers"
     first = streaming.stream_read_number_lines(spark, split_data, out_dir=out, max_files_per_trigger=1).toPandas()
     again = streaming.stream_read_number_lines(spark, split_data, out_dir=out, max_files_per_trigger=1).toPandas()
-    want = files.read_number_lines(spark, split_data, out_dir=f"{scratch_dir}/batch").toPandas()
+    want = files.read_number_lines(spark, split_data).toPandas()
     key = ["line_id"]
     pd.testing.assert_frame_equal(_sorted(first, key), _sorted(want, key), check_dtype=False)
     pd.testing.assert_frame_equal(_sorted(again, key), _sorted(want, key), check_dtype=False)
@@ -62,7 +62,7 @@ def test_number_lines_stream_equals_batch_and_survives_rerun(spark, split_data,
 
 def test_pair_lines_stream(spark, split_data, scratch_dir):
     got = streaming.stream_read_pair_lines(spark, split_data, out_dir=scratch_dir, max_files_per_trigger=2).toPandas()
-    want = files.read_pair_lines(spark, split_data, out_dir=f"{scratch_dir}/batch").toPandas()
+    want = files.read_pair_lines(spark, split_data).toPandas()
     pd.testing.assert_frame_equal(_sorted(got, ["line_id"]), _sorted(want, ["line_id"]), check_dtype=False)
     counts = streaming.stream_pair_file_validation_counts(spark, split_data, out_dir=f"{scratch_dir}/v", max_files_per_trigger=1)
     batch = files.pair_file_validation(spark, split_data).drop("strict_ok")
@@ -105,7 +105,7 @@ def test_stream_resumes_with_new_files(spark, small_data, scratch_dir):
     streaming.stream_read_number_lines(spark, landing, out_dir=out)
     second.write.mode("append").parquet(f"{landing}/number_lines.parquet")
     got = streaming.stream_read_number_lines(spark, landing, out_dir=out).toPandas()
-    batch = files.read_number_lines(spark, small_data, out_dir=f"{scratch_dir}/b").toPandas()
+    batch = files.read_number_lines(spark, small_data).toPandas()
     pd.testing.assert_frame_equal(_sorted(got, ["line_id"]), _sorted(batch, ["line_id"]), check_dtype=False)
 
 

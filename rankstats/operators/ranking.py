@@ -74,6 +74,7 @@ def sorted_position(
     by: Sequence[str] = (),
     output: str = "position",
     sizes: DataFrame | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """Add the 0-based position in (value, tiebreak) ascending order within ``by`` groups.
 
@@ -85,7 +86,8 @@ def sorted_position(
     by = list(by)
     key = "_sp_value"
     base = df.withColumn(key, F.when(is_usable(value), normalize_zero(value)))
-    split = plan_split(df if sizes is None else sizes, by)
+    if split is None:
+        split = plan_split(df if sizes is None else sizes, by)
     usable = base.filter(F.col(key).isNotNull()).withColumn("_sp_one", F.lit(1))
     within = running_totals(usable, by + [key], tiebreak, ["_sp_one"], split=split)
     below = value_ranks(base, key, by, split=split).select(*by, key, "below")

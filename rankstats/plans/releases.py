@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.functions.values import clean_metric
-from rankstats.operators.quantiles import median
+from rankstats.functions.values import clean_metric, is_finite, is_usable
+from rankstats.operators.prefix import join_on
+from rankstats.operators.quantiles import median, median_absolute_deviation
 from rankstats.plans.common import unique_pairs, unique_readings, unique_rows, utc_instant
 from rankstats.plans.noise import SEED, P, M, noisy_pairs
 from rankstats.operators.noise import add_noise
+from rankstats.sources.lines import parse_pairs
 from rankstats.sources.outputs import own_name, replace_table
 from rankstats.sources.tables import read_table
 
@@ -68,6 +70,64 @@ def noisy_pairs_release(
     return replace_table(rows, table or own_name("noisy_pairs_release", data_dir))
 
 
+# A reading is an outlier if its score is larger. The factors make scores of normally spread
+# values comparable with standard deviations, whichever measure of spread is used.
+OUTLIER_SCORE = 3.5
+PER_MEDIAN_DEVIATION = 0.6745
+PER_MEAN_DEVIATION = 1 / 1.2533
+
+
+def scored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique readings as given, with ``name`` (clean metric), ``median``, ``mad``, ``score`` and ``outlier``.
+
+    ``score`` is the distance from the group's median in units of its spread: the median
+    deviation or, where that is 0, the mean deviation. A group without two different finite
+    values has no scores.
+    """
+    by = ["study_id", "name"]
+    rows = unique_readings(spark, data_dir).withColumn("name", clean_metric("metric"))
+    sizes = read_table(spark, data_dir, "readings").withColumn("name", clean_metric("metric"))
+    spread = median_absolute_deviation(rows, "value", by, sizes=sizes).drop("n")
+    distance = F.col("value") - F.col("median")
+    mean = join_on(rows.filter(is_finite("value")), spread, by).groupBy(*by).agg(F.avg(F.abs(distance)).alias("mean_deviation"))
+    measured = join_on(join_on(rows, spread, by, "left"), mean, by, "left")
+    score = F.when(F.col("mad") > 0, PER_MEDIAN_DEVIATION * distance / F.col("mad")).when(
+        F.col("mean_deviation") > 0, PER_MEAN_DEVIATION * distance / F.col("mean_deviation")
+    )
+    measured = measured.withColumn("score", F.when(is_usable("value"), score)).drop("mean_deviation")
+    return measured.withColumn("outlier", F.coalesce(F.abs("score") > OUTLIER_SCORE, F.lit(False)))
+
+
+def outlier_readings_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Set aside readings far from their study's median for the metric; returns those.
+
+    One write sends every reading to the outliers or to the others, so none can be in both or
+    in neither, also after a stop. ``<table>_quarantine`` and ``<table>_kept`` show the two.
+    """
+    table = table or own_name("screened_readings", data_dir)
+    replace_table(scored_readings(spark, data_dir), table, ["outlier"])
+    given = ", ".join(read_table(spark, data_dir, "readings").columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {table}_kept AS SELECT {given} FROM {table} WHERE NOT outlier")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table}_quarantine AS "
+        f"SELECT reading_id, study_id, name AS metric, value, median, mad, score FROM {table} WHERE outlier"
+    )
+    return spark.table(f"{table}_quarantine")
+
+
+def study_pairs_text_export(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write each study's complete observations as lines ``x<TAB>y``, and return them as read back.
+
+    Files have no header and lie in one folder per study (``study_id=...``), so a correlation
+    job can take a single study's. ``spark.table(table).inputFiles()`` lists them. Doubles are
+    written with as many digits as it takes to read the same double again.
+    """
+    pairs = unique_pairs(spark, data_dir).filter(is_usable("x") & is_usable("y"))
+    lines = pairs.select(F.concat_ws("\t", F.col("x").cast("string"), F.col("y").cast("string")).alias("value"), "study_id")
+    written = replace_table(lines, table or own_name("study_pairs_text", data_dir), ["study_id"], source="text")
+    return parse_pairs(written).select("study_id", "x", "y")
+
+
 class MedianStore:
     """A stored table of exact study-metric medians, updated load by load.
 
@@ -137,6 +197,30 @@ FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id)
 """
 
 
+STUDY_PAIRS_TEXT_EXPORT_SQL = """
+WITH p AS (SELECT * FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id) = 1)
+SELECT study_id, x, y FROM p WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
+"""
+
+OUTLIER_READINGS_QUARANTINE_SQL = """
+WITH r AS (
+    SELECT reading_id, study_id, lower(trim(metric)) AS metric, value
+    FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+),
+m AS (SELECT study_id, metric, median(value) AS median FROM r WHERE isfinite(value) GROUP BY ALL),
+d AS (
+    SELECT study_id, metric, any_value(median) AS median, median(abs(value - median)) AS mad, avg(abs(value - median)) AS a
+    FROM r JOIN m USING (study_id, metric) WHERE isfinite(value) GROUP BY ALL
+),
+s AS (
+    SELECT reading_id, study_id, metric, value, median, mad,
+           CASE WHEN mad > 0 THEN 0.6745 * (value - median) / mad WHEN a > 0 THEN (value - median) / (1.2533 * a) END AS score
+    FROM r JOIN d USING (study_id, metric) WHERE NOT isnan(value)
+)
+SELECT * FROM s WHERE abs(score) > 3.5
+"""
+
+
 def _release_sql():
     from rankstats.plans.noise import noisy_sql
 

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.values import is_usable
+from rankstats.operators.changes import change_point
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
 from rankstats.operators.prefix import plan_split
 from rankstats.operators.ranking import value_histogram, value_ranks
+from rankstats.operators.slopes import median_slope
 from rankstats.plans.common import clean_readings, raw_readings
 
 GROUP = ["study_id", "metric"]
 PAIR = ["study_id", "metric_a", "metric_b"]
+MICROS_PER_DAY = 86_400_000_000
 
 
 def subject_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,22 @@ def trend_kendall_by_study_metric(spark: SparkSession, data_dir: str) -> DataFra
     return counts.select(*GROUP, "n", (F.col("concordant") - F.col("discordant")).alias("s"), tau_b.alias("tau_b"))
 
 
+def trend_slope_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each study's metric drifts: the median slope per day over all pairs of readings.
+
+    Outliers barely move it. ``pairs`` counts pairs of finite readings taken at different times.
+    """
+    rows = clean_readings(spark, data_dir, extra=["taken_at"]).withColumn("t", F.unix_micros("taken_at"))
+    found = median_slope(rows, "t", "value", GROUP)
+    return found.select(*GROUP, "n", "pairs", (F.col("slope") * MICROS_PER_DAY).alias("slope_per_day"))
+
+
+def change_point_by_study_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each study's metric shifted to another level, with the medians before and after."""
+    rows = clean_readings(spark, data_dir, extra=["taken_at"])
+    return change_point(rows, "taken_at", "value", GROUP, sizes=raw_readings(spark, data_dir))
+
+
 def study_difference_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: whether its studies differ in level, by the Kruskal-Wallis rank comparison.
 
@@ -173,6 +192,40 @@ SELECT g.study_id, g.metric, coalesce(st.n, 0) AS n, coalesce(st.c - st.d, 0) AS
 FROM g LEFT JOIN st USING (study_id, metric)
 """
 
+TREND_SLOPE_BY_STUDY_METRIC_SQL = f"""
+WITH {_READINGS},
+f AS (SELECT * FROM c WHERE isfinite(v)),
+s AS (
+    SELECT a.study_id, a.metric, count(*) AS pairs, median((b.v - a.v) / ((b.t - a.t) / 86400e6)) AS slope_per_day
+    FROM f a JOIN f b ON a.study_id = b.study_id AND a.metric = b.metric AND a.t < b.t GROUP BY ALL
+),
+k AS (SELECT study_id, metric, count(*) AS n FROM f GROUP BY ALL)
+SELECT g.study_id, g.metric, coalesce(n, 0) AS n, coalesce(pairs, 0) AS pairs, slope_per_day
+FROM g LEFT JOIN k USING (study_id, metric) LEFT JOIN s USING (study_id, metric)
+"""
+
+CHANGE_POINT_BY_STUDY_METRIC_SQL = f"""
+WITH {_READINGS},
+k AS (
+    SELECT *, count(*) OVER p AS n,
+           2 * rank() OVER (PARTITION BY study_id, metric ORDER BY v) + count(*) OVER (PARTITION BY study_id, metric, v) - 1 AS r
+    FROM c WINDOW p AS (PARTITION BY study_id, metric)
+),
+u AS (
+    SELECT study_id, metric, n, taken_at,
+           abs(sum(r) OVER w - count(*) OVER w * (n + 1)) AS u
+    FROM k WINDOW w AS (PARTITION BY study_id, metric ORDER BY taken_at RANGE UNBOUNDED PRECEDING)
+),
+b AS (SELECT study_id, metric, any_value(n) AS n, max(u)::BIGINT AS statistic, min_by(taken_at, (-u, taken_at)) AS t FROM u GROUP BY ALL),
+m AS (
+    SELECT study_id, metric, median(c.v) FILTER (WHERE c.taken_at <= b.t) AS median_before, median(c.v) FILTER (WHERE c.taken_at > b.t) AS median_after
+    FROM c JOIN b USING (study_id, metric) WHERE statistic > 0 GROUP BY ALL
+)
+SELECT g.study_id, g.metric, coalesce(n, 0) AS n, statistic, CASE WHEN statistic > 0 THEN t END AS last_before,
+       least(1, 2 * exp(-6 * pow(statistic, 2) / (pow(n, 3) + pow(n, 2)))) AS p_value, median_before, median_after
+FROM g LEFT JOIN b USING (study_id, metric) LEFT JOIN m USING (study_id, metric)
+"""
+
 STUDY_DIFFERENCE_BY_METRIC_SQL = f"""
 WITH {_READINGS},
 k AS (

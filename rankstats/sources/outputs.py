@@ -28,6 +28,13 @@ def own_name(name: str, data_dir: str) -> str:
     return f"{name}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so later steps don't compute it again."""
+    path = f"{work_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = (), source: str = "parquet") -> DataFrame:
     """Write ``df`` as the catalog's ``table``, in place of what it held; returns the written rows.
 

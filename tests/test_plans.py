@@ -35,6 +35,10 @@ CASES = [
     (pairs.spearman_by_study_month, pairs.SPEARMAN_BY_STUDY_MONTH_SQL),
     (pairs.kendall_tau_b_by_metric_pair_month, pairs.KENDALL_TAU_B_BY_METRIC_PAIR_MONTH_SQL),
     (trends.study_difference_by_metric, trends.STUDY_DIFFERENCE_BY_METRIC_SQL),
+    (trends.trend_slope_by_study_metric, trends.TREND_SLOPE_BY_STUDY_METRIC_SQL),
+    (trends.change_point_by_study_metric, trends.CHANGE_POINT_BY_STUDY_METRIC_SQL),
+    (releases.outlier_readings_quarantine, releases.OUTLIER_READINGS_QUARANTINE_SQL),
+    (releases.study_pairs_text_export, releases.STUDY_PAIRS_TEXT_EXPORT_SQL),
     (releases.median_results_upsert_rerun, measures.MEDIAN_BY_STUDY_METRIC_SQL),
     (pairs.rank_differences_pairs, pairs.RANK_DIFFERENCES_PAIRS_SQL),
     (pairs.top_rank_disagreements, pairs.TOP_RANK_DISAGREEMENTS_SQL),
@@ -111,6 +115,10 @@ def test_odd_tables(spark, data_root):
         (pairs.concordance_counts_by_study, pairs.CONCORDANCE_COUNTS_BY_STUDY_SQL),
         (pairs.spearman_by_study, pairs.SPEARMAN_BY_STUDY_SQL),
         (measures.sorted_position_readings, measures.SORTED_POSITION_READINGS_SQL),
+        (trends.trend_slope_by_study_metric, trends.TREND_SLOPE_BY_STUDY_METRIC_SQL),
+        (trends.change_point_by_study_metric, trends.CHANGE_POINT_BY_STUDY_METRIC_SQL),
+        (releases.outlier_readings_quarantine, releases.OUTLIER_READINGS_QUARANTINE_SQL),
+        (releases.study_pairs_text_export, releases.STUDY_PAIRS_TEXT_EXPORT_SQL),
     ]:
         _same(job(spark, data_dir).toPandas(), _duck(data_dir).execute(sql).df())
 
@@ -145,3 +153,21 @@ def test_median_upsert_rerun_leaves_same_table(spark, small_data):
     twice = store.load(readings.filter(F.col("loaded_at") >= cutoff), "second", ["first"]).toPandas()
     _same(once, twice)
     _same(twice, measures.median_by_study_metric(spark, small_data).toPandas()[once.columns.tolist()])
+
+
+def test_every_reading_is_kept_or_quarantined_once(spark, small_data):
+    for _ in range(2):  # a rerun replaces both tables
+        releases.outlier_readings_quarantine(spark, small_data, table="screened")
+        kept, aside = (spark.table(f"screened_{part}").select("reading_id") for part in ("kept", "quarantine"))
+        ids = releases.read_table(spark, small_data, "readings").select("reading_id").distinct()
+        both = kept.union(aside)
+        assert aside.count() > 0 and both.count() == ids.count() == both.distinct().count()
+        assert both.join(ids, "reading_id").count() == ids.count()
+
+
+def test_one_studys_text_files_feed_the_correlation_job(spark, small_data):
+    pairs = releases.study_pairs_text_export(spark, small_data, table="pair_texts").cache()
+    study = pairs.groupBy("study_id").count().orderBy("study_id").first()
+    folder = {f.rsplit("/", 1)[0] for f in spark.table("pair_texts").inputFiles() if f"study_id={study.study_id}/" in f}
+    assert len(folder) == 1
+    assert files.folder_correlation(spark, folder.pop()).first().n == study["count"]

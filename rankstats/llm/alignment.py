@@ -6,9 +6,9 @@ running along both lists of ends at once:
 
 * As long as tokens pair up one to one, both lists are equal at the current shift between
   them. Stretches of doubling length are compared whole and skipped.
-* Where a stretch differs, halving it finds the first difference. From there the list that is
-  behind moves on until both ends meet again, which closes an irregular group and gives the
-  new shift.
+* Where a stretch differs, it is halved, and the last few tokens are looked at one by one, to
+  find the first difference. From there the list that is behind moves on until both ends meet
+  again, which closes an irregular group and gives the new shift.
 
 Tokens whose bytes overlap are linked. How often two ids are linked in the whole corpus tells
 reliable translations of a token from chance ones. Links are counted by pair of ids. The
@@ -37,6 +37,9 @@ from rankstats.llm.tables import limit_batches, written
 # Pairs of ids with at least this share of all links are common: there are at most 2^19.
 COMMON_SHARE = 2**-19
 
+# Tokens in the shortest stretch that is compared whole.
+_STRETCH = 8
+
 # The byte-level vocabulary's own rule for cutting a text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -64,16 +67,18 @@ def open_tokens(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[i
     at, shift, size = 0, 0, len(a_ends)
     a_open, around_a, b_open, around_b = [], [], [], []
     while True:
-        width = 1
+        width = _STRETCH
         while at < size and a_ends[at : at + width] == b_ends[at + shift : at + shift + width]:
             at += width
             width *= 2
         if at >= size:
             return a_open, around_a, b_open, around_b
-        while width > 1:
+        while width > _STRETCH:
             width //= 2
             if a_ends[at : at + width] == b_ends[at + shift : at + shift + width]:
                 at += width
+        while a_ends[at] == b_ends[at + shift]:
+            at += 1
         other = at + shift
         a, b = a_ends[at], b_ends[other]
         while a != b:
@@ -102,7 +107,7 @@ class ByteEncoder:
     """Encodes with a byte-level vocabulary; special tokens' strings are plain text.
 
     ``tokenizer`` holds the JSON of the ``tokenizers`` library, whose ids follow the order of
-    merges. ``bytes_of`` has each id's bytes.
+    merges. ``sizes`` has each id's length in bytes.
     """
 
     def __init__(self, tokenizer: str):
@@ -113,14 +118,32 @@ class ByteEncoder:
         self.fast = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.steady = Tokenizer.from_str(tokenizer)
         self.steady.encode_special_tokens = True
-        self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
+        self.sizes = [0] * (max(vocabulary.values()) + 1)
         for token, i in ranks.items():
-            self.bytes_of[i] = token
+            self.sizes[i] = len(token)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) > _LONG_RUN and max(map(len, _RUNS.findall(text))) > _LONG_RUN:
-            return self.steady.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.steady.encode(text, add_special_tokens=False).ids)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+
+
+class PieceEncoder(PrefixTableEncoder):
+    """Keeps each unit's ids as bytes. New words behind a space go to the library, a text's at once."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self.new: dict[str, list[int]] = {}
+
+    def compute(self, unit: str) -> bytes:
+        return np.array(self.new.get(unit) or super().compute(unit), np.int32).tobytes()
+
+    def encode_normal(self, normal: str) -> np.ndarray:
+        """The ids of a normalised text."""
+        units = self.units.findall(normal)
+        new = [u for u in set(units) if u not in self and u not in self.aside and u[0] == SPACE and u[1:2] not in ("", SPACE)]
+        self.new = dict(zip(new, self.processor.encode([u[1:] for u in new], num_threads=1)))
+        return np.frombuffer(b"".join(map(self.__getitem__, units)), np.int32).astype(np.int64)
 
 
 class TokenAligner:
@@ -128,42 +151,39 @@ class TokenAligner:
 
     def __init__(self, tokenizer: str, model: bytes):
         self.a = ByteEncoder(tokenizer)
-        self.b = PrefixTableEncoder(model)
+        self.b = PieceEncoder(model)
         pieces = self.b.processor
-        self.a_bytes = self.a.bytes_of
-        self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace(SPACE, " ").encode()
-            for i, piece in ((i, pieces.id_to_piece(i)) for i in range(pieces.get_piece_size()))
-        ]
+        whole = [pieces.id_to_piece(i).replace(SPACE, " ").encode() for i in range(pieces.get_piece_size())]
+        self.a_sizes = np.array(self.a.sizes)
+        self.b_sizes = np.array([1 if pieces.is_byte(i) else len(piece) for i, piece in enumerate(whole)])
         # Each id as it is written inside a group and at the end of its side.
-        self.names = [f"{i}{sign}" for i in range(len(self.a_bytes)) for sign in ",|"]
-        self.names += [f"{i}{sign}" for i in range(len(self.b_bytes)) for sign in ",;"]
-        self.a_sizes, self.b_sizes = (np.array(list(map(len, b)), np.int64) for b in (self.a_bytes, self.b_bytes))
+        self.names = [f"{i}{sign}" for i in range(len(self.a_sizes)) for sign in ",|"]
+        self.names += [f"{i}{sign}" for i in range(len(self.b_sizes)) for sign in ",;"]
 
     def align(self, text: str | None) -> tuple:
         """One row of ``_COLUMNS``."""
         none = np.zeros(0, np.int64)
         if not text:
             return 0, 0, 0, "", none, none
-        whole = (" " + text).encode()
-        a, b = self.a.encode(" " + text), self.b.encode(text)
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        # Tokens of A always give the text back, and those of B the normalised text.
+        normal = self.b.processor.normalize(text)
+        if normal.replace(SPACE, " ") != " " + text:
             return 0, 0, 0, "", none, none
-        a_ids, b_ids = np.array(a), np.array(b)
-        ends = self.a_sizes[a_ids].cumsum().tolist(), self.b_sizes[b_ids].cumsum().tolist()
+        a, b = self.a.encode(" " + text), self.b.encode_normal(normal)
+        ends = self.a_sizes[a].cumsum().tolist(), self.b_sizes[b].cumsum().tolist()
         a_open, around_a, b_open, around_b = (np.array(c, np.int64) for c in open_tokens(*ends))
         a_closes, b_closes = np.ones(len(a), bool), np.ones(len(b), bool)
         a_closes[a_open] = b_closes[b_open] = False
         a_last, b_last = np.flatnonzero(a_closes), np.flatnonzero(b_closes)
 
-        linked = a_ids[np.concatenate([a_last, a_open, around_b])], b_ids[np.concatenate([b_last, around_a, b_open])]
-        pairs, times = np.unique(linked[0] * len(self.b_bytes) + linked[1], return_counts=True)
+        linked = a[np.concatenate([a_last, a_open, around_b])], b[np.concatenate([b_last, around_a, b_open])]
+        pairs, times = np.unique(linked[0] * len(self.b_sizes) + linked[1], return_counts=True)
 
         # A group is written as its tokens of A, then those of B.
         names = np.empty(len(a) + len(b), np.int64)
         b_before = np.concatenate([[0], b_last[:-1] + 1])
-        names[np.arange(len(a)) + np.repeat(b_before, np.diff(a_last, prepend=-1))] = 2 * a_ids + a_closes
-        names[np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))] = 2 * (len(self.a_bytes) + b_ids) + b_closes
+        names[np.arange(len(a)) + np.repeat(b_before, np.diff(a_last, prepend=-1))] = 2 * a + a_closes
+        names[np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))] = 2 * (len(self.a_sizes) + b) + b_closes
         groups = "".join(map(self.names.__getitem__, names.tolist()))[:-1]
         return len(a), len(b), len(a_last), groups, pairs, times
 

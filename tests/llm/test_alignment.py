@@ -118,4 +118,4 @@ def test_byte_ids_equal_the_library(libraries):
     encoder = ByteEncoder(read_byte_tokenizer())
     for _ in range(5000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
-        assert encoder.encode(text) == libraries[0].encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == libraries[0].encode(text, add_special_tokens=False).ids

@@ -93,6 +93,8 @@ def train_chain(texts: pa.Array, labels: Mapping[str, np.ndarray]) -> ToxicityCh
     fold = np.arange(len(rows)) % FOLDS
     count = len(labels)
     chain = ToxicityChain(list(labels), np.zeros((BUCKETS, count), np.float32), np.zeros((count, count)), np.zeros(count))
+    if not rows:
+        return chain
     earlier = np.zeros((len(rows), 0))
     for c, y in enumerate(labels.values()):
         unseen = np.zeros(len(rows))

@@ -44,3 +44,10 @@ def test_toxicity_of_unseen_documents(spark):
     right = found.filter("toxic is not null").agg(F.avg(((F.col("p") >= 0.5) == (F.col("toxic") == 1)).cast("int")))
     assert right.first()[0] > 0.95
     assert toxicity.fit(docs.limit(0), labels.limit(0)).categories == ["toxic"]
+
+
+def test_toxicity_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words " * 300, "en"), (2, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
+    chain = toxicity.fit(docs, labels)
+    assert [r.p["toxic"] for r in docs.select(chain.score("text").alias("p")).collect()] == [0.5, 0.5]

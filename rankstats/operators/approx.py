@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.correlation import pair_counts_from_cells, tau_columns
+from rankstats.operators.correlation import pair_counts_from_cells, rank_sums_from_cells, spearman_columns, tau_columns
 from rankstats.operators.prefix import bucket_of, join_on, plan_split
 
 DEFAULT_ACCURACY = 10_000
@@ -86,9 +86,9 @@ def approx_rank_correlation(
     """Approximate Spearman and Kendall tau-b per group from quantile bins.
 
     x and y are each replaced by their quantile bin (``bins`` bins from one sketch per
-    group), which keeps order up to ties inside a bin. Spearman's rho is Pearson's
-    correlation of the approximate percentiles; Kendall's tau-b is counted exactly over
-    at most bins x bins weighted cells, so its cost no longer depends on the group size.
+    group), which keeps order up to ties inside a bin. Both correlations are then exact
+    for the bins: Spearman's rho from the bins' average ranks, Kendall's tau-b from pairs
+    of at most bins x bins weighted cells, so the cost no longer depends on the group size.
     Output: ``by..., n, rho, tau_b``.
     """
     by = list(by)
@@ -108,11 +108,11 @@ def approx_rank_correlation(
     )
     cells = binned.groupBy(*by, "bx", "by_").agg(F.count(F.lit(1)).alias("w"))
     # At most bins x bins cells per group; size groups from the input rows, which bound them.
-    counts = pair_counts_from_cells(cells, "bx", "by_", by, split=plan_split(df, by))
+    split = plan_split(df, by)
+    counts = pair_counts_from_cells(cells, "bx", "by_", by, split=split)
     _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
-    rho = binned.groupBy(*by).agg(
-        F.try_divide(
-            F.covar_pop("bx", "by_"), F.stddev_pop("bx") * F.stddev_pop("by_")
-        ).alias("rho")
+    sums = rank_sums_from_cells(cells, "bx", "by_", by, split=split)
+    _, rho = spearman_columns(F.col("n"), F.col("sum_d2"), F.col("sx"), F.col("sy"))
+    return join_on(counts.select(*by, "n", tau_b.alias("tau_b")), sums.select(*by, rho.alias("rho")), by, "left").select(
+        *by, "n", "rho", "tau_b"
     )
-    return join_on(counts.select(*by, "n", tau_b.alias("tau_b")), rho, by, "left").select(*by, "n", "rho", "tau_b")

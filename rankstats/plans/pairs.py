@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankstats.functions.values import is_usable, utc_month
+from rankstats.functions.values import clean_metric, is_finite, is_usable, utc_month
 from rankstats.operators.correlation import PAIR_COUNTS, concordance_counts, spearman, tau_columns
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
 from rankstats.operators.ranking import rank_pairs
 from rankstats.operators.prefix import plan_split
-from rankstats.plans.common import raw_pairs, study_metric_pairs, unique_pairs
+from rankstats.plans.common import clean_readings, raw_pairs, raw_readings, study_metric_pairs, unique_pairs
 from rankstats.sources.tables import read_table
 
 STUDY = ["study_id"]
@@ -150,6 +150,30 @@ def top_rank_disagreements(spark: SparkSession, data_dir: str, top: int = 10) ->
     return out.select("study_id", F.col("place").cast("int").alias("place"), "obs_id", "rank_x", "rank_y", "abs_d")
 
 
+def subject_agreement_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a study's readings and paired observations agree, subject by subject.
+
+    A subject's level is the median of its finite readings of the study's x metric, and that of
+    its finite x among the pairs. ``median_difference`` (pairs minus readings) and ``rho``
+    compare both levels over the ``n`` subjects that have them.
+    """
+    subject = ["study_id", "subject_id"]
+    studies = read_table(spark, data_dir, "studies").select("study_id", "x_metric")
+    named = studies.select("study_id", clean_metric("x_metric").alias("metric"))
+    readings = clean_readings(spark, data_dir, extra=["subject_id"]).filter(is_finite("value")).join(named, ["study_id", "metric"])
+    observed = unique_pairs(spark, data_dir, extra=["subject_id"]).filter(is_finite("x"))
+    levels = median(readings, "value", subject, "reading_level", sizes=raw_readings(spark, data_dir)).drop("n")
+    paired = median(observed, "x", subject, "paired_level", sizes=raw_pairs(spark, data_dir)).drop("n")
+    both = join_on(levels, paired, subject).withColumn("difference", F.col("paired_level") - F.col("reading_level"))
+    split = plan_split(raw_pairs(spark, data_dir), ["study_id"])
+    middle = median(both, "difference", ["study_id"], "median_difference", split=split)
+    rho = spearman(both, "paired_level", "reading_level", ["study_id"], split=split).drop("n", "rho")
+    found = join_on(join_on(studies, middle, ["study_id"], "left"), rho, ["study_id"], "left")
+    return found.select(
+        "study_id", "x_metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "median_difference", F.col("rho_tie_corrected").alias("rho")
+    )
+
+
 def study_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per study: measures, medians of complete x and y, and all rank correlations."""
     studies = read_table(spark, data_dir, "studies").select("study_id", "code", "x_metric", "y_metric")
@@ -310,6 +334,31 @@ o AS (
 SELECT study_id, CAST(place AS INTEGER) AS place, obs_id, rank_x, rank_y, abs_d FROM o WHERE place <= 10
 """
 
+SUBJECT_AGREEMENT_BY_STUDY_SQL = """
+WITH r AS (
+    SELECT study_id, subject_id, lower(trim(metric)) AS metric, value
+    FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+),
+p AS (SELECT study_id, subject_id, x FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id) = 1),
+a AS (
+    SELECT study_id, subject_id, median(value) + 0.0 AS a
+    FROM r JOIN studies s USING (study_id) WHERE metric = lower(trim(x_metric)) AND isfinite(value) GROUP BY ALL
+),
+b AS (SELECT study_id, subject_id, median(x) + 0.0 AS b FROM p WHERE isfinite(x) GROUP BY ALL),
+k AS (
+    SELECT study_id, b - a AS d,
+           rank() OVER (PARTITION BY study_id ORDER BY a) + (count(*) OVER (PARTITION BY study_id, a) - 1) / 2.0 AS ra,
+           rank() OVER (PARTITION BY study_id ORDER BY b) + (count(*) OVER (PARTITION BY study_id, b) - 1) / 2.0 AS rb
+    FROM a JOIN b USING (study_id, subject_id)
+),
+g AS (
+    SELECT study_id, count(*) AS n, median(d) AS median_difference,
+           CASE WHEN var_pop(ra) > 0 AND var_pop(rb) > 0 THEN covar_pop(ra, rb) / sqrt(var_pop(ra) * var_pop(rb)) END AS rho
+    FROM k GROUP BY study_id
+)
+SELECT study_id, x_metric, coalesce(n, 0) AS n, median_difference, rho FROM studies LEFT JOIN g USING (study_id)
+"""
+
 STUDY_CORRELATION_REPORT_SQL = f"""
 WITH s AS ({spearman_sql('study_id')}),
 t AS ({pair_counts_sql('study_id')}),

@@ -64,3 +64,17 @@ def test_approx_correlations_track_exact(spark, small_data):
     both = both[both["n"] >= 30]
     assert ((both["tau_b"] - both["tau_b_approx"]).abs() < 0.05).all()
     assert isinstance(est, pd.DataFrame)
+
+
+def test_approx_spearman_of_heavy_ties(spark):
+    from rankstats.operators.approx import approx_rank_correlation
+    from rankstats.operators.correlation import spearman
+
+    # Nearly all rows share a value in each column; rare ones carry the correlation.
+    df = spark.range(20_000).selectExpr(
+        "1 AS g",
+        "IF(hash(id) % 20 = 0, double(hash(id, 1) % 3), 0D) AS x",
+        "IF(hash(id) % 20 = 0 AND hash(id, 2) % 4 <> 0, double(hash(id, 1) % 3), double(hash(id, 3) % 50 = 0)) AS y",
+    )
+    exact = spearman(df, "x", "y", ["g"]).first().rho_tie_corrected
+    assert abs(approx_rank_correlation(df, "x", "y", ["g"]).first().rho - exact) < 1e-9

@@ -146,34 +146,92 @@ def spearman(
     return out.select(*by, "n", rho.alias("rho"), corrected.alias("rho_tie_corrected"))
 
 
-def pair_counts_from_cells(
-    cells: DataFrame, x: str, y: str, by: Sequence[str], split: Split | None = None
-) -> DataFrame:
-    """``by..., n, concordant, discordant, tied_x, tied_y, tied_xy`` from weighted cells."""
-    by = list(by)
-    if split is None:
-        split = plan_split(cells, by)
+def _counting_tree(
+    cells: DataFrame, x: str, y: str, by: list[str], split: Split, totals: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tree of fan-out RADIX over the distinct x values (see the module docstring).
+
+    Returns the x values with their weight ``_tx``; every cell once per level, with its
+    ``_node`` and ``_child`` there; and per node and y the weight ``_c0, _c1...`` of each
+    child, with running sums over smaller y.
+    """
     # Dense 0-based index of each distinct x within its group.
     xs = cells.groupBy(*by, x).agg(F.sum("w").alias("_tx")).withColumn("_one", F.lit(1))
     xs = running_totals(xs, by, x, ["_one"], split=split).select(
         *by, x, "_tx", F.col("_one_before").alias("_ix"), F.col("_one_total").alias("_k")
     )
     indexed = join_on(cells, xs.select(*by, x, "_ix", "_k"), by + [x])
-    # A tree of fan-out RADIX over the indexes: ceil(log_RADIX K) levels (at least 1).
+    # ceil(log_RADIX K) levels (at least 1).
     bits = RADIX.bit_length() - 1
     levels = F.greatest(F.lit(1), F.ceil(F.log2(F.col("_k") - F.lit(0.5)) / F.lit(bits))).cast("int")
     exploded = indexed.select(
-        *by, y, "w", "_ix", F.explode(F.sequence(F.lit(0), levels - F.lit(1))).alias("_lvl")
+        *by, x, y, "w", "_ix", F.explode(F.sequence(F.lit(0), levels - F.lit(1))).alias("_lvl")
     )
     node = F.expr(f"shiftright(_ix, (_lvl + 1) * {bits})")
     child = F.expr(f"shiftright(_ix, _lvl * {bits}) & {RADIX - 1}")
+    places = exploded.select(*by, "_lvl", node.alias("_node"), x, y, "w", child.alias("_child"))
     parts = [f"_c{c}" for c in range(RADIX)]
-    per_node = (
-        exploded.select(*by, "_lvl", node.alias("_node"), y, "w", child.alias("_child"))
-        .groupBy(*by, "_lvl", "_node", y)
-        .agg(*[F.sum(F.when(F.col("_child") == c, F.col("w")).otherwise(F.lit(0))).alias(parts[c]) for c in range(RADIX)])
+    per_node = places.groupBy(*by, "_lvl", "_node", y).agg(
+        *[F.sum(F.when(F.col("_child") == c, F.col("w")).otherwise(F.lit(0))).alias(parts[c]) for c in range(RADIX)]
+    )
+    return xs, places, running_totals(per_node, by + ["_lvl", "_node"], y, parts, split=split, totals=totals)
+
+
+def cell_agreement(cells: DataFrame, x: str, y: str, by: Sequence[str] = (), split: Split | None = None) -> DataFrame:
+    """``cells`` with the weight of the other cells that each agrees and disagrees with.
+
+    Adds ``concordant`` (higher in both x and y, or lower in both), ``discordant``, ``tied_x``
+    and ``tied_y`` (equal in that column alone). The same tree as for whole groups gives them;
+    its counts are carried back to the cells.
+    """
+    by = list(by)
+    if split is None:
+        split = plan_split(cells, by)
+    xs, places, nodes = _counting_tree(cells, x, y, by, split, totals=True)
+    below = [F.col(f"_c{c}_before") for c in range(RADIX)]
+    above = [F.col(f"_c{c}_total") - F.col(f"_c{c}_before") - F.col(f"_c{c}") for c in range(RADIX)]
+
+    def beside(left: list[Column], right: list[Column]) -> Column:
+        """Per child, ``left`` of the children before it and ``right`` of those after it."""
+        return F.array(*[sum(left[:c] + right[c + 1 :], F.lit(0)).cast("long") for c in range(RADIX)])
+
+    sums = nodes.select(*by, "_lvl", "_node", y, beside(below, above).alias("_agree"), beside(above, below).alias("_differ"))
+    met = join_on(places, sums, [*by, "_lvl", "_node", y])
+    found = met.groupBy(*by, x, y).agg(
+        F.first("w").alias("w"),
+        F.sum(F.get("_agree", F.col("_child").cast("int"))).alias("concordant"),
+        F.sum(F.get("_differ", F.col("_child").cast("int"))).alias("discordant"),
+    )
+    ys = cells.groupBy(*by, y).agg(F.sum("w").alias("_ty"))
+    found = join_on(join_on(found, xs.select(*by, x, "_tx"), [*by, x]), ys, [*by, y])
+    ties = [(F.col("_tx") - F.col("w")).alias("tied_x"), (F.col("_ty") - F.col("w")).alias("tied_y")]
+    return found.select(*by, x, y, "w", "concordant", "discordant", *ties)
+
+
+def tau_without_each(cells: DataFrame, x: str, y: str, by: Sequence[str] = (), split: Split | None = None) -> DataFrame:
+    """``cell_agreement`` with its group's ``n`` and ``tau_b``, and ``tau_b_without`` one of the cell's rows."""
+    by = list(by)
+    agreement = cell_agreement(cells, x, y, by, split)
+    counts = ["concordant", "discordant", "tied_x", "tied_y"]
+    # Every pair is seen from both of its ends.
+    whole = agreement.groupBy(*by).agg(
+        F.sum("w").alias("n"), *[F.expr(f"sum(w * {c}) div 2").alias(f"_all_{c}") for c in counts]
     )
-    ran = running_totals(per_node, by + ["_lvl", "_node"], y, parts, split=split, totals=False)
+    both = join_on(agreement, whole, by)
+    _, tau_b, _ = tau_columns(F.col("n"), *[F.col(f"_all_{c}") for c in counts])
+    _, without, _ = tau_columns(F.col("n") - 1, *[F.col(f"_all_{c}") - F.col(c) for c in counts])
+    return both.select(*agreement.columns, "n", tau_b.alias("tau_b"), without.alias("tau_b_without"))
+
+
+def pair_counts_from_cells(
+    cells: DataFrame, x: str, y: str, by: Sequence[str], split: Split | None = None
+) -> DataFrame:
+    """``by..., n, concordant, discordant, tied_x, tied_y, tied_xy`` from weighted cells."""
+    by = list(by)
+    if split is None:
+        split = plan_split(cells, by)
+    xs, _, ran = _counting_tree(cells, x, y, by, split, totals=False)
+    parts = [f"_c{c}" for c in range(RADIX)]
     # Children i < j of one node: a cell in j with a larger y than a cell in i is concordant.
     conc = F.lit(0)
     disc = F.lit(0)

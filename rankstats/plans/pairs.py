@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankstats.functions.values import clean_metric, is_finite, is_usable, utc_month
-from rankstats.operators.correlation import PAIR_COUNTS, concordance_counts, spearman, tau_columns
+from rankstats.functions.values import clean_metric, is_finite, is_usable, normalize_zero, utc_month
+from rankstats.operators.correlation import (
+    PAIR_COUNTS,
+    complete_cells,
+    concordance_counts,
+    spearman,
+    tau_columns,
+    tau_without_each,
+)
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median
 from rankstats.operators.ranking import rank_pairs
@@ -150,6 +157,38 @@ def top_rank_disagreements(spark: SparkSession, data_dir: str, top: int = 10) ->
     return out.select("study_id", F.col("place").cast("int").alias("place"), "obs_id", "rank_x", "rank_y", "abs_d")
 
 
+def _influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    cells = complete_cells(unique_pairs(spark, data_dir), "x", "y", STUDY)
+    return tau_without_each(cells, "x", "y", STUDY, split=plan_split(raw_pairs(spark, data_dir), STUDY))
+
+
+def kendall_influence_by_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With how many others of its study each observation agrees, and Kendall's tau-b without it.
+
+    Incomplete observations are given with NULLs.
+    """
+    rows = unique_pairs(spark, data_dir).select("obs_id", "study_id", normalize_zero("x").alias("x"), normalize_zero("y").alias("y"))
+    found = join_on(rows, _influence(spark, data_dir), ["study_id", "x", "y"], "left")
+    return found.select("obs_id", "study_id", "concordant", "discordant", "tau_b_without")
+
+
+def kendall_standard_error_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's tau-b with its standard error, from leaving out one observation at a time."""
+    # Squares are taken around tau-b, next to which all values lie, so none is lost to rounding.
+    off = F.col("tau_b_without") - F.col("tau_b")
+    sums = _influence(spark, data_dir).groupBy("study_id").agg(
+        F.first("tau_b").alias("tau_b"),
+        F.bool_and(off.isNotNull()).alias("defined"),
+        F.sum(F.col("w") * off).alias("sum"),
+        F.sum(F.col("w") * off * off).alias("squares"),
+    )
+    complete = F.count(F.when(is_usable("x") & is_usable("y"), 1))
+    groups = unique_pairs(spark, data_dir).groupBy("study_id").agg(complete.alias("n"))
+    spread = F.greatest(F.lit(0.0), F.col("squares") - F.col("sum") * F.col("sum") / F.col("n"))
+    error = F.when(F.col("defined"), F.sqrt((F.col("n") - 1) / F.col("n") * spread))
+    return join_on(groups, sums, STUDY, "left").select("study_id", "n", "tau_b", error.alias("standard_error"))
+
+
 def subject_agreement_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a study's readings and paired observations agree, subject by subject.
 
@@ -334,6 +373,42 @@ o AS (
 SELECT study_id, CAST(place AS INTEGER) AS place, obs_id, rank_x, rank_y, abs_d FROM o WHERE place <= 10
 """
 
+_INFLUENCE = """
+p AS (SELECT obs_id, study_id, x, y FROM paired_obs QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY obs_id) = 1),
+c AS (SELECT * FROM p WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+s AS (
+    SELECT a.obs_id, a.study_id, CASE WHEN a.x < b.x THEN -1 WHEN a.x > b.x THEN 1 ELSE 0 END AS sx,
+           CASE WHEN a.y < b.y THEN -1 WHEN a.y > b.y THEN 1 ELSE 0 END AS sy
+    FROM c a JOIN c b ON a.study_id = b.study_id AND a.obs_id <> b.obs_id
+),
+i AS (
+    SELECT c.obs_id, c.study_id, count(*) FILTER (WHERE sx * sy = 1) AS c, count(*) FILTER (WHERE sx * sy = -1) AS d,
+           count(*) FILTER (WHERE sx = 0 AND sy <> 0) AS tx, count(*) FILTER (WHERE sy = 0 AND sx <> 0) AS ty
+    FROM c LEFT JOIN s USING (obs_id) GROUP BY ALL
+),
+g AS (SELECT study_id, count(*) AS n, sum(c) / 2 AS c, sum(d) / 2 AS d, sum(tx) / 2 AS tx, sum(ty) / 2 AS ty FROM i GROUP BY study_id),
+t AS (
+    SELECT i.obs_id, i.study_id, i.c, i.d, g.n, g.c + g.d + g.tx AS ax, g.c + g.d + g.ty AS ay, g.c - g.d AS diff,
+           ax - i.c - i.d - i.tx AS bx, ay - i.c - i.d - i.ty AS by_,
+           CASE WHEN g.n > 2 AND bx > 0 AND by_ > 0 THEN (diff - i.c + i.d) / sqrt(bx * by_) END AS without
+    FROM i JOIN g USING (study_id)
+)"""
+
+KENDALL_INFLUENCE_BY_OBSERVATION_SQL = f"""
+WITH {_INFLUENCE}
+SELECT obs_id, p.study_id, c AS concordant, d AS discordant, without AS tau_b_without FROM p LEFT JOIN t USING (obs_id)
+"""
+
+KENDALL_STANDARD_ERROR_BY_STUDY_SQL = f"""
+WITH {_INFLUENCE},
+e AS (
+    SELECT study_id, any_value(n) AS n, any_value(CASE WHEN ax > 0 AND ay > 0 THEN diff / sqrt(ax * ay) END) AS tau_b,
+           CASE WHEN count(without) = count(*) THEN sqrt((count(*) - 1) * var_pop(without)) END AS standard_error
+    FROM t GROUP BY study_id
+)
+SELECT study_id, coalesce(n, 0) AS n, tau_b, standard_error FROM (SELECT DISTINCT study_id FROM p) LEFT JOIN e USING (study_id)
+"""
+
 SUBJECT_AGREEMENT_BY_STUDY_SQL = """
 WITH r AS (
     SELECT study_id, subject_id, lower(trim(metric)) AS metric, value

@@ -158,3 +158,27 @@ def test_average_rank_sums(spark):
     ranks = [r["rank"] for r in out if r["rank"] is not None]
     assert sum(ranks) == 50 * 51 / 2
     assert [r for r in out if r["i"] == 99][0]["rank"] is None
+
+
+@pytest.mark.parametrize("bucket_rows", [None, 7])
+def test_agreement_of_each_cell(spark, bucket_rows):
+    import random
+
+    from rankstats.operators.correlation import cell_agreement, complete_cells
+
+    rng = random.Random(11)
+    data = {"a": [(rng.randrange(30), rng.randrange(12)) for _ in range(120)], "b": [(1, 1)] * 3, None: [(1, 2), (2, 1)]}
+    df = spark.createDataFrame([(g, float(x), float(y)) for g, p in data.items() for x, y in p], "g string, x double, y double")
+    if bucket_rows:
+        spark.conf.set("rankstats.bucketRows", str(bucket_rows))
+    try:
+        found = cell_agreement(complete_cells(df, "x", "y", ["g"]), "x", "y", ["g"]).collect()
+    finally:
+        spark.conf.unset("rankstats.bucketRows")
+    assert len(found) == sum(len(set(points)) for points in data.values())
+    for row in found:
+        signs = [(x - row.x) * (y - row.y) for x, y in data[row.g]]
+        assert row.w == data[row.g].count((row.x, row.y))
+        assert (row.concordant, row.discordant) == (sum(s > 0 for s in signs), sum(s < 0 for s in signs))
+        assert row.tied_x == sum(x == row.x and y != row.y for x, y in data[row.g])
+        assert row.tied_y == sum(y == row.y and x != row.x for x, y in data[row.g])

@@ -42,6 +42,8 @@ CASES = [
     (releases.median_results_upsert_rerun, measures.MEDIAN_BY_STUDY_METRIC_SQL),
     (pairs.rank_differences_pairs, pairs.RANK_DIFFERENCES_PAIRS_SQL),
     (pairs.top_rank_disagreements, pairs.TOP_RANK_DISAGREEMENTS_SQL),
+    (pairs.kendall_influence_by_observation, pairs.KENDALL_INFLUENCE_BY_OBSERVATION_SQL),
+    (pairs.kendall_standard_error_by_study, pairs.KENDALL_STANDARD_ERROR_BY_STUDY_SQL),
     (pairs.subject_agreement_by_study, pairs.SUBJECT_AGREEMENT_BY_STUDY_SQL),
     (pairs.study_correlation_report, pairs.STUDY_CORRELATION_REPORT_SQL),
     (files.number_line_rejects, files.NUMBER_LINE_REJECTS_SQL),

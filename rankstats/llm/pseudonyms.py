@@ -10,6 +10,8 @@ Everything is built from Spark's own expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,7 +214,15 @@ def with_pseudonyms(df: DataFrame, text: str, key: str, found: str = "pii_found"
     )
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The session's ``rankstats.pseudonymKey``; where it is unset, a new random key.
+
+    Only runs with the same key give the same pseudonyms.
+    """
+    return spark.conf.get("rankstats.pseudonymKey", None) or secrets.token_hex(16)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and how many values were."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return with_pseudonyms(docs, "text", key)
+    return with_pseudonyms(docs, "text", secret_key(spark))

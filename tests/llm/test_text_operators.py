@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankstats.llm.chat import ChatCodec, digest_conversations, escape, read_ranks, unescape
 from rankstats.llm.pieces import PrefixTableEncoder, decode_pieces, encode_pieces, read_model
-from rankstats.llm.pseudonyms import with_pseudonyms
+from rankstats.llm.pseudonyms import pseudonymised_documents, with_pseudonyms
 
 ODD_TEXTS = [None, "", " ", "  two  spaces\n\tand a tab ", "naïve 漢字 ☃ <0x0A> </s>", "the " * 3000, "x" * 5000, "▁▁a", "same", "same"]
 
@@ -125,3 +125,15 @@ def test_different_values_get_different_pseudonyms(spark):
 
 def test_vocabulary_files_come_from_the_environment():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_the_key_comes_from_a_setting_or_is_new(spark, scratch_dir):
+    # An invented phone number.
+    texts(spark, ["call 203-555-8282"]).write.parquet(f"{scratch_dir}/documents.parquet")
+    drawn = {pseudonymised_documents(spark, scratch_dir).first().text for _ in range(3)}
+    spark.conf.set("rankstats.pseudonymKey", "made up")
+    try:
+        kept = {pseudonymised_documents(spark, scratch_dir).first().text for _ in range(3)}
+    finally:
+        spark.conf.unset("rankstats.pseudonymKey")
+    assert len(drawn) == 3 and len(kept) == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rankstats.llm.contamination import contaminated_passages
 from rankstats.llm.neardup import near_duplicates
 from rankstats.llm.pieces import encode_pieces, read_model
-from rankstats.llm.pseudonyms import with_pseudonyms
+from rankstats.llm.pseudonyms import secret_key, with_pseudonyms
 from rankstats.llm.quality import THRESHOLD, score_documents
 from rankstats.llm.tables import limit_batches, small_side, written
 
@@ -43,7 +43,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and correct the length where the text changed."""
-    safe = with_pseudonyms(docs, "text", "documents", "_found")
+    safe = with_pseudonyms(docs, "text", secret_key(spark), "_found")
     length = F.when(F.col("_found") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return safe.withColumn("n_chars", length).select(docs.columns)
 

@@ -102,6 +102,28 @@ def change_point_by_study_metric(spark: SparkSession, data_dir: str) -> DataFram
     return change_point(rows, "taken_at", "value", GROUP, sizes=raw_readings(spark, data_dir))
 
 
+def device_bias_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that read too high or too low, by where their readings rank in each study.
+
+    A reading's place runs from 0 to 1 among all of its study and metric. ``mean_place`` is 0.5
+    without bias, and ``z`` how far the sum of places is from that in standard deviations.
+    """
+    rows = clean_readings(spark, data_dir, extra=["device"])
+    split = plan_split(raw_readings(spark, data_dir), GROUP)
+    off = ((F.col("rank") - 0.5) / F.col("n") - 0.5).alias("off")
+    ranks = value_ranks(rows, "value", GROUP, split=split).select(*GROUP, "value", "ties", "n", off)
+    spread = ranks.groupBy(*GROUP).agg(F.first("n").alias("n"), (F.sum(F.expr("ties * off * off")) / F.first("n")).alias("v"))
+    own = value_histogram(rows.filter("device IS NOT NULL"), "value", [*GROUP, "device"])
+    placed = join_on(own, ranks.select(*GROUP, "value", "off"), [*GROUP, "value"])
+    per_study = placed.groupBy(*GROUP, "device").agg(F.sum("ties").alias("k"), F.sum(F.expr("ties * off")).alias("off"))
+    variance = F.expr("IF(n > 1, k * (n - k) * v / (n - 1), 0D)")
+    totals = join_on(per_study, spread, GROUP).groupBy("metric", "device").agg(
+        F.count(F.lit(1)).alias("studies"), F.sum("k").alias("n"), F.sum("off").alias("off"), F.sum(variance).alias("variance")
+    )
+    z = F.when(F.col("variance") > 0, F.col("off") / F.sqrt("variance"))
+    return totals.select("metric", "device", "studies", "n", (F.col("off") / F.col("n") + 0.5).alias("mean_place"), z.alias("z"))
+
+
 def study_difference_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: whether its studies differ in level, by the Kruskal-Wallis rank comparison.
 
@@ -192,6 +214,29 @@ SELECT g.study_id, g.metric, coalesce(st.n, 0) AS n, coalesce(st.c - st.d, 0) AS
 FROM g LEFT JOIN st USING (study_id, metric)
 """
 
+DEVICE_BIAS_BY_METRIC_SQL = """
+WITH r AS (
+    SELECT study_id, lower(trim(metric)) AS metric, device, CASE WHEN value = 0 THEN 0.0 ELSE value END AS v
+    FROM readings WHERE value IS NOT NULL AND NOT isnan(value)
+    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1
+),
+p AS (
+    SELECT *, count(*) OVER (PARTITION BY study_id, metric) AS n,
+           (rank() OVER (PARTITION BY study_id, metric ORDER BY v) + (count(*) OVER (PARTITION BY study_id, metric, v) - 1) / 2.0 - 0.5)
+           / count(*) OVER (PARTITION BY study_id, metric) - 0.5 AS off
+    FROM r
+),
+q AS (SELECT *, avg(off * off) OVER (PARTITION BY study_id, metric) AS sq FROM p),
+d AS (
+    SELECT study_id, metric, device, count(*) AS k, sum(off) AS off, any_value(n) AS n, any_value(sq) AS sq
+    FROM q WHERE device IS NOT NULL GROUP BY ALL
+)
+SELECT metric, device, count(*) AS studies, sum(k)::BIGINT AS n, sum(off) / sum(k) + 0.5 AS mean_place,
+       CASE WHEN sum(CASE WHEN n > 1 THEN k * (n - k) * sq / (n - 1) ELSE 0 END) > 0
+            THEN sum(off) / sqrt(sum(CASE WHEN n > 1 THEN k * (n - k) * sq / (n - 1) ELSE 0 END)) END AS z
+FROM d GROUP BY ALL
+"""
+
 TREND_SLOPE_BY_STUDY_METRIC_SQL = f"""
 WITH {_READINGS},
 f AS (SELECT * FROM c WHERE isfinite(v)),

@@ -35,6 +35,7 @@ CASES = [
     (pairs.spearman_by_study_month, pairs.SPEARMAN_BY_STUDY_MONTH_SQL),
     (pairs.kendall_tau_b_by_metric_pair_month, pairs.KENDALL_TAU_B_BY_METRIC_PAIR_MONTH_SQL),
     (trends.study_difference_by_metric, trends.STUDY_DIFFERENCE_BY_METRIC_SQL),
+    (trends.device_bias_by_metric, trends.DEVICE_BIAS_BY_METRIC_SQL),
     (trends.trend_slope_by_study_metric, trends.TREND_SLOPE_BY_STUDY_METRIC_SQL),
     (trends.change_point_by_study_metric, trends.CHANGE_POINT_BY_STUDY_METRIC_SQL),
     (releases.outlier_readings_quarantine, releases.OUTLIER_READINGS_QUARANTINE_SQL),

@@ -46,7 +46,7 @@ _TRIED = 64
 _REMEMBERED = 500_000
 
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
-_WORDS_AT_ONCE = 100
+_WORDS_AT_ONCE = 300
 
 
 class WordEncoder:
@@ -72,13 +72,14 @@ class WordEncoder:
         """Remember the ids of ``parts``; plain words are encoded many at a time."""
         if len(self.known) > _REMEMBERED:
             self.known = {}
-        new = [part for part in parts if part not in self.known]
-        plain = [part for part in new if _PLAIN_WORD.fullmatch(part)]
-        other = [part for part in new if not _PLAIN_WORD.fullmatch(part)]
+        plain, other = [], []
+        for part in parts:
+            if part not in self.known:
+                (plain if _PLAIN_WORD.fullmatch(part) else other).append(part)
         groups = [plain[k : k + _WORDS_AT_ONCE] for k in range(0, len(plain), _WORDS_AT_ONCE)]
         for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
-            ends = np.flatnonzero(self.last[ids]) + 1
-            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(group, [0, *ends], ends))
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            self.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
         self.known.update((part, ids.tobytes()) for part, ids in zip(other, self._ids(other)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ class WordEncoder:
         texts = pc.fill_null(texts, "")
         lower = pc.ascii_lower(texts)
         # Lower-casing must not turn capitals into a special token.
-        if all(pc.sum(pc.count_substring(lower, s)) == pc.sum(pc.count_substring(texts, s)) for s in self.special):
+        if not any(pc.any(pc.match_substring(lower, token)).as_py() for token in self.special):
             texts = lower
         # A letter and the sign behind it never share a token; apart, words repeat more often.
         texts = pc.replace_substring_regex(texts, "([a-zA-ZÀ-ÖØ-öø-ÿ])([.,;:!?])", r"\1 \2")

@@ -7,10 +7,12 @@ metrics per study), never as pairs of readings.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.functions.values import is_usable
+from rankstats.functions.values import is_usable, normalize_zero
 from rankstats.operators.changes import change_point
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns
 from rankstats.operators.prefix import join_on
@@ -19,11 +21,15 @@ from rankstats.operators.prefix import plan_split
 from rankstats.operators.ranking import value_histogram, value_ranks
 from rankstats.operators.slopes import median_slope
 from rankstats.plans.common import clean_readings, raw_readings
+from rankstats.sources.outputs import stored
 
 GROUP = ["study_id", "metric"]
 PAIR = ["study_id", "metric_a", "metric_b"]
 MICROS_PER_DAY = 86_400_000_000
 
+# Least determinant of a correlation matrix that is inverted.
+SINGULAR = 1e-9
+
 
 def subject_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``study_id, subject_id, metric, level``: median per subject and metric (NULL if none)."""
@@ -63,6 +69,55 @@ def metric_kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(*PAIR, "n", tau_b.alias("tau_b"))
 
 
+def _partial_correlations(matrix: pd.DataFrame) -> pd.DataFrame:
+    """Partial correlations of one study from the products of its metrics' centred ranks."""
+    names = sorted(set(matrix["metric_a"]))
+    place = {name: i for i, name in enumerate(names)}
+    a, b = matrix["metric_a"].map(place), matrix["metric_b"].map(place)
+    products = np.zeros((len(names), len(names)))
+    products[a, b] = products[b, a] = matrix["product"]
+    spread = np.sqrt(np.diag(products))
+    out = matrix[a != b].drop(columns="product").assign(partial_rho=None)
+    if (spread > 0).all():
+        rho = products / np.outer(spread, spread)
+        if np.linalg.det(rho) >= SINGULAR:
+            inverse = np.linalg.inv(rho)
+            scale = np.sqrt(np.diag(inverse))
+            partial = np.clip(-inverse / np.outer(scale, scale), -1, 1)
+            out["partial_rho"] = partial[a[a != b], b[a != b]]
+    return out
+
+
+def partial_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and pair of its metrics: how they go together once its other metrics are accounted for.
+
+    Only the ``n`` subjects with a level for every metric of the study count. ``partial_rho`` is
+    NULL with fewer than two, if a metric never varies, or if one follows from the others.
+    """
+    levels = subject_levels(spark, data_dir)
+    metrics = raw_readings(spark, data_dir).select("study_id", "metric").distinct()
+    wanted = metrics.groupBy("study_id").agg(F.count("metric").alias("wanted"))
+    # One entry per metric of the study.
+    subjects = levels.filter("level IS NOT NULL").groupBy("study_id", "subject_id").agg(F.collect_list(F.struct("metric", "level")).alias("l"))
+    complete = join_on(subjects, wanted, ["study_id"]).filter(F.size("l") == F.col("wanted")).select("study_id", "subject_id", F.inline("l"))
+    complete = stored(complete)
+
+    split = plan_split(complete, GROUP)
+    ranks = value_ranks(complete, "level", GROUP, split=split).select(*GROUP, "level", "n", F.expr("rank - (n + 1) / 2").alias("off"))
+    placed = join_on(complete.withColumn("level", normalize_zero("level")), ranks, [*GROUP, "level"])
+    together = placed.groupBy("study_id", "subject_id").agg(F.first("n").alias("n"), F.collect_list(F.struct("metric", "off")).alias("l"))
+    first = together.select("study_id", "n", "l", F.inline("l").alias("metric_a", "off_a"))
+    both = first.select("study_id", "n", "metric_a", "off_a", F.inline("l").alias("metric_b", "off_b")).filter("metric_a <= metric_b")
+    products = both.groupBy(*PAIR).agg(F.first("n").alias("n"), F.sum(F.expr("off_a * off_b")).alias("product"))
+    partial = products.groupBy("study_id").applyInPandas(
+        _partial_correlations, "study_id long, metric_a string, metric_b string, n long, partial_rho double"
+    )
+    a, b = (metrics.withColumnRenamed("metric", f"metric_{side}") for side in "ab")
+    out = join_on(a.join(b, "study_id").filter("metric_a < metric_b"), partial, PAIR, "left")
+    # A study of which no subject is complete has no ranks at all.
+    return out.select(*PAIR, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "partial_rho")
+
+
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
     # Microseconds since the epoch are exact in a double for any date in the data.
     rows = clean_readings(spark, data_dir, extra=["taken_at"])

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from rankstats.plans import files, measures, noise, pairs, releases, trends
+from rankstats.plans import files, measures, noise, pairs, releases, timelines, trends
 
 TABLES = ["studies", "noise_plans", "rank_requests", "readings", "paired_obs", "number_lines", "pair_lines"]
 
@@ -38,6 +38,8 @@ CASES = [
     (trends.device_bias_by_metric, trends.DEVICE_BIAS_BY_METRIC_SQL),
     (trends.trend_slope_by_study_metric, trends.TREND_SLOPE_BY_STUDY_METRIC_SQL),
     (trends.change_point_by_study_metric, trends.CHANGE_POINT_BY_STUDY_METRIC_SQL),
+    (timelines.moving_median_readings, timelines.MOVING_MEDIAN_READINGS_SQL),
+    (timelines.lagged_metric_correlation_by_study, timelines.LAGGED_METRIC_CORRELATION_BY_STUDY_SQL),
     (releases.outlier_readings_quarantine, releases.OUTLIER_READINGS_QUARANTINE_SQL),
     (releases.study_pairs_text_export, releases.STUDY_PAIRS_TEXT_EXPORT_SQL),
     (releases.median_results_upsert_rerun, measures.MEDIAN_BY_STUDY_METRIC_SQL),
@@ -123,6 +125,8 @@ def test_odd_tables(spark, data_root):
         (trends.change_point_by_study_metric, trends.CHANGE_POINT_BY_STUDY_METRIC_SQL),
         (releases.outlier_readings_quarantine, releases.OUTLIER_READINGS_QUARANTINE_SQL),
         (releases.study_pairs_text_export, releases.STUDY_PAIRS_TEXT_EXPORT_SQL),
+        (timelines.moving_median_readings, timelines.MOVING_MEDIAN_READINGS_SQL),
+        (timelines.lagged_metric_correlation_by_study, timelines.LAGGED_METRIC_CORRELATION_BY_STUDY_SQL),
     ]:
         _same(job(spark, data_dir).toPandas(), _duck(data_dir).execute(sql).df())
 

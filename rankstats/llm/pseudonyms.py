@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# Letters of mail addresses, from every script that puts spaces between words. In the others
+# the words before an address would count as part of it.
+MAIL_LETTERS = r"\p{L}\p{M}\p{N}_\-&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+
 # One alternative per format, tried in this order where a word begins. Possessive
 # quantifiers keep the search linear in texts without white space.
 PATTERN = "|".join(
     [
-        r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
+        rf"(?<![[{MAIL_LETTERS}].%+])[[{MAIL_LETTERS}].%+]++@[{MAIL_LETTERS}]++(?:\.[{MAIL_LETTERS}]++)+",
         r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
         r"(?<!\w)\d{4}-\d\d-\d\d(?!-?\w)",
         r"(?<!\w)\d\d([./])\d\d\1\d{4}(?!\w)",
         r"(?<!\w)\d{3}-\d\d-\d{4}(?!-?\w)",
         r"(?<!\w)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
+        # Numbers of other countries have 8 to 15 digits.
+        r"(?<![\w+])\+[2-9](?:[ .-]?\(?\d\)?){7,14}(?!\w)",
         # Any area code where the number is written as a phone number. Ten digits in a row that
         # begin with 0 or 1 are more often a time or an id.
         r"(?<!\w)\+1[ .-]?\(?\d{3}\)?[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\w)",
@@ -34,6 +40,22 @@ PATTERN = "|".join(
     ]
 )
 
+# Country codes of one and two digits after the plus sign; all others have three.
+COUNTRY_CODE = r"^(7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+# Letters and digits by kind, as ranges of characters. In mail names each changes within its own.
+KINDS = [
+    ("0", "9"), ("A", "Z"), ("a", "z"), ("À", "Ö"), ("Ø", "Þ"), ("ß", "ö"), ("ø", "ÿ"), ("Ā", "ſ"),
+    ("Α", "Ρ"), ("Σ", "Ω"), ("α", "ω"), ("А", "Я"), ("а", "я"), ("א", "ת"), ("ء", "غ"), ("ف", "ي"),
+    ("अ", "ह"), ("가", "힣"),
+]
+
+# Months from 1900 to 2099, and the days of a month after the twelfth.
+_LATE_DAYS = (2400, 19)
+
+# Draws until a day exists in its month. About one in twelve doesn't.
+_WALK = 16
+
 # Days from 1900-01-01 to 2099-12-31 number 17 * 4297.
 _DAYS = (17, 4297)
 
@@ -85,23 +107,33 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _shuffled(digits: Column, key: str) -> Column:
+    """Another string of as many digits, at least two."""
+    half = F.floor(F.length(digits) / 2).cast("int")
+    rest = F.length(digits) - half
+    left, right = F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, rest)
+    pair = permuted(left.cast("long"), right.cast("long"), (F.pow(F.lit(10), half), F.pow(F.lit(10), rest)), key)
+    return F.transform(F.array(pair), lambda p: F.concat(_digits(p["l"], half), _digits(p["r"], rest)))[0]
+
+
 def _card(value: Column, digits: Column, key: str) -> Column:
     """The first digit stays, the check digit follows from the others."""
     size = F.length(digits)
-    half = F.floor((size - 2) / 2).cast("int")
-    rest = size - 2 - half
-    pair = permuted(
-        F.substring(digits, F.lit(2), half).cast("long"),
-        F.substring(digits, half + 2, rest).cast("long"),
-        (F.pow(F.lit(10), half), F.pow(F.lit(10), rest)),
-        key + ":card",
-    )
-    body = F.transform(F.array(pair), lambda p: F.concat(F.substring(digits, 1, 1), _digits(p["l"], half), _digits(p["r"], rest)))
+    middle = _shuffled(F.substring(digits, F.lit(2), size - 2), key + ":card")
+    body = F.array(F.concat(F.substring(digits, 1, 1), middle))
     checks = F.sequence(F.lit(0), F.lit(9)).cast("array<string>")
     full = F.transform(body, lambda b: F.concat(b, F.filter(checks, lambda c: _luhn(F.concat(b, c)))[0]))[0]
     return F.when((size >= 13) & (size <= 19) & _luhn(digits), _refilled(value, full))
 
 
+def _foreign_phone(value: Column, digits: Column, key: str) -> Column:
+    """The country code and the digit after it stay."""
+    kept = F.length(F.regexp_extract(digits, COUNTRY_CODE, 1)) + 1
+    country = F.substring(digits, F.lit(1), kept)
+    rest = _shuffled(F.substring(digits, kept + 1, F.length(digits)), key + ":abroad")
+    return _refilled(value, F.concat(country, rest))
+
+
 def _phone(value: Column, digits: Column, key: str) -> Column:
     """Exchange codes go on beginning with 2 to 9, area codes with 0 or 1 or with 2 to 9; a country code stays."""
     local = F.right(digits, F.lit(10))
@@ -138,25 +170,68 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(part, lambda o: o < 256), octets[0])
 
 
+def _day_number(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1900-01-01, NULL for a date that doesn't exist."""
+    return F.date_diff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit("1900-01-01").cast("date")).cast("long")
+
+
+def _late_date(year: Column, month: Column, day: Column, key: str) -> Column:
+    """``struct<l, r>``: another month and day for a day after the twelfth, as months since 1900 and day - 13.
+
+    Days that don't exist in their month are permuted on, so no two dates meet.
+    """
+    start = F.struct(((year.cast("long") - 1900) * 12 + month.cast("long") - 1).alias("l"), (day.cast("long") - 13).alias("r"))
+
+    def real(pair: Column) -> Column:
+        first = F.add_months(F.lit("1900-01-01").cast("date"), pair["l"].cast("int"))
+        return pair["r"] + 13 <= F.day(F.last_day(first))
+
+    def step(pair: Column, turn: Column) -> Column:
+        return F.when((turn > 1) & real(pair), pair).otherwise(permuted(pair["l"], pair["r"], _LATE_DAYS, key))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_WALK)), start, step)
+
+
 def _date(value: Column, digits: Column, key: str) -> Column:
-    """Year first, or day first between dots, or month first between slashes; 1900 to 2099."""
+    """Year first, or day first between dots, or month first between slashes; 1900 to 2099.
+
+    Where day and month stand the other way round, which shows if the day is above 12, they
+    stay so: such dates are permuted among themselves.
+    """
     at = {"-": (1, 5, 7, "yyyyMMdd"), ".": (5, 3, 1, "ddMMyyyy"), "/": (5, 1, 3, "MMddyyyy")}
     found = F.lit(None).cast("string")
-    for mark, (year, month, day, form) in at.items():
-        iso = F.concat_ws("-", F.substring(digits, year, 4), F.substring(digits, month, 2), F.substring(digits, day, 2))
-        number = F.date_diff(iso.try_cast("date"), F.lit("1900-01-01").cast("date")).cast("long")
+    for mark, (*places, form) in at.items():
+        year, month, day = (F.substring(digits, p, 4 if k == 0 else 2) for k, p in enumerate(places))
+        number = _day_number(year, month, day)
         pair = permuted(F.floor(number / _DAYS[1]), number % _DAYS[1], _DAYS, key + ":date")
         new = F.transform(
             F.array(pair),
             lambda p: F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), (p["l"] * _DAYS[1] + p["r"]).cast("int")), form),
         )
-        known = number.between(0, _DAYS[0] * _DAYS[1] - 1)
-        found = F.when(F.contains(value, F.lit(mark)), F.when(known, _refilled(value, new[0]))).otherwise(found)
+        known = F.when(number.between(0, _DAYS[0] * _DAYS[1] - 1), _refilled(value, new[0]))
+        if mark != "-":
+            parts = ("r", "l") if mark == "/" else ("l", "r")
+            swapped = _day_number(year, day, month).isNotNull() & (month > "12") & year.between("1900", "2099")
+            late = F.transform(
+                F.array(_late_date(year, day, month, key + ":late" + mark)),
+                lambda p: F.concat(
+                    *(_digits(p["r"] + 13 if part == "r" else p["l"] % 12 + 1, 2) for part in parts),
+                    (F.floor(p["l"] / 12) + 1900).cast("string"),
+                ),
+            )
+            known = F.coalesce(known, F.when(swapped, _refilled(value, late[0])))
+        found = F.when(F.contains(value, F.lit(mark)), known).otherwise(found)
     return found
 
 
+def _character(code: Column) -> Column:
+    """The character of a code below 65536."""
+    return F.decode(F.unhex(F.lpad(F.hex(code.cast("long")), 4, "0")), "UTF-16BE")
+
+
 def _mail(value: Column, key: str) -> Column:
     """Letters and digits before the @ change within their kind; everything else stays."""
+    kinds = F.array(*[F.struct(F.lit(ord(a)).alias("low"), F.lit(ord(b)).alias("high")) for a, b in KINDS])
     name = F.substring_index(value, "@", 1)
     half = F.floor(F.length(name) / 2).cast("int")
     start = F.struct(F.substring(name, F.lit(1), half).alias("l"), F.substring(name, half + 1, F.length(name)).alias("r"))
@@ -164,12 +239,10 @@ def _mail(value: Column, key: str) -> Column:
     def shifted(text: Column, other: Column, turn: Column) -> Column:
         def char(c: Column, i: Column) -> Column:
             draw = _draw(key + ":mail", turn.cast("string"), i.cast("string"), other)
-            kinds = [("a", "z", 26), ("A", "Z", 26), ("0", "9", 10)]
-            out = c
-            for low, high, size in kinds:
-                moved = F.char(F.lit(ord(low)) + (F.ascii(c) - ord(low) + draw) % size)
-                out = F.when((c >= low) & (c <= high), moved).otherwise(out)
-            return out
+            code = F.ascii(c)
+            own = F.filter(kinds, lambda k: code.between(k["low"], k["high"]))
+            moved = F.transform(own, lambda k: _character(k["low"] + (code - k["low"] + draw) % (k["high"] - k["low"] + 1)))
+            return F.coalesce(F.get(moved, F.lit(0)), c)
 
         return F.array_join(F.transform(F.split(text, ""), char), "")
 
@@ -191,6 +264,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d+(\.\d+){3}$"), _address(value, key))
         .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, digits, key))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(value, digits, key))
+        .when(value.rlike(r"^\+[2-9]"), _foreign_phone(value, digits, key))
         .when(size >= 13, _card(value, digits, key))
         .when(size.isin(10, 11), _phone(value, digits, key))
     )

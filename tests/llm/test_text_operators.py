@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from datetime import date, datetime, timedelta
 
 import sentencepiece
 from pyspark.sql import functions as F
@@ -117,6 +118,30 @@ def test_phone_numbers_with_any_area_code_are_replaced(spark):
     assert [re.sub(r"\d", "0", r.text) for r in found] == [re.sub(r"\d", "0", " and ".join(forms).replace("{}", "000"))] * len(areas)
 
 
+def test_personal_data_of_other_countries_is_replaced(spark):
+    # Invented personal data.
+    rows = ["josé.müller@example.com", "иван7@example.com", "25/12/1990", "12.25.1990", "+44 20 7946 0958", "+33 1 42 68 53 00", "+353-1-555-0199"]
+    found = [r.text for r in with_pseudonyms(texts(spark, [f"a {v}, b" for v in rows]), "text", "key").orderBy("doc_id").collect()]
+    assert [re.sub(r"\d", "0", t) for t in found[2:]] == [re.sub(r"\d", "0", f"a {v}, b") for v in rows[2:]]
+    found = [t[2:-3] for t in found]
+    for old, new in zip(rows[:2], found):
+        assert len(new) == len(old) and new.endswith("@example.com")
+        assert sum(a == b for a, b in zip(old.split("@")[0], new)) <= len(old) // 5
+    assert int(found[2][:2]) > 12 >= int(found[2][3:5]) and int(found[3][3:5]) > 12 >= int(found[3][:2])
+    assert [a[:k] == b[:k] and a != b for k, a, b in zip((4, 4, 6), rows[4:], found[4:])] == [True] * 3
+    beside = "请联系wang@example.com谢谢"
+    text = with_pseudonyms(texts(spark, [beside]), "text", "key").first().text
+    assert re.fullmatch("请联系[a-z]{4}@example.com谢谢", text) and text != beside
+
+
+def test_dates_with_the_day_first_never_meet(spark):
+    days = [date(1900, 1, 1) + timedelta(days=k) for k in range(0, 73049, 5)]
+    days = [f"{d:%d/%m/%Y}" for d in days if d.day > 12]
+    found = [r.text for r in with_pseudonyms(texts(spark, days), "text", "key").collect()]
+    assert len(set(found)) == len(days) and not set(found) == set(days)
+    assert all(datetime.strptime(t, "%d/%m/%Y").day > 12 for t in found)
+
+
 def test_different_values_get_different_pseudonyms(spark):
     df = texts(spark, [f"1{k // 28 + 900}-0{k % 9 + 1}-{k % 28 + 1:02}" for k in range(2000)])
     found = with_pseudonyms(df, "text", "key")

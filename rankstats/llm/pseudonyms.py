@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# Letters of mail addresses, from every script that puts spaces between words. In the others
-# the words before an address would count as part of it.
-MAIL_LETTERS = r"\p{L}\p{M}\p{N}_\-&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+# Characters of mail addresses: letters of the alphabets that put spaces between words, from
+# accented Latin to the scripts of India, and Korean. In other scripts the words before an
+# address would count as part of it. Plain ranges are searched faster than classes of letters.
+MAIL_LETTERS = r"\w\-\u00c0-\u0dff\u1e00-\u1fff\uac00-\ud7a3"
 
 # One alternative per format, tried in this order where a word begins. Possessive
 # quantifiers keep the search linear in texts without white space.
 PATTERN = "|".join(
     [
-        rf"(?<![[{MAIL_LETTERS}].%+])[[{MAIL_LETTERS}].%+]++@[{MAIL_LETTERS}]++(?:\.[{MAIL_LETTERS}]++)+",
+        rf"(?<![{MAIL_LETTERS}.%+])[{MAIL_LETTERS}.%+]++@[{MAIL_LETTERS}]++(?:\.[{MAIL_LETTERS}]++)+",
         r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
         r"(?<!\w)\d{4}-\d\d-\d\d(?!-?\w)",
         r"(?<!\w)\d\d([./])\d\d\1\d{4}(?!\w)",

@@ -1,36 +1,39 @@
 """Spearman's rho and Kendall's pair counts per group, at any group size.
 
 Spearman: rows are collapsed to weighted cells (x, y, w); each column's average ranks come
-from its own bucketed histogram; then
+from running sums of the weights; then
     rho          = 1 - 6 * sum(w d^2) / (n (n^2 - 1))             (no tie correction)
     rho_corrected = (Sx + Sy - sum(w d^2)) / (2 sqrt(Sx Sy))      (Pearson of the ranks)
 with Sx = ((n^3 - n) - sum over x-tie groups (t^3 - t)) / 12, the sum of squared rank
 deviations. The second is exactly Pearson's correlation of average ranks because both
 rank columns have mean (n + 1) / 2.
 
-Kendall: concordant and discordant pairs are counted without forming pairs. Distinct x
-values of a group get dense indexes 0..K-1. Two cells with different x indexes sit in
-different children of exactly one node of the implicit tree of fan-out RADIX over the
-indexes (the level of their highest differing digit). At each level, per (node, y), the
-weight of every child; with running sums over smaller y inside the node,
-    concordant = sum over children i < j of w_j * below_i,
-    discordant = sum over children i < j of w_i * below_j.
-That is O(cells * log_RADIX K) rows, and the running sums use the bucketed totals of
-``prefix`` so the top node (a whole group) never lands in one task. Ties come from histograms:
-tied_xy = sum over cells C(w, 2), tied_x = sum over x groups C(t, 2) - tied_xy, and
-likewise tied_y.
+Kendall: discordant pairs are counted by a merge sort inside the tasks, without forming
+pairs. Groups too big for a task are cut into ranges of x and ranges of y. A discordant pair lies
+in one range of x, or else in one range of y, or else in different ranges of both, which the
+weights of the range pairs tell. Ties come from the weights of equal values; all other pairs
+are concordant.
+
+What each single cell agrees with comes from a tree: distinct x values of a group get dense
+indexes 0..K-1. Two cells with different x indexes sit in different children of exactly one
+node of the implicit tree of fan-out RADIX over the indexes (the level of their highest
+differing digit). Per (node, y), running sums of every child's weight over smaller y give the
+cells below and above.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.prefix import Split, join_on, plan_split, running_totals
-from rankstats.operators.ranking import value_ranks
+from rankstats.operators.inversions import count_inversions, places, tied_pairs
+from rankstats.operators.prefix import BUCKET, Split, join_on, plan_split, running_totals, value_buckets
 
 PAIR_COUNTS = ["concordant", "discordant", "tied_x", "tied_y", "tied_xy"]
 
@@ -51,26 +54,14 @@ def complete_cells(df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight
     )
 
 
-def _cells_and_groups(df: DataFrame, x: str, y: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Complete weighted cells and every group's complete count, from one aggregation.
+def _every_cell(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    """Weighted cells of complete rows, and one NULL cell without weight per group that has other rows.
 
-    Incomplete rows become one NULL cell per group, so groups without a complete row
-    still appear; both outputs read the same shuffle.
+    So groups without a complete row still appear.
     """
     complete = is_usable(x) & is_usable(y)
-    every = (
-        df.select(
-            *by,
-            F.when(complete, normalize_zero(x)).alias(x),
-            F.when(complete, normalize_zero(y)).alias(y),
-        )
-        .groupBy(*by, x, y)
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    cells = every.filter(F.col(x).isNotNull())
-    complete_rows = F.sum(F.when(F.col(x).isNotNull(), F.col("w")).otherwise(F.lit(0)))
-    groups = every.groupBy(*by).agg(F.coalesce(complete_rows, F.lit(0)).cast("long").alias("n"))
-    return cells, groups
+    cells = df.select(*by, F.when(complete, normalize_zero(x)).alias(x), F.when(complete, normalize_zero(y)).alias(y))
+    return cells.groupBy(*by, x, y).agg(F.count(x).alias("w"))
 
 
 def _pairs(c: Column) -> Column:
@@ -79,6 +70,33 @@ def _pairs(c: Column) -> Column:
     return F.when(c % 2 == 0, F.shiftright(c, 1) * (c - 1)).otherwise(c * F.shiftright(c - 1, 1))
 
 
+def _ranked(cells: DataFrame, x: str, other: str, by: list[str], split: Split, rank: str, ties: str) -> DataFrame:
+    """``cells`` with the average rank of ``x`` in its group and the weight of equal values.
+
+    Both come from windows over the cells themselves, without a join back.
+    """
+    if not split:
+        upto = F.sum("w").over(Window.partitionBy(*by).orderBy(x))
+        placed = cells.withColumns({ties: F.sum("w").over(Window.partitionBy(*by, x)), rank: upto})
+    else:
+        cut = value_buckets(cells, x, split, apart=True)
+        sums = cut.filter(F.col(BUCKET).isNotNull()).groupBy(*by, BUCKET).agg(F.sum("w").alias("_all"))
+        lower = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        sums = sums.withColumn("_lower", F.coalesce(F.sum("_all").over(lower), F.lit(0)))
+        # A range of one value has its rank from the sums alone, so its cells may be dealt to many tasks.
+        single = F.coalesce(F.col(BUCKET) % 2 == 1, F.lit(False))
+        cut = join_on(cut, sums, [*by, BUCKET], "left").withColumn("_deal", F.when(single, F.pmod(F.hash(other), F.lit(64))))
+        part = [*by, BUCKET, "_deal"]
+        own = {ties: F.sum("w").over(Window.partitionBy(*part, x)), rank: F.sum("w").over(Window.partitionBy(*part).orderBy(x))}
+        placed = cut.withColumns(own).withColumns(
+            {
+                ties: F.when(single, F.col("_all")).otherwise(F.col(ties)),
+                rank: F.coalesce("_lower", F.lit(0)) + F.when(single, F.col("_all")).otherwise(F.col(rank)),
+            }
+        ).drop(BUCKET, "_deal", "_all", "_lower")
+    return placed.withColumn(rank, F.col(rank) - (F.col(ties) - 1) / F.lit(2.0))
+
+
 def rank_sums_from_cells(
     cells: DataFrame, x: str, y: str, by: Sequence[str], split: Split | None = None
 ) -> DataFrame:
@@ -86,26 +104,21 @@ def rank_sums_from_cells(
     by = list(by)
     if split is None:
         split = plan_split(cells, by)
-    rx = value_ranks(cells, x, by, weight="w", split=split)
-    ry = value_ranks(cells, y, by, weight="w", split=split)
-    joined = join_on(
-        join_on(cells, rx.select(*by, x, F.col("rank").alias("_rx")), by + [x]),
-        ry.select(*by, y, F.col("rank").alias("_ry")),
-        by + [y],
-    )
-    d2 = joined.groupBy(*by).agg(
-        F.sum("w").alias("n"),
-        F.sum(F.col("w") * (F.col("_rx") - F.col("_ry")) * (F.col("_rx") - F.col("_ry"))).alias("sum_d2"),
-    )
+    cells = cells.select(*by, x, y, "w")
+    ranked = _ranked(_ranked(cells, x, y, by, split, "_rx", "_tx"), y, x, by, split, "_ry", "_ty")
+    d = F.col("_rx") - F.col("_ry")
 
-    def tie_term(ranks: DataFrame, name: str) -> DataFrame:
-        t = F.col("ties").cast("double")
-        return ranks.groupBy(*by).agg(F.sum(t * t * t - t).alias(name))
+    def tie_term(ties: str) -> Column:
+        # The sum of t^3 - t over ties of t rows, row by row.
+        t = F.col(ties).cast("double")
+        return F.sum(F.col("w") * (t * t - 1))
 
-    out = join_on(join_on(d2, tie_term(rx, "_tx"), by), tie_term(ry, "_ty"), by)
+    sums = ranked.groupBy(*by).agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * d * d).alias("sum_d2"), tie_term("_tx").alias("_tx"), tie_term("_ty").alias("_ty")
+    )
     n = F.col("n").cast("double")
     cube = n * n * n - n
-    return out.select(
+    return sums.select(
         *by,
         "n",
         "sum_d2",
@@ -137,17 +150,15 @@ def spearman(
     ``sizes`` (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
     """
     by = list(by)
-    cells, groups = _cells_and_groups(df, x, y, by)
     if split is None:
         split = plan_split(df if sizes is None else sizes, by)
-    sums = rank_sums_from_cells(cells, x, y, by, split=split)
-    out = join_on(groups, sums.drop("n"), by, "left")
+    out = rank_sums_from_cells(_every_cell(df, x, y, by), x, y, by, split=split)
     rho, corrected = spearman_columns(F.col("n"), F.col("sum_d2"), F.col("sx"), F.col("sy"))
-    return out.select(*by, "n", rho.alias("rho"), corrected.alias("rho_tie_corrected"))
+    return out.select(*by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), rho.alias("rho"), corrected.alias("rho_tie_corrected"))
 
 
 def _counting_tree(
-    cells: DataFrame, x: str, y: str, by: list[str], split: Split, totals: bool
+    cells: DataFrame, x: str, y: str, by: list[str], split: Split
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The tree of fan-out RADIX over the distinct x values (see the module docstring).
 
@@ -174,7 +185,7 @@ def _counting_tree(
     per_node = places.groupBy(*by, "_lvl", "_node", y).agg(
         *[F.sum(F.when(F.col("_child") == c, F.col("w")).otherwise(F.lit(0))).alias(parts[c]) for c in range(RADIX)]
     )
-    return xs, places, running_totals(per_node, by + ["_lvl", "_node"], y, parts, split=split, totals=totals)
+    return xs, places, running_totals(per_node, by + ["_lvl", "_node"], y, parts, split=split)
 
 
 def cell_agreement(cells: DataFrame, x: str, y: str, by: Sequence[str] = (), split: Split | None = None) -> DataFrame:
@@ -187,7 +198,7 @@ def cell_agreement(cells: DataFrame, x: str, y: str, by: Sequence[str] = (), spl
     by = list(by)
     if split is None:
         split = plan_split(cells, by)
-    xs, places, nodes = _counting_tree(cells, x, y, by, split, totals=True)
+    xs, places, nodes = _counting_tree(cells, x, y, by, split)
     below = [F.col(f"_c{c}_before") for c in range(RADIX)]
     above = [F.col(f"_c{c}_total") - F.col(f"_c{c}_before") - F.col(f"_c{c}") for c in range(RADIX)]
 
@@ -223,6 +234,48 @@ def tau_without_each(cells: DataFrame, x: str, y: str, by: Sequence[str] = (), s
     return both.select(*agreement.columns, "n", tau_b.alias("tau_b"), without.alias("tau_b_without"))
 
 
+def _counted(cells: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
+    """``by..., n, discordant, x_all, y_all, tied_xy`` with each group counted in a task.
+
+    ``x_all`` and ``y_all`` are the pairs tied in that column, whether or not in the other.
+    """
+    names = ["n", "discordant", "x_all", "y_all", "tied_xy"]
+    keys = [f"_key{i}" for i in range(len(by))]
+    rows = cells.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(x).alias("_x"), F.col(y).alias("_y"), F.col("w").cast("long").alias("_w"))
+
+    def count(group: pa.Table) -> pa.Table:
+        xs, ys, w = (group[c].to_numpy() for c in ("_x", "_y", "_w"))
+        order, place = places(xs, ys)
+        xs, ys, w = xs[order], ys[order], w[order]
+        up = np.argsort(place)
+        found = [w.sum(), count_inversions(place, None if (w == 1).all() else w)]
+        found += [tied_pairs(xs, w), tied_pairs(ys[up], w[up]), tied_pairs(xs, w, ys)]
+        own = [group[k].slice(0, 1).combine_chunks() for k in keys]
+        return pa.Table.from_arrays([*own, *[pa.array([int(f)], pa.int64()) for f in found]], names=[*keys, *names])
+
+    schema = T.StructType([*[rows.schema[k] for k in keys], *[T.StructField(c, T.LongType()) for c in names]])
+    return rows.groupBy(*keys).applyInArrow(count, schema).select(*[F.col(k).alias(c) for c, k in zip(by, keys)], *names)
+
+
+def _counted_in_ranges(cells: DataFrame, x: str, y: str, by: list[str], split: Split) -> DataFrame:
+    """``_counted`` with big groups cut into ranges of x and of y, so that no task holds one of them."""
+    cut = value_buckets(value_buckets(cells, x, split, "_bx", apart=True), y, split, "_by", apart=True)
+    # A discordant pair lies in one range of x, else in one range of y, else in neither. Ranges of one value hold none.
+    far = cut.filter("_bx IS NOT NULL")
+    both = far.groupBy(*by, "_bx", "_by").agg(F.sum("w").alias("w"))
+    found = (
+        _counted(cut.filter("_bx IS NULL OR _bx % 2 = 0"), x, y, [*by, "_bx"]).select(*by, "discordant")
+        .union(_counted(far.filter("_by % 2 = 0"), "_bx", y, [*by, "_by"]).select(*by, "discordant"))
+        .union(_counted(both, "_bx", "_by", by).select(*by, "discordant"))
+    )
+    found = found.groupBy(*by).agg(F.sum("discordant").alias("discordant"))
+    ties = cells.groupBy(*by).agg(F.sum("w").alias("n"), F.sum(_pairs(F.col("w"))).alias("tied_xy"))
+    for column, name in ((x, "x_all"), (y, "y_all")):
+        values = cells.groupBy(*by, column).agg(F.sum("w").alias("_t"))
+        ties = join_on(ties, values.groupBy(*by).agg(F.sum(_pairs(F.col("_t"))).alias(name)), by)
+    return join_on(ties, found, by, "left")
+
+
 def pair_counts_from_cells(
     cells: DataFrame, x: str, y: str, by: Sequence[str], split: Split | None = None
 ) -> DataFrame:
@@ -230,31 +283,16 @@ def pair_counts_from_cells(
     by = list(by)
     if split is None:
         split = plan_split(cells, by)
-    xs, _, ran = _counting_tree(cells, x, y, by, split, totals=False)
-    parts = [f"_c{c}" for c in range(RADIX)]
-    # Children i < j of one node: a cell in j with a larger y than a cell in i is concordant.
-    conc = F.lit(0)
-    disc = F.lit(0)
-    for j in range(1, RADIX):
-        lower_before = sum((F.col(f"{parts[i]}_before") for i in range(j)), F.lit(0))
-        conc = conc + F.col(parts[j]) * lower_before
-    for i in range(RADIX - 1):
-        upper_before = sum((F.col(f"{parts[j]}_before") for j in range(i + 1, RADIX)), F.lit(0))
-        disc = disc + F.col(parts[i]) * upper_before
-    cd = ran.groupBy(*by).agg(F.sum(conc).alias("concordant"), F.sum(disc).alias("discordant"))
-    cell_ties = cells.groupBy(*by).agg(F.sum("w").alias("n"), F.sum(_pairs(F.col("w"))).alias("tied_xy"))
-    x_ties = xs.groupBy(*by).agg(F.sum(_pairs(F.col("_tx"))).alias("_x_all"))
-    y_ties = (
-        cells.groupBy(*by, y).agg(F.sum("w").alias("_ty")).groupBy(*by).agg(F.sum(_pairs(F.col("_ty"))).alias("_y_all"))
-    )
-    out = join_on(join_on(join_on(cell_ties, x_ties, by), y_ties, by), cd, by, "left")
-    return out.select(
+    counts = _counted_in_ranges(cells, x, y, by, split) if split else _counted(cells, x, y, by)
+    counts = counts.withColumn("discordant", F.coalesce("discordant", F.lit(0)))
+    ordered = _pairs(F.col("n")) - F.col("x_all") - (F.col("y_all") - F.col("tied_xy"))
+    return counts.select(
         *by,
         F.col("n").cast("long").alias("n"),
-        F.coalesce(F.col("concordant"), F.lit(0)).cast("long").alias("concordant"),
-        F.coalesce(F.col("discordant"), F.lit(0)).cast("long").alias("discordant"),
-        (F.col("_x_all") - F.col("tied_xy")).cast("long").alias("tied_x"),
-        (F.col("_y_all") - F.col("tied_xy")).cast("long").alias("tied_y"),
+        (ordered - F.col("discordant")).cast("long").alias("concordant"),
+        F.col("discordant").cast("long").alias("discordant"),
+        (F.col("x_all") - F.col("tied_xy")).cast("long").alias("tied_x"),
+        (F.col("y_all") - F.col("tied_xy")).cast("long").alias("tied_y"),
         F.col("tied_xy").cast("long").alias("tied_xy"),
     )
 
@@ -272,12 +310,12 @@ def concordance_counts(
     ``sizes`` (default ``df``) bounds the group sizes, as in ``ranking.average_rank``.
     """
     by = list(by)
-    cells, groups = _cells_and_groups(df, x, y, by)
     if split is None:
         split = plan_split(df if sizes is None else sizes, by)
-    counts = pair_counts_from_cells(cells, x, y, by, split=split)
-    out = join_on(groups, counts.drop("n"), by, "left")
-    return out.select(*by, "n", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in PAIR_COUNTS])
+    counts = pair_counts_from_cells(_every_cell(df, x, y, by), x, y, by, split=split)
+    if not by:  # the whole table is a group also without rows
+        counts = counts.groupBy().agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts.columns])
+    return counts.select(*by, "n", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in PAIR_COUNTS])
 
 
 def tau_columns(n: Column, c: Column, d: Column, tx: Column, ty: Column):

@@ -97,6 +97,28 @@ def plan_split(df: DataFrame, keys: Sequence[str], bucket_rows: int | None = Non
     return Split(keys, sizes.filter(F.col(_ROWS) > bucket_rows).select(*keys, F.lit(True).alias(_BIG)), largest)
 
 
+def value_buckets(df: DataFrame, order: str, split: Split, output: str = BUCKET, apart: bool = False) -> DataFrame:
+    """Add the number of the value range that ``order`` falls in; NULL in groups that are not split.
+
+    With ``apart`` ranges have even numbers, and a value that is itself a cut point has an odd
+    number of its own. So a value that alone fills a range can be told.
+    """
+    bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
+    depth = max(1, math.ceil(math.log2(max(2, split.largest / bucket_rows))))
+    n_buckets = 1 << depth
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    accuracy = max(10_000, 8 * n_buckets)
+    cuts = (
+        join_on(df, split.big, split.keys)
+        .groupBy(*split.keys)
+        .agg(F.array_distinct(F.percentile_approx(order, probs, accuracy)).alias(_CUTS))
+    )
+    number = bucket_of(F.col(_CUTS), F.col(order), depth)
+    if apart:
+        number = number + bucket_of(F.col(_CUTS), F.col(order), depth, inclusive=True)
+    return join_on(df, cuts, split.keys, "left").withColumn(output, F.when(F.col(_CUTS).isNotNull(), number)).drop(_CUTS)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -133,22 +155,8 @@ def running_totals(
                 cols.append(F.sum(w).over(whole).alias(f"{w}_total"))
         return df.select("*", *cols)
 
-    bucket_rows = _conf_int(df, CONF_BUCKET_ROWS, DEFAULT_BUCKET_ROWS)
-    depth = max(1, math.ceil(math.log2(max(2, split.largest / bucket_rows))))
-    n_buckets = 1 << depth
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 8 * n_buckets)
-
-    cuts = (
-        join_on(df, split.big, split.keys)
-        .groupBy(*split.keys)
-        .agg(F.array_distinct(F.percentile_approx(order, probs, accuracy)).alias(_CUTS))
-    )
-    bucketed = join_on(df, cuts, split.keys, "left").withColumn(
-        BUCKET, F.when(F.col(_CUTS).isNull(), F.lit(0)).otherwise(bucket_of(F.col(_CUTS), F.col(order), depth))
-    )
-    in_split = bucketed.filter(F.col(_CUTS).isNotNull())
-    bucketed = bucketed.drop(_CUTS)
+    bucketed = value_buckets(df, order, split)
+    in_split = bucketed.filter(F.col(BUCKET).isNotNull())
     bucket_sums = in_split.groupBy(*keys, BUCKET).agg(*[F.sum(w).alias(f"_rt_b_{w}") for w in weights])
     bwin = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     gwin = Window.partitionBy(*keys)

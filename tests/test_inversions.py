@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rankstats.operators.correlation import concordance_counts
+from rankstats.operators.correlation import concordance_counts, spearman
 from rankstats.operators.inversions import count_inversions, list_inversions, places
 from rankstats.operators.prefix import Split
 
@@ -30,3 +30,8 @@ def test_pair_counts_do_not_multiply_rows(spark):
     df = spark.range(20).selectExpr("id % 2 AS g", "id * 1D AS x", "id % 7 * 1D AS y")
     plan = plan_of(concordance_counts(df, "x", "y", ["g"], split=Split(["g"], None, 10)))
     assert "Generate" not in plan and "Join" not in plan
+
+
+def test_ranks_come_without_joins(spark):
+    df = spark.range(20).selectExpr("id % 2 AS g", "id * 1D AS x", "id % 7 * 1D AS y")
+    assert "Join" not in plan_of(spearman(df, "x", "y", ["g"], split=Split(["g"], None, 10)))

@@ -9,3 +9,7 @@ def joins(df):
 
 def test_rank_stability_joins_only_its_two_results(spark, small_data):
     assert joins(noise.rank_stability_after_noise(spark, small_data)) == 1
+
+
+def test_correlation_after_noise_joins_only_its_results(spark, small_data):
+    assert joins(noise.correlation_after_noise_by_study(spark, small_data)) == 3

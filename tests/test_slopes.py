@@ -53,3 +53,9 @@ def test_without_groups_or_rows(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 5.0), (4, 2.0)], "t long, v double")
     assert [tuple(r) for r in median_slope(df, "t", "v").collect()] == [(3, 3, pytest.approx(1 / 3))]
     assert median_slope(df.selectExpr("1 AS g", "*").limit(0), "t", "v", ["g"]).count() == 0
+
+
+def test_ordinary_groups_need_no_stored_steps(spark, monkeypatch):
+    monkeypatch.setattr(slopes, "stored", lambda df: pytest.fail("an intermediate result was written"))
+    df = spark.createDataFrame([(1, t, float(t * t % 97)) for t in range(200)], "g long, t long, v double")
+    assert median_slope(df, "t", "v", ["g"]).first().pairs == 19900

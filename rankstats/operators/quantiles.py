@@ -17,8 +17,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankstats.functions.values import is_usable, normalize_zero
+from rankstats.functions.values import is_finite, is_usable, normalize_zero
 from rankstats.operators.prefix import Split, join_on, plan_split, running_totals
+from rankstats.sources.outputs import stored
 
 CONF_POSITION_BLOCK = "rankstats.positionBlock"
 DEFAULT_POSITION_BLOCK = 1 << 16
@@ -131,6 +132,34 @@ def median(
     return quantile_table(df, value, by, medians=[output], sizes=sizes, split=split)
 
 
+def median_near_guess(
+    df: DataFrame, value: str, by: Sequence[str], output: str, some: Column, split: Split | None = None
+) -> DataFrame:
+    """``median`` for many rows that are cheaper to compute twice than to shuffle.
+
+    The rows chosen by ``some`` tell between which values each median should lie. Then all rows
+    are counted, those outside as below or above without their value, so few values are
+    shuffled. A median found outside is taken from all values of its group.
+    """
+    by = list(by)
+    usable = F.when(is_usable(value), F.col(value))
+    marks = F.percentile_approx(usable, [k / 1000 for k in range(1001)], 10_000)
+    guess = df.filter(some).groupBy(*by).agg(marks.alias("q"), F.count(usable).alias("m")).filter("m > 0")
+    off = F.ceil(3000 / F.sqrt("m")).cast("int")
+    # Too few rows give no bound.
+    low, high = (F.when(off < 500, F.get("q", 500 + sign * off)) for sign in (-1, 1))
+    ranges = stored(guess.select(*by, low.alias("_low"), high.alias("_high")))
+    inf = float("inf")
+    near = F.when(~is_usable(value), F.lit(None)).when(F.col(value) < F.col("_low"), -inf).when(F.col(value) > F.col("_high"), inf)
+    rows = join_on(df.select(*by, value), ranges, by, "left").select(*by, near.otherwise(F.col(value)).alias(value))
+    found = stored(median(rows, value, by, output, split=split))
+    outside = found.filter((F.col("n") > 0) & ~is_finite(output)).select(*by, F.lit(True).alias("_outside"))
+    if outside.isEmpty():
+        return found
+    again = median(join_on(df, outside, by).drop("_outside"), value, by, output, split=split)
+    return found.filter((F.col("n") == 0) | is_finite(output)).unionByName(again)
+
+
 def values_at_positions(
     df: DataFrame,
     value: str,

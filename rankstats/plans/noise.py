@@ -15,7 +15,7 @@ from rankstats.functions.values import is_usable
 from rankstats.operators.correlation import concordance_counts, spearman, tau_columns
 from rankstats.operators.noise import add_noise, changed_flag, noise_audit
 from rankstats.operators.prefix import join_on
-from rankstats.operators.quantiles import median
+from rankstats.operators.quantiles import median, median_near_guess
 from rankstats.operators.ranking import value_ranks
 from rankstats.operators.prefix import plan_split
 from rankstats.plans.common import clean_readings, raw_pairs, raw_readings, unique_pairs, unique_readings
@@ -159,7 +159,8 @@ def noise_sensitivity_trials(
     rows = rows.withColumn("noisy", keyed_noise("value", "reading_id", F.col("trial"), p, m))
     # A (study, metric) group that fits one task fits it in every trial.
     split = plan_split(raw_readings(spark, data_dir), GROUP)
-    out = median(rows, "noisy", GROUP + ["trial"], "noisy_median", split=split)
+    some = F.pmod(F.xxhash64("reading_id"), F.lit(16)) == 0
+    out = median_near_guess(rows, "noisy", GROUP + ["trial"], "noisy_median", some, split=split)
     return out.select(*GROUP, F.col("trial").cast("int").alias("trial"), "n", "noisy_median")
 
 

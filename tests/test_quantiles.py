@@ -93,3 +93,12 @@ def test_order_statistics_at_fixed_positions(spark):
     df = _numbers(spark, {"a": [5, 1, 4, 1, 3], "b": [2]})
     got = sorted(tuple(r) for r in order_statistics(df, "v", [0, 2, 4], ["g"]).collect())
     assert got == [("a", 0, 1.0), ("a", 2, 3.0), ("a", 4, 5.0), ("b", 0, 2.0)]
+
+
+def test_median_near_guess_with_misleading_rows(spark):
+    """The guess comes from the highest values alone, so the median lies outside of it."""
+    from rankstats.operators.quantiles import median_near_guess
+
+    df = spark.range(90_001).selectExpr("id % 2 AS g", "id * 1D AS v").union(spark.sql("SELECT 2L, double('nan')"))
+    found = median_near_guess(df, "v", ["g"], "median", df["v"] > 40_000)
+    assert {r.g: (r.n, r.median) for r in found.collect()} == {0: (45_001, 45_000.0), 1: (45_000, 45_000.0), 2: (0, None)}

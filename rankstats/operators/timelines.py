@@ -1,14 +1,15 @@
 """Readings matched in time, and medians over a moving window of time.
 
-Both look rows up by their place in time order, a whole number that ``prefix.running_totals``
-gives. Lookups are plain equi-joins, so neither a hot group nor a long window meets in one task.
-
-Moving medians use a tree over a group's values. Values are numbered in ascending order, and
-each node of the tree holds those whose numbers share their leading digits to base RADIX, in
-order of time. Every row of a node knows how many rows up to it go to each child. The rows of a
-window are a range of places in the root. Comparing the counts at both ends of the range tells
-which child holds the middle value, and the window's range in that child. So the median of a
-window costs one step per digit, however many rows the window holds.
+Rows find the last event before them through a window over both, cut into ranges of time where a
+group is big.
+
+Moving medians cut time into spans as long as the window, so a task needs one span and the one
+before it. Groups with spans too big for a task use a tree over their values. Values are numbered
+in ascending order, and each node of the tree holds those whose numbers share their leading
+digits to base RADIX, in order of time. Every row of a node knows how many rows up to it go to
+each child. The rows of a window are a range of places in the root. Comparing the counts at both
+ends of the range tells which child holds the middle value, and the window's range in that child.
+So the median of a window costs one step per digit, however many rows the window holds.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.prefix import Split, join_on, plan_split, running_totals
+from rankstats.operators.prefix import BUCKET, Split, join_on, plan_split, running_totals, value_buckets
 from rankstats.operators.ranking import sorted_position, value_ranks
 from rankstats.sources.outputs import stored
 
@@ -41,16 +46,25 @@ def latest_before(
     by = list(by)
     if split is None:
         split = plan_split(df.select(*by).union(events.select(*by)), by)
-    last = events.groupBy(*by, time).agg(F.max(F.struct(latest, *columns)).alias("_event"))
-    times = df.select(*by, time).distinct().withColumn("_event", F.lit(None).cast(last.schema["_event"].dataType))
-    instants = last.unionByName(times).groupBy(*by, time).agg(F.first("_event", ignorenulls=True).alias("_event"))
-    instants = instants.withColumn("_one", F.col("_event").isNotNull().cast("long"))
-    placed = running_totals(instants, by, time, ["_one"], split=split, totals=False)
-    rows = join_on(df, placed.select(*by, time, F.col("_one_before").alias("_place")), [*by, time])
-    known = placed.filter("_event IS NOT NULL").select(
-        *by, (F.col("_one_before") + 1).alias("_place"), *[F.col("_event")[c].alias(c) for c in columns]
+    event = F.struct(*columns)
+    rows = df.withColumns({"_latest": F.lit(None).cast(events.schema[latest].dataType), "_event": F.lit(None).cast(events.select(event.alias("e")).schema["e"].dataType)})
+    every = rows.withColumn("_kind", F.lit(0)).unionByName(
+        events.select(*by, time, F.col(latest).alias("_latest"), event.alias("_event"), F.lit(1).alias("_kind")), allowMissingColumns=True
     )
-    return join_on(rows, known, [*by, "_place"]).drop("_place")
+    part = by
+    if split:
+        every, part = value_buckets(every, time, split), [*by, BUCKET]
+    # At one time, rows come before events, so they only see earlier ones.
+    before = Window.partitionBy(*part).orderBy(time, "_kind", "_latest").rowsBetween(Window.unboundedPreceding, -1)
+    found = every.withColumn("_found", F.last("_event", ignorenulls=True).over(before))
+    if split:
+        ends = every.filter("_kind = 1").groupBy(*part).agg(F.max_by("_event", F.struct(time, "_latest")).alias("_end"))
+        buckets = join_on(every.select(*part).distinct(), ends, part, "left")
+        lower = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        carried = buckets.select(*part, F.last("_end", ignorenulls=True).over(lower).alias("_carried"))
+        found = join_on(found, carried, part).withColumn("_found", F.coalesce("_found", "_carried"))
+    found = found.filter("_kind = 0 AND _found IS NOT NULL")
+    return found.select(*df.columns, *[F.col("_found")[c].alias(c) for c in columns])
 
 
 def _windows(base: DataFrame, by: list[str], width: int, split: Split) -> DataFrame:
@@ -114,10 +128,76 @@ def moving_median(
     ``time`` is a whole number below 2^53 and never NULL. The window holds times above
     ``time - width`` and up to ``time``, so rows at one time share one result. Only values that
     are neither NULL nor NaN count; without any the median is NULL. ``tiebreak`` is unique in
-    a group. ``sizes`` bounds the group sizes, as in ``ranking.average_rank``.
+    a group. ``sizes`` (default ``df``) also has ``time`` and bounds the rows per group and time.
     """
     by = list(by)
-    split = plan_split(df if sizes is None else sizes, by)
+    spans = (df if sizes is None else sizes).withColumn("_span", F.expr(f"{time} div {width}"))
+    split = plan_split(spans, [*by, "_span"])
+    if not split:
+        return _medians_in_tasks(df, time, value, width, by)
+    dense = split.big.select(*by).distinct().withColumn("_dense", F.lit(True))
+    marked = join_on(df, dense, by, "left")
+    few = _medians_in_tasks(marked.filter("_dense IS NULL").drop("_dense"), time, value, width, by)
+    return few.unionByName(_medians_by_tree(marked.filter("_dense").drop("_dense"), time, value, tiebreak, width, by))
+
+
+def _middles(values: np.ndarray, lo: np.ndarray, hi: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """The ``k``-th smallest of ``values[lo:hi]`` for every range, by the bits of its place from the top."""
+    order = np.argsort(values, kind="stable")
+    place = np.empty(len(values), np.int64)
+    place[order] = np.arange(len(values))
+    found = np.zeros(len(k), np.int64)
+    for bit in reversed(range(max(len(values) - 1, 0).bit_length())):
+        upper = (place >> bit) & 1 == 1
+        lower = np.concatenate(([0], np.cumsum(~upper)))
+        first, last = lower[lo], lower[hi]
+        up = k >= last - first
+        found |= up.astype(np.int64) << bit
+        k = np.where(up, k - (last - first), k)
+        lo, hi = np.where(up, lower[-1] + lo - first, first), np.where(up, lower[-1] + hi - last, last)
+        place = np.concatenate((place[~upper], place[upper]))
+    return values[order][found]
+
+
+def _medians_in_tasks(df: DataFrame, time: str, value: str, width: int, by: list[str]) -> DataFrame:
+    """``moving_median`` with time cut into spans of ``width``: a task has one span and the one before it."""
+    clean = F.when(is_usable(value), normalize_zero(F.col(value).cast("double")))
+    rows = df.select("*", F.col(time).cast("long").alias("_t"), clean.alias("_v"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+    # The next span only needs times and values.
+    rest = [F.when(F.col("_later") == 0, F.col(c)).alias(c) for c in df.columns if c not in by]
+    rows = rows.filter("_later = 0 OR _v IS NOT NULL")
+    keys = [f"_key{i}" for i in range(len(by))]
+    span = F.expr(f"(_t - pmod(_t, {width}L)) div {width}L")
+    rows = rows.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], *rest, "_t", "_v", "_later", (span + F.col("_later")).alias("_span"))
+    kept = [c for c in rows.columns if c not in ("_t", "_v", "_later", "_span")]
+
+    def find(group: pa.Table) -> pa.Table:
+        own = group.filter(pc.equal(group["_later"], 0))
+        usable = group.select(["_t", "_v"]).drop_null()
+        times, values = usable["_t"].to_numpy(), usable["_v"].to_numpy()
+        order = np.argsort(times, kind="stable")
+        times, values, at = times[order], values[order], own["_t"].to_numpy()
+        lo, hi = np.searchsorted(times, at - width, "right"), np.searchsorted(times, at, "right")
+        n = hi - lo
+        some = n > 0
+        median = np.zeros(len(n))
+        if some.any():
+            lower, upper = (_middles(values, lo[some], hi[some], k) for k in ((n[some] - 1) // 2, n[some] // 2))
+            with np.errstate(invalid="ignore"):
+                median[some] = np.where(lower == upper, lower, (lower + upper) / 2)
+        results = [pa.array(n, pa.int64()), pa.array(median, pa.float64(), mask=~some)]
+        return pa.Table.from_arrays([*[own[c] for c in kept], *results], names=[*kept, "n", "median"])
+
+    results = [T.StructField("n", T.LongType()), T.StructField("median", T.DoubleType())]
+    schema = T.StructType([*[T.StructField(c, rows.schema[c].dataType) for c in kept], *results])
+    found = rows.groupBy(*keys, "_span").applyInArrow(find, schema)
+    names = dict(zip(by, keys))
+    return found.select(*[F.col(names.get(c, c)).alias(c) for c in df.columns], "n", "median")
+
+
+def _medians_by_tree(df: DataFrame, time: str, value: str, tiebreak: str, width: int, by: list[str]) -> DataFrame:
+    """``moving_median`` for groups whose windows are too big for a task."""
+    split = plan_split(df, by)
     clean = F.when(is_usable(value), normalize_zero(value)).alias("_v")
     base = df.select(*by, F.col(time).cast("long").alias("_t"), F.col(tiebreak).alias("_id"), clean)
     usable = base.filter("_v IS NOT NULL")

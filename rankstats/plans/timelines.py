@@ -19,7 +19,8 @@ def moving_median_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every reading, the median of its study's readings of that metric over the last 30 days."""
     rows = clean_readings(spark, data_dir, extra=["taken_at"]).withColumn("t", F.unix_micros("taken_at"))
     width = WINDOW_DAYS * MICROS_PER_DAY
-    found = moving_median(rows, "t", "value", "reading_id", width, ["study_id", "metric"], sizes=raw_readings(spark, data_dir))
+    sizes = raw_readings(spark, data_dir).withColumn("t", F.unix_micros("taken_at"))
+    found = moving_median(rows, "t", "value", "reading_id", width, ["study_id", "metric"], sizes=sizes)
     return found.select("reading_id", "study_id", "metric", "taken_at", "n", "median")
 
 
@@ -30,7 +31,9 @@ def lagged_metric_correlation_by_study(spark: SparkSession, data_dir: str) -> Da
     ``rho`` is the Pearson correlation of both sides' average ranks over the ``n`` matches.
     """
     raw = raw_readings(spark, data_dir)
-    split = plan_split(raw, ["study_id"])
+    # A pair of metrics has at most as many matches as the later one has readings.
+    split = plan_split(raw.withColumnRenamed("metric", "later_metric"), ["study_id", "later_metric"])
+    subjects = plan_split(raw, ["study_id", "subject_id"])
     metrics = raw.select("study_id", "metric").distinct()
     earlier = metrics.withColumnRenamed("metric", "earlier_metric")
     later = metrics.withColumnRenamed("metric", "later_metric")
@@ -42,7 +45,7 @@ def lagged_metric_correlation_by_study(spark: SparkSession, data_dir: str) -> Da
     after = rows.select("study_id", "subject_id", F.col("metric").alias("later_metric"), "taken_at", F.col("value").alias("after"))
     after = after.join(pairs, ["study_id", "later_metric"])
     key = ["study_id", "earlier_metric", "later_metric"]
-    matches = latest_before(after, events, "taken_at", "reading_id", ["before"], by, split=split)
+    matches = latest_before(after, events, "taken_at", "reading_id", ["before"], by, split=subjects)
     found = join_on(pairs, spearman(matches, "before", "after", key, split=split), key, "left")
     return found.select(*key, F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("rho_tie_corrected").alias("rho"))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rankstats.operators import timelines
 from rankstats.operators.timelines import latest_before, moving_median
 from rankstats.plans import trends
 
@@ -101,3 +102,9 @@ def test_partial_correlations_of_dependent_metrics(spark, scratch_dir):
     found = {(r.study_id, r.metric_a, r.metric_b): (r.n, r.partial_rho) for r in trends.partial_spearman_matrix(spark, scratch_dir).collect()}
     assert found == partial_correlations(frame)
     assert [key[0] for key, (_, rho) in found.items() if rho is not None] == [4]
+
+
+def test_ordinary_windows_need_no_stored_steps(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "stored", lambda df: pytest.fail("an intermediate result was written"))
+    df = spark.createDataFrame([(i, 1, i, float(i)) for i in range(9)], "id long, g long, t long, v double")
+    assert sorted(r.median for r in moving_median(df, "t", "v", "id", 3, ["g"]).collect()) == [0, 0.5, 1, 2, 3, 4, 5, 6, 7]

@@ -108,3 +108,11 @@ def test_ordinary_windows_need_no_stored_steps(spark, monkeypatch):
     monkeypatch.setattr(timelines, "stored", lambda df: pytest.fail("an intermediate result was written"))
     df = spark.createDataFrame([(i, 1, i, float(i)) for i in range(9)], "id long, g long, t long, v double")
     assert sorted(r.median for r in moving_median(df, "t", "v", "id", 3, ["g"]).collect()) == [0, 0.5, 1, 2, 3, 4, 5, 6, 7]
+
+
+def test_latest_event_comes_without_joins(spark):
+    df = spark.createDataFrame([(1, 1, 5)], "id long, g long, t long")
+    events = spark.createDataFrame([(1, 1, 3, 2.0)], "event long, g long, t long, v double")
+    found = latest_before(df, events, "t", "event", ["v"], ["g"])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first().v == 2.0

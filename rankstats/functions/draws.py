@@ -21,15 +21,26 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def keyed_uniform(seed, tag: str, key) -> Column:
-    """Uniform [0, 1) draw from md5('<seed>:<tag>:<key>'); seed and key may be columns."""
+def _digest(seed, tag: str, key) -> Column:
     if isinstance(seed, int):
         seed_s = F.lit(str(seed))
     else:
         seed_s = _col(seed).cast("string")
     key_s = _col(key).cast("string")
-    digest = F.md5(F.concat(seed_s, F.lit(f":{tag}:"), key_s))
-    return F.conv(F.substring(digest, 1, HEX_DIGITS), 16, 10).cast("long") / F.lit(SCALE)
+    return F.md5(F.concat(seed_s, F.lit(f":{tag}:"), key_s))
+
+
+def keyed_uniform(seed, tag: str, key) -> Column:
+    """Uniform [0, 1) draw from md5('<seed>:<tag>:<key>'); seed and key may be columns."""
+    return F.conv(F.substring(_digest(seed, tag, key), 1, HEX_DIGITS), 16, 10).cast("long") / F.lit(SCALE)
+
+
+def _draw_below(p, seed, tag: str, key) -> Column:
+    """Whether the draw is below ``p``; for a fixed ``p`` by comparing hex digits, which order like their numbers."""
+    if not isinstance(p, (int, float)):
+        return keyed_uniform(seed, tag, key) < _col(p)
+    bound = "g" if p >= 1 else f"{math.ceil(p * SCALE):0{HEX_DIGITS}x}"
+    return _digest(seed, tag, key) < F.lit(bound)
 
 
 def keyed_noise(value, key, seed, p, m) -> Column:
@@ -39,12 +50,10 @@ def keyed_noise(value, key, seed, p, m) -> Column:
     be Python numbers or columns (for per-row plans).
     """
     v = _col(value)
-    p_c = F.lit(float(p)) if isinstance(p, (int, float)) else _col(p)
     m_c = F.lit(float(m)) if isinstance(m, (int, float)) else _col(m)
-    g = keyed_uniform(seed, "gate", key)
     u = keyed_uniform(seed, "delta", key)
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(finite & (g < p_c), v + (F.lit(2.0) * u - F.lit(1.0)) * m_c).otherwise(v)
+    return F.when(finite & _draw_below(p, seed, "gate", key), v + (F.lit(2.0) * u - F.lit(1.0)) * m_c).otherwise(v)
 
 
 def noise_plan_problem(p: Column, m: Column) -> Column:

@@ -1,7 +1,7 @@
 """Spearman's rho and Kendall's pair counts per group, at any group size.
 
-Spearman: rows are collapsed to weighted cells (x, y, w); each column's average ranks come
-from running sums of the weights; then
+Spearman: a group that fits in a task is ranked there. Bigger ones are collapsed to weighted
+cells (x, y, w), and each column's average ranks come from running sums of the weights. Then
     rho          = 1 - 6 * sum(w d^2) / (n (n^2 - 1))             (no tie correction)
     rho_corrected = (Sx + Sy - sum(w d^2)) / (2 sqrt(Sx Sy))      (Pearson of the ranks)
 with Sx = ((n^3 - n) - sum over x-tie groups (t^3 - t)) / 12, the sum of squared rank
@@ -32,11 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankstats.functions.values import is_usable, normalize_zero
-from rankstats.operators.inversions import count_inversions, places, tied_pairs
+from rankstats.operators.inversions import average_ranks, count_inversions, places, tied_pairs
 from rankstats.operators.prefix import BUCKET, Split, join_on, plan_split, running_totals, value_buckets
 
 PAIR_COUNTS = ["concordant", "discordant", "tied_x", "tied_y", "tied_xy"]
 
+# What a group counted in a task can give: for Kendall's tau and for Spearman's rho.
+PAIR_SUMS = ["discordant", "x_all", "y_all", "tied_xy"]
+RANK_SUMS = ["sum_d2", "sx", "sy"]
+
 # Fan-out of the index tree used to count pairs: a power of two. Wider trees have fewer
 # levels (fewer exploded rows) and more weight columns per row.
 RADIX = 8
@@ -64,6 +68,14 @@ def _every_cell(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by, x, y).agg(F.count(x).alias("w"))
 
 
+def _every_row(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    """Complete rows as cells of weight 1, the others as NULL cells without weight."""
+    complete = is_usable(x) & is_usable(y)
+    return df.select(
+        *by, F.when(complete, normalize_zero(x)).alias(x), F.when(complete, normalize_zero(y)).alias(y), complete.cast("int").alias("w")
+    )
+
+
 def _pairs(c: Column) -> Column:
     # Halving the even one of c and c - 1 first keeps every count that fits in 64 bits exact.
     c = c.cast("long")
@@ -71,29 +83,25 @@ def _pairs(c: Column) -> Column:
 
 
 def _ranked(cells: DataFrame, x: str, other: str, by: list[str], split: Split, rank: str, ties: str) -> DataFrame:
-    """``cells`` with the average rank of ``x`` in its group and the weight of equal values.
+    """``cells`` with the average rank of ``x`` in its group and the weight of equal values, big groups cut into ranges.
 
     Both come from windows over the cells themselves, without a join back.
     """
-    if not split:
-        upto = F.sum("w").over(Window.partitionBy(*by).orderBy(x))
-        placed = cells.withColumns({ties: F.sum("w").over(Window.partitionBy(*by, x)), rank: upto})
-    else:
-        cut = value_buckets(cells, x, split, apart=True)
-        sums = cut.filter(F.col(BUCKET).isNotNull()).groupBy(*by, BUCKET).agg(F.sum("w").alias("_all"))
-        lower = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        sums = sums.withColumn("_lower", F.coalesce(F.sum("_all").over(lower), F.lit(0)))
-        # A range of one value has its rank from the sums alone, so its cells may be dealt to many tasks.
-        single = F.coalesce(F.col(BUCKET) % 2 == 1, F.lit(False))
-        cut = join_on(cut, sums, [*by, BUCKET], "left").withColumn("_deal", F.when(single, F.pmod(F.hash(other), F.lit(64))))
-        part = [*by, BUCKET, "_deal"]
-        own = {ties: F.sum("w").over(Window.partitionBy(*part, x)), rank: F.sum("w").over(Window.partitionBy(*part).orderBy(x))}
-        placed = cut.withColumns(own).withColumns(
-            {
-                ties: F.when(single, F.col("_all")).otherwise(F.col(ties)),
-                rank: F.coalesce("_lower", F.lit(0)) + F.when(single, F.col("_all")).otherwise(F.col(rank)),
-            }
-        ).drop(BUCKET, "_deal", "_all", "_lower")
+    cut = value_buckets(cells, x, split, apart=True)
+    sums = cut.filter(F.col(BUCKET).isNotNull()).groupBy(*by, BUCKET).agg(F.sum("w").alias("_all"))
+    lower = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("_lower", F.coalesce(F.sum("_all").over(lower), F.lit(0)))
+    # A range of one value has its rank from the sums alone, so its cells may be dealt to many tasks.
+    single = F.coalesce(F.col(BUCKET) % 2 == 1, F.lit(False))
+    cut = join_on(cut, sums, [*by, BUCKET], "left").withColumn("_deal", F.when(single, F.pmod(F.hash(other), F.lit(64))))
+    part = [*by, BUCKET, "_deal"]
+    own = {ties: F.sum("w").over(Window.partitionBy(*part, x)), rank: F.sum("w").over(Window.partitionBy(*part).orderBy(x))}
+    placed = cut.withColumns(own).withColumns(
+        {
+            ties: F.when(single, F.col("_all")).otherwise(F.col(ties)),
+            rank: F.coalesce("_lower", F.lit(0)) + F.when(single, F.col("_all")).otherwise(F.col(rank)),
+        }
+    ).drop(BUCKET, "_deal", "_all", "_lower")
     return placed.withColumn(rank, F.col(rank) - (F.col(ties) - 1) / F.lit(2.0))
 
 
@@ -104,6 +112,8 @@ def rank_sums_from_cells(
     by = list(by)
     if split is None:
         split = plan_split(cells, by)
+    if not split:
+        return _counted(cells, x, y, by, RANK_SUMS)
     cells = cells.select(*by, x, y, "w")
     ranked = _ranked(_ranked(cells, x, y, by, split, "_rx", "_tx"), y, x, by, split, "_ry", "_ty")
     d = F.col("_rx") - F.col("_ry")
@@ -152,7 +162,10 @@ def spearman(
     by = list(by)
     if split is None:
         split = plan_split(df if sizes is None else sizes, by)
-    out = rank_sums_from_cells(_every_cell(df, x, y, by), x, y, by, split=split)
+    cells = _every_cell(df, x, y, by) if split else _every_row(df, x, y, by)
+    out = rank_sums_from_cells(cells, x, y, by, split=split)
+    if not by:  # the whole table is a group also without rows
+        out = out.groupBy().agg(*[F.sum(c).alias(c) for c in out.columns])
     rho, corrected = spearman_columns(F.col("n"), F.col("sum_d2"), F.col("sx"), F.col("sy"))
     return out.select(*by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), rho.alias("rho"), corrected.alias("rho_tie_corrected"))
 
@@ -234,26 +247,34 @@ def tau_without_each(cells: DataFrame, x: str, y: str, by: Sequence[str] = (), s
     return both.select(*agreement.columns, "n", tau_b.alias("tau_b"), without.alias("tau_b_without"))
 
 
-def _counted(cells: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
-    """``by..., n, discordant, x_all, y_all, tied_xy`` with each group counted in a task.
+def _counted(cells: DataFrame, x: str, y: str, by: list[str], wanted: Sequence[str] = PAIR_SUMS) -> DataFrame:
+    """``by..., n`` and the ``wanted`` of PAIR_SUMS and RANK_SUMS, with each group counted in a task.
 
     ``x_all`` and ``y_all`` are the pairs tied in that column, whether or not in the other.
     """
-    names = ["n", "discordant", "x_all", "y_all", "tied_xy"]
     keys = [f"_key{i}" for i in range(len(by))]
     rows = cells.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(x).alias("_x"), F.col(y).alias("_y"), F.col("w").cast("long").alias("_w"))
 
     def count(group: pa.Table) -> pa.Table:
         xs, ys, w = (group[c].to_numpy() for c in ("_x", "_y", "_w"))
+        xs, ys, w = xs[w > 0], ys[w > 0], w[w > 0]
         order, place = places(xs, ys)
         xs, ys, w = xs[order], ys[order], w[order]
-        up = np.argsort(place)
-        found = [w.sum(), count_inversions(place, None if (w == 1).all() else w)]
-        found += [tied_pairs(xs, w), tied_pairs(ys[up], w[up]), tied_pairs(xs, w, ys)]
+        up = np.empty_like(place)
+        up[place] = np.arange(len(place))
+        found = {"n": int(w.sum())}
+        if "discordant" in wanted:
+            found["discordant"] = count_inversions(place, None if (w == 1).all() else w)
+            found |= {"x_all": tied_pairs(xs, w), "y_all": tied_pairs(ys[up], w[up]), "tied_xy": tied_pairs(xs, w, ys)}
+        if "sum_d2" in wanted:
+            (rx, sx), (ry, sy) = average_ranks(xs, w), average_ranks(ys[up], w[up])
+            found |= {"sum_d2": float((w * (rx - ry[place]) ** 2).sum()), "sx": sx, "sy": sy}
         own = [group[k].slice(0, 1).combine_chunks() for k in keys]
-        return pa.Table.from_arrays([*own, *[pa.array([int(f)], pa.int64()) for f in found]], names=[*keys, *names])
+        return pa.Table.from_arrays([*own, *[pa.array([found[c]]) for c in names]], names=[*keys, *names])
 
-    schema = T.StructType([*[rows.schema[k] for k in keys], *[T.StructField(c, T.LongType()) for c in names]])
+    names = ["n", *wanted]
+    types = [T.StructField(c, T.DoubleType() if c in RANK_SUMS else T.LongType()) for c in names]
+    schema = T.StructType([*[rows.schema[k] for k in keys], *types])
     return rows.groupBy(*keys).applyInArrow(count, schema).select(*[F.col(k).alias(c) for c, k in zip(by, keys)], *names)
 
 
@@ -285,16 +306,19 @@ def pair_counts_from_cells(
         split = plan_split(cells, by)
     counts = _counted_in_ranges(cells, x, y, by, split) if split else _counted(cells, x, y, by)
     counts = counts.withColumn("discordant", F.coalesce("discordant", F.lit(0)))
+    return counts.select(*by, F.col("n").cast("long").alias("n"), *_pair_counts())
+
+
+def _pair_counts() -> list[Column]:
+    """PAIR_COUNTS from ``n`` and PAIR_SUMS."""
     ordered = _pairs(F.col("n")) - F.col("x_all") - (F.col("y_all") - F.col("tied_xy"))
-    return counts.select(
-        *by,
-        F.col("n").cast("long").alias("n"),
+    return [
         (ordered - F.col("discordant")).cast("long").alias("concordant"),
         F.col("discordant").cast("long").alias("discordant"),
         (F.col("x_all") - F.col("tied_xy")).cast("long").alias("tied_x"),
         (F.col("y_all") - F.col("tied_xy")).cast("long").alias("tied_y"),
         F.col("tied_xy").cast("long").alias("tied_xy"),
-    )
+    ]
 
 
 def concordance_counts(
@@ -312,7 +336,8 @@ def concordance_counts(
     by = list(by)
     if split is None:
         split = plan_split(df if sizes is None else sizes, by)
-    counts = pair_counts_from_cells(_every_cell(df, x, y, by), x, y, by, split=split)
+    cells = _every_cell(df, x, y, by) if split else _every_row(df, x, y, by)
+    counts = pair_counts_from_cells(cells, x, y, by, split=split)
     if not by:  # the whole table is a group also without rows
         counts = counts.groupBy().agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts.columns])
     return counts.select(*by, "n", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in PAIR_COUNTS])

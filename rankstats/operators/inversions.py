@@ -1,4 +1,4 @@
-"""Pairs of points that two columns order differently, counted or listed inside a task.
+"""Pairs of points that two columns order differently, and ranks, counted or listed inside a task.
 
 Points are taken in order of x, each with its place in order of y. Splitting the places by
 their bits from the top, as a merge sort run backwards, every such pair parts at exactly one
@@ -65,11 +65,28 @@ def list_inversions(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(first), np.concatenate(second)
 
 
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of entries equal in all ``columns`` starts."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def average_ranks(value: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    """Average ranks of ascending values that stand for ``weight`` rows each, and the sum of squared rank deviations."""
+    if not len(value):
+        return np.empty(0), 0.0
+    firsts = _firsts(value)
+    ties = np.add.reduceat(weight, firsts).astype(float)
+    upto = np.cumsum(ties)
+    ranks = np.repeat(upto - (ties - 1) / 2, np.diff(firsts, append=len(value)))
+    n = upto[-1]
+    return ranks, float(n * n * n - n - (ties * ties * ties - ties).sum()) / 12
+
+
 def tied_pairs(value: np.ndarray, weight: np.ndarray, *more: np.ndarray) -> int:
     """Pairs of equal value (and equal in ``more``) when each entry stands for ``weight`` rows; equal ones are neighbours."""
     if not len(value):
         return 0
-    new = np.ones(len(value), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in (value, *more)], axis=0)
-    ties = np.add.reduceat(weight, np.flatnonzero(new))
+    ties = np.add.reduceat(weight, _firsts(value, *more))
     return int(np.where(ties % 2 == 0, ties // 2 * (ties - 1), ties * ((ties - 1) // 2)).sum())

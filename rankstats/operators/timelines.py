@@ -1,7 +1,8 @@
 """Readings matched in time, and medians over a moving window of time.
 
 Rows find the last event before them through a window over both, cut into ranges of time where a
-group is big.
+group is big. Rows that look for each other, such as readings of different metrics, are dealt out by
+group, many groups to a task, and each finds its matches there by binary search.
 
 Moving medians cut time into spans as long as the window, so a task needs one span and the one
 before it. Groups with spans too big for a task use a tree over their values. Values are numbered
@@ -29,6 +30,9 @@ from rankstats.operators.prefix import BUCKET, Split, join_on, plan_split, runni
 from rankstats.operators.ranking import sorted_position, value_ranks
 from rankstats.sources.outputs import stored
 
+# Rows that look for their matches together, on average.
+ROWS_TOGETHER = 50_000
+
 # Children per node, as a power of two.
 DIGIT_BITS = 3
 RADIX = 1 << DIGIT_BITS
@@ -67,6 +71,67 @@ def latest_before(
     return found.select(*df.columns, *[F.col("_found")[c].alias(c) for c in columns])
 
 
+def _dense(*columns: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for the combinations of codes, in ascending order."""
+    found = np.zeros(len(columns[0]), np.int64)
+    for c in columns:
+        found = np.unique(found * (c.max(initial=0) + 1) + c, return_inverse=True)[1]
+    return found
+
+
+def latest_of_other_kinds(
+    df: DataFrame, kind: str, value: str, time: str, latest: str, by: Sequence[str], keep: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Each row with the last row of every other kind in its group strictly before it.
+
+    Returns ``keep..., earlier_kind, later_kind, before, after``: the kinds and values of both. Of several
+    rows at that time, the one with the largest ``latest`` counts. Rows without a kind are left out.
+    ``keep`` is part of ``by``. ``sizes`` (default ``df``) bounds the group sizes.
+    """
+    by, keep = list(by), list(keep)
+    sizes = df if sizes is None else sizes
+    split = plan_split(sizes, by)
+    df = df.filter(F.col(kind).isNotNull())
+    if split:
+        events = df.select(*by, F.col(kind).alias("earlier_kind"), time, latest, F.col(value).alias("before"))
+        kinds = events.select(*by, "earlier_kind").distinct()
+        rows = join_on(df.select(*by, F.col(kind).alias("later_kind"), time, F.col(value).alias("after")), kinds, by)
+        found = latest_before(rows.filter("earlier_kind != later_kind"), events, time, latest, ["before"], [*by, "earlier_kind"], split=split)
+        return found.select(*keep, "earlier_kind", "later_kind", "before", "after")
+
+    names = [f"_by{i}" for i in range(len(by))]
+    rows = df.select(*[F.col(c).alias(k) for c, k in zip(by, names)], F.col(kind).alias("_kind"), F.col(time).alias("_t"), F.col(latest).alias("_latest"), F.col(value).alias("_v"))
+    deals = math.ceil(sizes.count() / ROWS_TOGETHER) or 1
+    kept = [names[by.index(c)] for c in keep]
+
+    def match(rows: pa.Table) -> pa.Table:
+        def codes(column: str) -> np.ndarray:
+            return pc.rank(rows[column], null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+
+        group, t = _dense(*map(codes, names)), codes("_t")
+        own = _dense(group, codes("_kind"))
+        width = t.max() + 1
+        order = np.lexsort((codes("_latest"), own * width + t))
+        moments = (own * width + t)[order]
+        # The kinds of a group have neighbouring numbers, so every row can be taken with each of them.
+        first = np.full(group.max() + 1, len(own))
+        np.minimum.at(first, group, own)
+        kinds = np.diff(first, append=own.max() + 1)[group]
+        row = np.repeat(np.arange(len(own)), kinds)
+        other = first[group[row]] + np.arange(len(row)) - np.repeat(np.cumsum(kinds) - kinds, kinds)
+        row, other = row[other != own[row]], other[other != own[row]]
+        at = np.searchsorted(moments, other * width + t[row]) - 1
+        met = (at >= 0) & (moments[at] // width == other)
+        after, before = rows.take(row[met]), rows.take(order[at[met]])
+        return pa.Table.from_arrays(
+            [*[after[k] for k in kept], before["_kind"], after["_kind"], before["_v"], after["_v"]], names=[*keep, *found]
+        )
+
+    found = ["earlier_kind", "later_kind", "before", "after"]
+    types = [T.StructField(c, rows.schema[own].dataType) for c, own in zip([*keep, *found], [*kept, "_kind", "_kind", "_v", "_v"])]
+    return rows.groupBy(F.pmod(F.xxhash64(*names), F.lit(deals)).alias("_deal")).applyInArrow(match, T.StructType(types))
+
+
 def _windows(base: DataFrame, by: list[str], width: int, split: Split) -> DataFrame:
     """``by..., _t, lo, hi``: the window up to each time holds values ``lo + 1`` to ``hi`` in time order."""
     seen = base.groupBy(*by, "_t").agg(F.count("_v").alias("_w"))

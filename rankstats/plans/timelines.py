@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankstats.operators.correlation import spearman
 from rankstats.operators.prefix import join_on, plan_split
-from rankstats.operators.timelines import latest_before, moving_median
+from rankstats.operators.timelines import latest_of_other_kinds, moving_median
 from rankstats.functions.values import is_usable
 from rankstats.plans.common import clean_readings, raw_readings
 
@@ -33,19 +33,15 @@ def lagged_metric_correlation_by_study(spark: SparkSession, data_dir: str) -> Da
     raw = raw_readings(spark, data_dir)
     # A pair of metrics has at most as many matches as the later one has readings.
     split = plan_split(raw.withColumnRenamed("metric", "later_metric"), ["study_id", "later_metric"])
-    subjects = plan_split(raw, ["study_id", "subject_id"])
     metrics = raw.select("study_id", "metric").distinct()
     earlier = metrics.withColumnRenamed("metric", "earlier_metric")
     later = metrics.withColumnRenamed("metric", "later_metric")
     pairs = earlier.join(later, "study_id").filter("earlier_metric != later_metric")
 
     rows = clean_readings(spark, data_dir, extra=["subject_id", "taken_at"]).filter(is_usable("value"))
-    by = ["study_id", "subject_id", "earlier_metric"]
-    events = rows.select("study_id", "subject_id", F.col("metric").alias("earlier_metric"), "taken_at", "reading_id", F.col("value").alias("before"))
-    after = rows.select("study_id", "subject_id", F.col("metric").alias("later_metric"), "taken_at", F.col("value").alias("after"))
-    after = after.join(pairs, ["study_id", "later_metric"])
+    matches = latest_of_other_kinds(rows, "metric", "value", "taken_at", "reading_id", ["study_id", "subject_id"], ["study_id"], sizes=raw)
+    matches = matches.withColumnsRenamed({"earlier_kind": "earlier_metric", "later_kind": "later_metric"})
     key = ["study_id", "earlier_metric", "later_metric"]
-    matches = latest_before(after, events, "taken_at", "reading_id", ["before"], by, split=subjects)
     found = join_on(pairs, spearman(matches, "before", "after", key, split=split), key, "left")
     return found.select(*key, F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("rho_tie_corrected").alias("rho"))
 

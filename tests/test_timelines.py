@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 
 from rankstats.operators import timelines
-from rankstats.operators.timelines import latest_before, moving_median
+from rankstats.operators.timelines import latest_before, latest_of_other_kinds, moving_median
+from rankstats.plans import timelines as plans
 from rankstats.plans import trends
 
 
@@ -116,3 +117,29 @@ def test_latest_event_comes_without_joins(spark):
     found = latest_before(df, events, "t", "event", ["v"], ["g"])
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found.first().v == 2.0
+
+
+@pytest.mark.parametrize("bucket_rows", [None, 20])
+def test_latest_row_of_every_other_kind(spark, bucket_rows, monkeypatch):
+    monkeypatch.setattr(timelines, "ROWS_TOGETHER", 60)
+    rng = random.Random(7)
+    rows = [(i, rng.choice([1, 2, None]), rng.randrange(4), rng.choice(["a", "b", "c", None]), rng.randrange(25), i * 1.5) for i in range(300)]
+    if bucket_rows:
+        spark.conf.set("rankstats.bucketRows", str(bucket_rows))
+    try:
+        df = spark.createDataFrame(rows, "id long, g long, s long, k string, t long, v double")
+        found = latest_of_other_kinds(df, "k", "v", "t", "id", ["g", "s"], ["g"]).collect()
+    finally:
+        spark.conf.unset("rankstats.bucketRows")
+    want = []
+    for _, g, s, k, t, v in rows:
+        for other in {"a", "b", "c"} - {k} if k else ():
+            earlier = [(u, j, w) for j, h, r, m, u, w in rows if (h, r, m) == (g, s, other) and u < t]
+            if earlier:
+                want.append((g, other, k, max(earlier)[2], v))
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_lagged_correlation_takes_copies_out_once(spark, small_data):
+    plan = plans.lagged_metric_correlation_by_study(spark, small_data)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [reading_id") == 1

@@ -359,6 +359,20 @@ def tau_columns(n: Column, c: Column, d: Column, tx: Column, ty: Column):
     return tau_a, tau_b, ordered
 
 
+def rho_and_tau(df: DataFrame, x: str, y: str, by: Sequence[str], split: Split) -> DataFrame:
+    """``by..., n, rho, tau_b``, both corrected for ties; a group that fits in a task is read once for both."""
+    by = list(by)
+    if split:
+        rho = spearman(df, x, y, by, split=split).select(*by, F.col("rho_tie_corrected").alias("rho"))
+        both = join_on(concordance_counts(df, x, y, by, split=split), rho, by)
+    else:
+        sums = _counted(_every_row(df, x, y, by), x, y, by, [*PAIR_SUMS, *RANK_SUMS])
+        _, rho = spearman_columns(F.col("n"), F.col("sum_d2"), F.col("sx"), F.col("sy"))
+        both = sums.select(*by, "n", rho.alias("rho"), *_pair_counts())
+    _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
+    return both.select(*by, "n", "rho", tau_b.alias("tau_b"))
+
+
 def kendall(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), variant: str = "a", sizes: DataFrame | None = None
 ) -> DataFrame:

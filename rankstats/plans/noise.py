@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankstats.functions.draws import check_noise_params, keyed_noise, noise_plan_problem
 from rankstats.functions.values import is_usable
-from rankstats.operators.correlation import concordance_counts, spearman, tau_columns
+from rankstats.operators.correlation import concordance_counts, rho_and_tau, spearman, tau_columns
 from rankstats.operators.noise import add_noise, changed_flag, noise_audit
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median, median_near_guess
@@ -122,11 +122,7 @@ def rank_stability_after_noise(
     """Rank correlation (rho of ranks and tau-b) between original and noised values."""
     rows = add_noise(clean_readings(spark, data_dir), "value", p, m, seed=seed, key="reading_id")
     split = plan_split(raw_readings(spark, data_dir), GROUP)
-    rho = spearman(rows, "value", "noisy", GROUP, split=split).select(*GROUP, "n", F.col("rho_tie_corrected").alias("rho"))
-    counts = concordance_counts(rows, "value", "noisy", GROUP, split=split)
-    _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
-    taus = counts.select(*GROUP, tau_b.alias("tau_b"))
-    return join_on(rho, taus, GROUP, "left").select(*GROUP, "n", "rho", "tau_b")
+    return rho_and_tau(rows, "value", "noisy", GROUP, split)
 
 
 def rank_shift_after_noise(

@@ -8,7 +8,7 @@ def joins(df):
 
 
 def test_rank_stability_joins_only_its_two_results(spark, small_data):
-    assert joins(noise.rank_stability_after_noise(spark, small_data)) == 1
+    assert joins(noise.rank_stability_after_noise(spark, small_data)) == 0
 
 
 def test_correlation_after_noise_joins_only_its_results(spark, small_data):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankstats.functions.draws import check_noise_params, keyed_noise, noise_plan_problem
 from rankstats.functions.values import is_usable
-from rankstats.operators.correlation import concordance_counts, rho_and_tau, spearman, tau_columns
+from rankstats.operators.correlation import rho_and_tau
 from rankstats.operators.noise import add_noise, changed_flag, noise_audit
 from rankstats.operators.prefix import join_on
 from rankstats.operators.quantiles import median, median_near_guess
@@ -178,18 +178,14 @@ def correlation_after_noise_by_study(
 ) -> DataFrame:
     """Per study, rho of ranks and tau-b of x and y before and after the release noise."""
     rows = noisy_pairs(spark, data_dir, seed, p, m)
-    study = ["study_id"]
-    split = plan_split(raw_pairs(spark, data_dir), study)
-
-    def both(x: str, y: str, rho_name: str, tau_name: str) -> DataFrame:
-        rho = spearman(rows, x, y, study, split=split).select(*study, "n", F.col("rho_tie_corrected").alias(rho_name))
-        counts = concordance_counts(rows, x, y, study, split=split)
-        _, tau_b, _ = tau_columns(F.col("n"), F.col("concordant"), F.col("discordant"), F.col("tied_x"), F.col("tied_y"))
-        return join_on(rho, counts.select(*study, tau_b.alias(tau_name)), study, "left")
-
-    before = both("x", "y", "rho", "tau_b")
-    after = both("noisy_x", "noisy_y", "noisy_rho", "noisy_tau_b").drop("n")
-    return join_on(before, after, study, "left").select("study_id", "n", "rho", "noisy_rho", "tau_b", "noisy_tau_b")
+    split = plan_split(raw_pairs(spark, data_dir), ["study_id"])
+    # Each observation once as it was and once with noise, so that it is read and drawn for only once.
+    versions = [F.struct(F.lit(noised).alias("noised"), F.col(x).alias("x"), F.col(y).alias("y")) for noised, x, y in ((False, "x", "y"), (True, "noisy_x", "noisy_y"))]
+    both = rho_and_tau(rows.select("study_id", F.inline(F.array(*versions))), "x", "y", ["study_id", "noised"], split)
+    return both.groupBy("study_id").agg(
+        F.max("n").alias("n"),
+        *[F.max(F.when(F.col("noised") == noised, F.col(c))).alias(name) for c in ("rho", "tau_b") for noised, name in ((False, c), (True, f"noisy_{c}"))],
+    )
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare with it.

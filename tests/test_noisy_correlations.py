@@ -12,4 +12,4 @@ def test_rank_stability_joins_only_its_two_results(spark, small_data):
 
 
 def test_correlation_after_noise_joins_only_its_results(spark, small_data):
-    assert joins(noise.correlation_after_noise_by_study(spark, small_data)) == 3
+    assert joins(noise.correlation_after_noise_by_study(spark, small_data)) == 0

@@ -35,3 +35,9 @@ def test_pair_counts_do_not_multiply_rows(spark):
 def test_ranks_come_without_joins(spark):
     df = spark.range(20).selectExpr("id % 2 AS g", "id * 1D AS x", "id % 7 * 1D AS y")
     assert "Join" not in plan_of(spearman(df, "x", "y", ["g"], split=Split(["g"], None, 10)))
+
+
+def test_ranks_move_every_row_once(spark):
+    df = spark.range(20).selectExpr("id % 2 AS g", "id * 1D AS x", "id % 7 * 1D AS y")
+    found = spearman(df, "x", "y", ["g"], split=Split(["g"], None, 10))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
